@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealclock.operators import extract
+from dealclock.operators import extract, features
 from dealclock.plans.workspace import Workspace
 from dealclock.sources.tables import Sources
 
@@ -46,13 +46,27 @@ class Context:
     def current_deals(self) -> DataFrame:
         return extract.current_deals(self.src.crm_deals)
 
+    # phase 3 ----------------------------------------------------------------
+    def feature_table(self) -> DataFrame:
+        def build():
+            ft = features.feature_table(self.deal_facts())
+            features.assert_no_forbidden(ft)
+            return ft
+        return self.ws.materialize("feature_table", build).select(*features.FEATURE_COLUMNS)
+
+    def train(self) -> DataFrame:
+        return self.feature_table().filter(features.is_train())
+
+    def test(self) -> DataFrame:
+        return self.feature_table().filter(~features.is_train())
+
 
 _CONTEXTS: dict[tuple, Context] = {}
 
 
 def context(spark: SparkSession, data_dir: str, start: str | None = None,
             seed: int = DEFAULT_SEED) -> Context:
-    key = (id(spark), data_dir, start or extract.DEFAULT_START, seed)
+    key = (spark.sparkContext.applicationId, data_dir, start or extract.DEFAULT_START, seed)
     ctx = _CONTEXTS.get(key)
     if ctx is None:
         ctx = _CONTEXTS[key] = Context(spark, data_dir, start, seed)
