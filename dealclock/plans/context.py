@@ -7,9 +7,14 @@ input and parameters, written as Parquet, and read back by every later job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealclock.operators import extract, features
+from dealclock.operators import models
+from dealclock.operators.folds import assign_folds
 from dealclock.plans.workspace import Workspace
 from dealclock.sources.tables import Sources
 
@@ -60,6 +65,74 @@ class Context:
     def test(self) -> DataFrame:
         return self.feature_table().filter(~features.is_train())
 
+    # phase 4 ----------------------------------------------------------------
+    def folds(self) -> DataFrame:
+        """Training deals with their customer fold (deal_id, company_id, fold)."""
+        return self.ws.materialize(
+            "customer_folds",
+            lambda: assign_folds(self.train().select("deal_id", "company_id"), "company_id", 4),
+        ).select("deal_id", "company_id", "fold")
+
+    def train_with_folds(self) -> DataFrame:
+        return self.train().join(self.folds().select("deal_id", "fold"), "deal_id")
+
+    # phase 5 ----------------------------------------------------------------
+    MODEL_OUTPUTS = ("pred_linear", "pred_boosted", "pred_control", "pred_quantile",
+                     "pred_oof_0", "pred_oof_1", "pred_oof_2", "pred_oof_3")
+
+    def _fit_output(self, name: str) -> None:
+        test_keep = ["deal_id", "minutes_total"]
+        if name.startswith("pred_oof_"):
+            k = int(name.rsplit("_", 1)[1])
+            tr = self.train_with_folds()
+            model = models.fit(models.BOOSTED, tr.filter(F.col("fold") != k))
+            out = models.predict_minutes(model, tr.filter(F.col("fold") == k), ["deal_id", "fold", "minutes_total"])
+        elif name == "pred_quantile":
+            tr = self.train()
+            model = models.fit(models.QUANTILE_FOREST, tr)
+            model.write().overwrite().save(self.ws.path("models/quantile_forest"))
+            table = self.ws.write("leaf_quantiles", models.leaf_quantile_table(model, tr))
+            out = models.forest_quantiles(model, table, self.test(), test_keep)
+        else:
+            spec = {"pred_linear": models.LINEAR, "pred_boosted": models.BOOSTED,
+                    "pred_control": models.CONTROL}[name]
+            model = models.fit(spec, self.train())
+            model.write().overwrite().save(self.ws.path(f"models/{spec.name}"))
+            out = models.predict_minutes(model, self.test(), test_keep)
+        self.ws.write(name, out)
+
+    def ensure_models(self, names: tuple[str, ...] | None = None, parallelism: int = 8) -> None:
+        """Fit every missing model output; independent fits run as concurrent Spark jobs."""
+        todo = [n for n in (names or self.MODEL_OUTPUTS) if not self.ws.done(n)]
+        if not todo:
+            return
+        self.feature_table()
+        self.folds()
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(todo))) as pool:
+            for f in [pool.submit(self._fit_output, n) for n in todo]:
+                f.result()
+
+    def model_output(self, name: str) -> DataFrame:
+        self.ensure_models()
+        return self.ws.read(name)
+
+    def oof(self) -> DataFrame:
+        self.ensure_models()
+        parts = [self.ws.read(f"pred_oof_{k}") for k in range(4)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def predictions(self) -> DataFrame:
+        from dealclock.plans.model_jobs import PREDICTION_COLUMNS, build_predictions_table
+        return self.ws.materialize("predictions", lambda: build_predictions_table(self)).select(*PREDICTION_COLUMNS)
+
+    def load_model(self, name: str):
+        from pyspark.ml import PipelineModel
+        self.ensure_models()
+        return PipelineModel.load(self.ws.path(f"models/{name}"))
+
 
 _CONTEXTS: dict[tuple, Context] = {}
 
