@@ -1,0 +1,68 @@
+"""A keyed table kept current by merging batches, with versioned snapshots.
+
+Each merge writes a complete new version folder (``v=<n>``) and then appends
+``n`` to a commit log; readers take the highest committed version.  A merge
+that is replayed with the same version number (a micro-batch re-run after a
+failure, or a batch applied twice) rewrites the same folder with the same
+content, so replays are harmless, and a half-written version is never read
+because it was never committed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/_commits"
+
+    def committed_versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._commits)
+        except AnalysisException:
+            return None
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Highest committed version (strictly below `below` when given)."""
+        c = self.committed_versions()
+        if c is None:
+            return None
+        if below is not None:
+            c = c.filter(F.col("version") < below)
+        return c.agg(F.max("version").alias("v")).collect()[0]["v"]
+
+    def current(self, below: int | None = None) -> DataFrame | None:
+        v = self.latest_version(below)
+        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v:012d}")
+
+    def merge(self, updates: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame],
+              note: str | None = None) -> None:
+        """Write version `version` = combine(previous version union updates) and commit it.
+
+        The previous version is the highest committed one below `version`, so
+        re-running a merge whose commit already landed cannot count twice.
+        """
+        cur = self.current(below=version)
+        base = updates if cur is None else cur.unionByName(updates, allowMissingColumns=True)
+        self.replace(combine(base), version, note)
+
+    def replace(self, table: DataFrame, version: int, note: str | None = None) -> None:
+        """Write `table` as version `version` and commit it."""
+        table.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
+        self.spark.createDataFrame([(version, note)], "version long, note string") \
+            .write.mode("append").parquet(self._commits)
+
+    def applied(self, note: str) -> bool:
+        """Whether a commit carrying `note` (e.g. a batch name) exists."""
+        c = self.committed_versions()
+        return c is not None and c.filter(F.col("note") == note).limit(1).count() > 0
