@@ -22,7 +22,7 @@ from dealclock.functions.links import (
     is_deal_value,
     parse_deal_id,
 )
-from dealclock.session import assert_unique, bounded_broadcast
+from dealclock.session import audit_dimensions, bounded_broadcast, broadcast_within
 
 DEFAULT_START = "2025-01-01"
 TARGET_PIPELINE = "Tax filings"
@@ -87,11 +87,13 @@ def single_link_tasks(task_links: DataFrame) -> DataFrame:
     single-linked but belongs to no deal.  Multi-linked tasks are dropped
     wholesale; their time is not reallocated.
     """
+    # one distinct value <=> min = max: a single exchange with partial aggregation,
+    # instead of the two exchanges of a DISTINCT aggregate
     per_task = (
         task_links.filter(is_crm_deal_link())
         .groupBy("task_id")
-        .agg(F.count_distinct("value").alias("n_values"), F.min("value").alias("value"))
-        .filter("n_values = 1")
+        .agg(F.min("value").alias("value"), F.max("value").alias("_max"))
+        .filter(F.col("value") == F.col("_max"))
     )
     return per_task.select("task_id", parse_deal_id("value").alias("deal_id"))
 
@@ -101,8 +103,8 @@ def multi_deal_tasks(task_links: DataFrame) -> DataFrame:
     return (
         task_links.filter(is_crm_deal_link())
         .groupBy("task_id")
-        .agg(F.count_distinct("value").alias("n_values"))
-        .filter("n_values > 1")
+        .agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+        .filter(F.col("_min") != F.col("_max"))
         .select("task_id")
     )
 
@@ -215,23 +217,35 @@ def deal_facts(
     check_keys: bool = True,
 ) -> DataFrame:
     """Current state of every deal created or closed since `start`, with labels and time."""
+    stages_distinct = deal_stages.distinct()
     if check_keys:
-        assert_unique(deal_categories, ["category_id"], "deal_categories")
-        assert_unique(deal_stages.distinct(), ["entity_id", "status_id"], "deal_stages")
-        assert_unique(field_enums, ["enum_id"], "field_enums")
-        assert_unique(companies, ["company_id"], "companies")
-        assert_unique(deal_fields, ["deal_id"], "deal_fields")
+        # one job: every dimension key must be unique (no join fan-out), and the
+        # row counts are the proven bounds for the broadcasts below
+        sizes = audit_dimensions([
+            (deal_categories, ["category_id"], "deal_categories"),
+            (stages_distinct, ["entity_id", "status_id"], "deal_stages"),
+            (field_enums, ["enum_id"], "field_enums"),
+            (companies, ["company_id"], "companies"),
+            (deal_fields, ["deal_id"], "deal_fields"),
+        ])
+
+        def dim(df, name):
+            return broadcast_within(df, sizes[name])
+    else:
+        def dim(df, name):
+            return bounded_broadcast(df)
 
     deals = current_deals(crm_deals).filter(in_window(F.col("date_create"), F.col("closedate"), start))
 
-    cats = bounded_broadcast(deal_categories.select("category_id", F.col("name").alias("cat_name")))
-    stages = bounded_broadcast(
-        deal_stages.distinct().select(
+    cats = dim(deal_categories.select("category_id", F.col("name").alias("cat_name")), "deal_categories")
+    stages = dim(
+        stages_distinct.select(
             F.col("entity_id").alias("st_entity"), F.col("status_id").alias("st_status"),
             F.col("name").alias("stage"), "semantics",
-        )
+        ),
+        "deal_stages",
     )
-    enums = bounded_broadcast(field_enums.select("enum_id", "value"))
+    enums = dim(field_enums.select("enum_id", "value"), "field_enums")
     comp = companies.select("company_id", F.to_date("date_create").alias("company_created_on"))
 
     df = (

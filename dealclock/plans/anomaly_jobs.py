@@ -10,6 +10,7 @@ from dealclock.operators import anomalies
 from dealclock.operators.distribution import ALL_LABEL, equal_width_histogram, grouped_with_total
 from dealclock.operators.gates import Criterion, gate, pass_if
 from dealclock.plans.context import context
+from dealclock.plans.scan_jobs import require_no_forbidden_columns
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
@@ -101,7 +102,8 @@ def blind_review_sample(spark: SparkSession, data_dir: str, start: str | None =
             "deal_id", "process", "fiscal_year", F.round("minutes_total", 1).alias("minutes_total"), "flagged",
         )
 
-    sample = ctx.ws.materialize(f"blind_sample_{size}_{seed}", build)
+    sample = ctx.ws.materialize(f"blind_sample_{size}_{seed}",
+                                lambda: require_no_forbidden_columns(build(), "blind_review_sample"))
     if not ctx.ws.done(f"out/blind_sample_{size}_{seed}"):
         ctx.ws.publish(f"blind_sample_{size}_{seed}", sample.drop("flagged").orderBy("position"))
         key = sample.select("deal_id").join(anomaly_scores(spark, data_dir, start), "deal_id").select(

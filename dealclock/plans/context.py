@@ -16,9 +16,21 @@ from dealclock.operators import extract, features
 from dealclock.operators import models
 from dealclock.operators.folds import assign_folds
 from dealclock.plans.workspace import Workspace
-from dealclock.sources.tables import Sources
+from dealclock.sources.schemas import SOURCE_SCHEMAS
+from dealclock.sources.tables import Sources, table_path
 
 DEFAULT_SEED = 42
+CONTRACT_TABLES = ("crm_deals", "time_entries", "task_links", "deal_fields")
+
+
+def check_source_contracts(spark: SparkSession, data_dir: str, tables=CONTRACT_TABLES) -> None:
+    """Stop before anything is written when a stored table breaks its schema contract."""
+    from dealclock.plans.scan_jobs import schema_differences
+    diffs = []
+    for t in tables:
+        diffs += schema_differences(t, spark.read.parquet(table_path(data_dir, t)).schema, SOURCE_SCHEMAS[t])
+    if diffs:
+        raise ValueError(f"schema contract failed: {diffs}")
 
 
 class Context:
@@ -34,13 +46,15 @@ class Context:
     # phase 1 ----------------------------------------------------------------
     def deal_facts(self) -> DataFrame:
         s = self.src
-        return self.ws.materialize(
-            "deal_facts",
-            lambda: extract.deal_facts(
+
+        def build() -> DataFrame:
+            check_source_contracts(self.spark, self.data_dir, CONTRACT_TABLES)
+            return extract.deal_facts(
                 s.crm_deals, s.deal_categories, s.deal_stages, s.deal_fields, s.field_enums,
                 s.companies, s.task_links, s.time_entries, start=self.start,
-            ),
-        ).select(*extract.DEAL_FACT_COLUMNS)
+            )
+
+        return self.ws.materialize("deal_facts", build).select(*extract.DEAL_FACT_COLUMNS)
 
     def linked_entries(self) -> DataFrame:
         s = self.src

@@ -37,9 +37,9 @@ def control_model(spark: SparkSession, data_dir: str, start: str | None = None)
 def out_of_fold_predictions(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
     """Boosted predictions for every training deal from a model that never saw its customer."""
     oof = context(spark, data_dir, start).oof()
-    return oof.withColumn(
-        "fold_mae", F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).over(Window.partitionBy("fold"))
-    ).select("deal_id", "fold", "minutes_total", "prediction_min", "fold_mae")
+    fold_mae = oof.groupBy("fold").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("fold_mae"))
+    return oof.join(F.broadcast(fold_mae), "fold").select("deal_id", "fold", "minutes_total", "prediction_min",
+                                                          "fold_mae")
 
 
 def quantile_intervals(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
@@ -98,6 +98,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, start: str | None
     ctx = context(spark, data_dir, start)
     model = ctx.load_model("boosted")
     test = ctx.test()
+    # keep permutation buckets near 100k rows each so no bucket grows with the data
+    buckets = max(buckets, test.count() // 100_000 + 1)
     bucket = F.pmod(F.xxhash64("deal_id", F.lit(seed)), F.lit(buckets))
     base = test.withColumn("_bk", bucket).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bk").orderBy("deal_id")))

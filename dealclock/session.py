@@ -42,3 +42,31 @@ def assert_unique(df: DataFrame, keys: list[str], name: str) -> None:
     dup = df.groupBy(*keys).count().filter("count > 1").limit(1).collect()
     if dup:
         raise ValueError(f"{name}: key {keys} is not unique, e.g. {dup[0].asDict()}")
+
+
+def audit_dimensions(dims: list[tuple[DataFrame, list[str], str]]) -> dict[str, int]:
+    """Row counts of dimension tables, failing on any repeated key -- one job for all.
+
+    Each entry is (frame, key columns, name).  The counts then serve as the
+    proven size bound for broadcasting (see `broadcast_within`).
+    """
+    parts = []
+    for df, keys, name in dims:
+        per_key = df.groupBy(*keys).agg(F.count("*").alias("_c"))
+        parts.append(per_key.agg(
+            F.lit(name).alias("name"), F.sum("_c").alias("n_rows"),
+            F.count_if(F.col("_c") > 1).alias("n_dup_keys"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    rows = out.collect()
+    dup = [(r["name"], r["n_dup_keys"]) for r in rows if r["n_dup_keys"]]
+    if dup:
+        raise ValueError(f"dimension keys are not unique: {dup}")
+    return {r["name"]: int(r["n_rows"] or 0) for r in rows}
+
+
+def broadcast_within(df: DataFrame, n_rows: int, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast `df` when its audited row count is within `max_rows`."""
+    return F.broadcast(df) if n_rows <= max_rows else df

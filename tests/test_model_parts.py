@@ -85,3 +85,24 @@ def test_rollup_dates(spark):
     assert (r.n_tasks, r.n_entries, r.n_employees) == (2, 3, 2)
     assert r.minutes_total == pytest.approx(3.5) and r.minutes_max_entry == pytest.approx(2.0)
     assert (r.first_entry_on, r.last_entry_on) == (dt.date(2025, 1, 1), dt.date(2025, 1, 9))
+
+
+def test_group_row_number_matches_window(spark):
+    import random
+
+    from pyspark.sql.window import Window
+
+    from dealclock.operators.ranking import group_row_number
+    rnd = random.Random(5)
+    # one hot group holding most rows, a null group and null order values
+    rows = [(i, "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b", None]),
+             None if rnd.random() < 0.1 else rnd.randint(0, 50)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, g string, r int")
+    order = [F.col("r").desc_nulls_last(), F.col("id").asc()]
+    got = {x.id: x.rn for x in group_row_number(df, ["g"], order, "rn", partitions=7).collect()}
+    exp = {x.id: x.rn for x in df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+           .collect()}
+    assert got == exp
+    got_all = {x.id: x.rn for x in group_row_number(df, [], order, "rn", partitions=5).collect()}
+    exp_all = {x.id: x.rn for x in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got_all == exp_all
