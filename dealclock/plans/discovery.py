@@ -182,3 +182,14 @@ def stage_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity_id", "status_id", "name", "semantics", st.category_id,
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_current_deals"),
     )
+
+
+def pipeline_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pipelines in catalogue order with the current deals in each (unknown pipelines included)."""
+    ctx = context(spark, data_dir)
+    counts = ctx.current_deals().groupBy("category_id").agg(F.count("*").alias("n_current_deals"))
+    cats = ctx.src.deal_categories.select("category_id", F.col("name").alias("cat_name"), "sort")
+    return cats.join(counts, "category_id", "full_outer").select(
+        "category_id", extract.pipeline_label(F.col("cat_name"), F.col("category_id")).alias("pipeline"), "sort",
+        F.coalesce("n_current_deals", F.lit(0)).cast("bigint").alias("n_current_deals"),
+    ).orderBy(F.col("sort").asc_nulls_last(), "category_id")

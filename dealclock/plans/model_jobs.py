@@ -250,3 +250,15 @@ def model_gate(spark: SparkSession, data_dir: str, start: str | None = None) ->
         Criterion("folds_won", ">= 3", "folds_won", pass_if(lambda v: v >= 3)),
         Criterion("forbidden", "= 0", "forbidden", pass_if(lambda v: v == 0)),
     ])
+
+
+def fold_stability(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Per fold: MAE of b1 and of the boosted model, their difference and who won."""
+    ctx = context(spark, data_dir, start)
+    b1 = baseline_fold_mae(spark, data_dir, start).filter("baseline = 'b1'").select("fold", F.col("mae").alias("b1_mae"))
+    bm = ctx.oof().groupBy("fold").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("boosted_mae"))
+    return bm.join(b1, "fold").select(
+        "fold", "b1_mae", "boosted_mae",
+        F.try_divide((F.col("b1_mae") - F.col("boosted_mae")) * 100.0, F.col("b1_mae")).alias("gain_pct"),
+        (F.col("boosted_mae") < F.col("b1_mae")).alias("boosted_wins"),
+    )

@@ -205,3 +205,11 @@ def quality_gate(spark: SparkSession, data_dir: str, start: str | None = None) -
                   pass_if(lambda v: v > 10, otherwise="info")),
         Criterion("max_process_cases", ">= 100", "max_process_cases", pass_if(lambda v: v >= 100)),
     ])
+
+
+def employee_count_distribution(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How many target deals were worked by 1, 2, 3... distinct employees, with shares."""
+    from pyspark.sql.window import Window
+    pop = _population(spark, data_dir, start)
+    d = pop.groupBy("n_employees").agg(F.count("*").alias("n_deals"))
+    return d.withColumn("pct_of_deals", F.col("n_deals") * 100.0 / F.sum("n_deals").over(Window.partitionBy()))

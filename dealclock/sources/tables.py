@@ -16,9 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one source table with its declared schema (Parquet, or CSV with a header)."""
     schema = SOURCE_SCHEMAS[name]
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", True).csv(f"{data_dir.rstrip('/')}/{name}.csv")
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
