@@ -193,7 +193,8 @@ def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | No
 IMPROVEMENT_VARIANTS = [
     ("boosted_300", dict(maxIter=300, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, seed=42), 100),
     ("shallow_fast", dict(maxIter=80, stepSize=0.15, maxDepth=3, minInstancesPerNode=20, seed=42), 100),
-    ("deep_slow", dict(maxIter=80, stepSize=0.1, maxDepth=6, minInstancesPerNode=30, seed=42), 100),
+    # trained on minutes capped at the training folds' 99th percentile (the cap never sees the held-out fold)
+    ("tail_cap_p99", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42), 100),
     ("no_rare_folding", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42), 0),
     ("absolute_loss", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42,
                            lossType="absolute"), 100),
@@ -214,8 +215,13 @@ def improvement_trials(spark: SparkSession, data_dir: str, start: str | None = N
         if not ctx.ws.done(key):
             spec = models.ModelSpec(name, "boosted", rare_min={"process": rare} if rare else {}, params=params)
 
-            def one_fold(k, spec=spec):
-                m = models.fit(spec, tr.filter(F.col("fold") != k))
+            def one_fold(k, spec=spec, name=name):
+                fit_rows = tr.filter(F.col("fold") != k)
+                if name == "tail_cap_p99":
+                    cap = fit_rows.agg(F.percentile("minutes_total", 0.99).alias("_cap"))
+                    fit_rows = fit_rows.crossJoin(F.broadcast(cap)).withColumn(
+                        "y_log", F.log1p(F.least(F.col("minutes_total"), F.col("_cap")))).drop("_cap")
+                m = models.fit(spec, fit_rows)
                 return models.predict_minutes(m, tr.filter(F.col("fold") == k), ["deal_id", "fold", "minutes_total"])
 
             if name == "boosted_300":
