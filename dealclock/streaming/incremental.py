@@ -6,8 +6,8 @@
   commit log) changes nothing.
 * `DealFactsRefresher` recomputes deal facts only for deals touched by a
   batch -- a new snapshot, or a new entry on a task linked to the deal -- and
-  replaces exactly those rows, so after all batches the table equals the deal
-  facts computed on all rows at once.
+  replaces exactly those rows (rewriting only their hash buckets), so after
+  all batches the table equals the deal facts computed on all rows at once.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ class DealFactsRefresher:
         self.spark = spark
         self.start = start
         self.static = static  # deal_categories, deal_stages, deal_fields, field_enums, companies, task_links
-        self.deals = KeyedTable(spark, f"{workdir}/crm_deals_seen")
-        self.entries = KeyedTable(spark, f"{workdir}/time_entries_seen")
-        self.facts = KeyedTable(spark, f"{workdir}/deal_facts")
+        self.deals = KeyedTable(spark, f"{workdir}/crm_deals_seen", ["deal_id"])
+        self.entries = KeyedTable(spark, f"{workdir}/time_entries_seen", ["entry_id"])
+        self.facts = KeyedTable(spark, f"{workdir}/deal_facts", ["deal_id"])
 
     def _append(self, table: KeyedTable, rows: DataFrame, version: int, note: str) -> DataFrame:
-        """Union of all rows seen so far (exact repeats of a replayed batch collapse)."""
+        """All rows seen so far (exact repeats collapse); only the touched buckets are rewritten."""
         table.merge(rows, version, lambda d: d.dropDuplicates(), note)
         return table.current()
 
@@ -73,10 +73,14 @@ class DealFactsRefresher:
             s["deal_fields"], s["field_enums"], s["companies"], links,
             entries_all.join(affected_tasks, "task_id", "left_semi"), start=self.start, check_keys=False,
         )
-        cur = self.facts.current(below=version)
-        kept = None if cur is None else cur.join(affected, "deal_id", "left_anti")
-        new_table = recomputed if kept is None else kept.unionByName(recomputed)
-        self.facts.replace(new_table, version, note=batch_name)
+        def combine(base: DataFrame) -> DataFrame:
+            # inside the touched buckets: recomputed rows replace every row of an affected deal,
+            # and an affected deal that no longer qualifies disappears
+            old = base.filter(F.col("_new").isNull()).join(affected, "deal_id", "left_anti")
+            return old.unionByName(base.filter(F.col("_new"))).drop("_new")
+
+        self.facts.merge(recomputed.withColumn("_new", F.lit(True)), version, combine, note=batch_name,
+                         touch=affected)
         return True
 
     def current(self) -> DataFrame:

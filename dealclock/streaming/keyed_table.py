@@ -1,11 +1,15 @@
-"""A keyed table kept current by merging batches, with versioned snapshots.
-
-Each merge writes a complete new version folder (``v=<n>``) and then appends
-``n`` to a commit log; readers take the highest committed version.  A merge
-that is replayed with the same version number (a micro-batch re-run after a
-failure, or a batch applied twice) rewrites the same folder with the same
-content, so replays are harmless, and a half-written version is never read
-because it was never committed.
+"""A keyed table kept current by merging batches, stored as versioned hash buckets.
+
+Rows live in `buckets` hash buckets of their key.  A merge reads only the
+buckets its batch touches, combines them with the batch, writes them as a new
+version (``_v=<n>/_b=<bucket>``) and then appends (version, bucket) rows to a
+commit log.  Readers take, per bucket, the highest committed version, so the
+cost of a merge follows the batch, not the whole table.
+
+Replays are harmless: a merge with version n builds on the versions below n,
+so re-running a micro-batch whose commit already landed rewrites the same
+content, and a half-written version is never read because it was never
+committed.
 """
 
 from __future__ import annotations
@@ -16,16 +20,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "_b"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets if keys else 1
 
     @property
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
+    def _bucket_of(self, df: DataFrame) -> DataFrame:
+        if not self.keys:
+            return df.withColumn(BUCKET, F.lit(0))
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
     def committed_versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._commits)
@@ -41,26 +54,70 @@ class KeyedTable:
             c = c.filter(F.col("version") < below)
         return c.agg(F.max("version").alias("v")).collect()[0]["v"]
 
+    def _bucket_versions(self, below: int | None, only: list[int] | None = None) -> list[tuple[int, int]]:
+        """(bucket, latest committed version) of buckets holding rows -- at most `buckets` pairs."""
+        c = self.committed_versions()
+        if c is None:
+            return []
+        c = c.filter(F.col("bucket") >= 0)
+        if below is not None:
+            c = c.filter(F.col("version") < below)
+        if only is not None:
+            c = c.filter(F.col("bucket").isin(only))
+        latest = c.groupBy("bucket").agg(F.max_by("has_rows", "version").alias("has_rows"),
+                                         F.max("version").alias("v"))
+        return [(r.bucket, r.v) for r in latest.filter("has_rows").collect()]
+
+    def _read(self, pairs: list[tuple[int, int]]) -> DataFrame | None:
+        if not pairs:
+            return None
+        paths = [f"{self.path}/_v={v:012d}/{BUCKET}={b}" for b, v in pairs]
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("_v", BUCKET)
+
     def current(self, below: int | None = None) -> DataFrame | None:
-        v = self.latest_version(below)
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v:012d}")
+        return self._read(self._bucket_versions(below))
+
+    def _write(self, rows: DataFrame, version: int, buckets: list[int], note: str | None) -> None:
+        vpath = f"{self.path}/_v={version:012d}"
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(vpath)
+        # buckets that received rows, from the written file names (a listing, not a job)
+        present = set()
+        try:
+            files = self.spark.read.parquet(vpath).inputFiles()
+        except AnalysisException:
+            files = []  # nothing written: every touched bucket is now empty
+        for f in files:
+            part = f.split(f"/{BUCKET}=", 1)
+            if len(part) == 2:
+                present.add(int(part[1].split("/", 1)[0]))
+        self._commit(version, [(b, b in present) for b in buckets], note)
+
+    def _commit(self, version: int, buckets: list[tuple[int, bool]], note: str | None) -> None:
+        self.spark.createDataFrame([(version, b, has, note) for b, has in buckets],
+                                   "version long, bucket int, has_rows boolean, note string") \
+            .write.mode("append").parquet(self._commits)
 
     def merge(self, updates: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame],
-              note: str | None = None) -> None:
-        """Write version `version` = combine(previous version union updates) and commit it.
+              note: str | None = None, touch: DataFrame | None = None) -> None:
+        """Version `version` of the touched buckets = combine(their rows below `version` + updates).
 
-        The previous version is the highest committed one below `version`, so
-        re-running a merge whose commit already landed cannot count twice.
+        The touched buckets are those of the update keys, or of the keys in
+        `touch` when given (to let a combine drop keys that have no update).
         """
-        cur = self.current(below=version)
+        keys_df = updates if touch is None else touch
+        touched = sorted(r[0] for r in self._bucket_of(keys_df.select(*(self.keys or []))).select(BUCKET)
+                         .distinct().collect())
+        if not touched:
+            # an empty batch still records its version (and note) as applied
+            self._commit(version, [(-1, False)], note)
+            return
+        cur = self._read(self._bucket_versions(version, touched))
         base = updates if cur is None else cur.unionByName(updates, allowMissingColumns=True)
-        self.replace(combine(base), version, note)
+        self._write(self._bucket_of(combine(base)), version, touched, note)
 
     def replace(self, table: DataFrame, version: int, note: str | None = None) -> None:
-        """Write `table` as version `version` and commit it."""
-        table.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
-        self.spark.createDataFrame([(version, note)], "version long, note string") \
-            .write.mode("append").parquet(self._commits)
+        """Write `table` as the whole content at version `version` (every bucket)."""
+        self._write(self._bucket_of(table), version, list(range(self.buckets)), note)
 
     def applied(self, note: str) -> bool:
         """Whether a commit carrying `note` (e.g. a batch name) exists."""

@@ -20,7 +20,7 @@ def test_merge_is_order_and_replay_independent(spark, tmp_path):
                spark.createDataFrame(rows[4:], SCHEMA)]
     results = []
     for order, name in (([0, 1, 2], "a"), ([2, 1, 0, 2, 1], "b")):
-        table = KeyedTable(spark, str(tmp_path / name))
+        table = KeyedTable(spark, str(tmp_path / name), ["deal_id"], buckets=4)
         applied = [merge_deal_snapshots(table, batches[i], f"batch-{i}") for i in order]
         results.append(sorted(tuple(r) for r in table.current().select(*DEAL_COLUMNS).collect()))
         if name == "b":
@@ -32,7 +32,7 @@ def test_merge_is_order_and_replay_independent(spark, tmp_path):
 def test_replayed_version_does_not_double_count(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    table = KeyedTable(spark, str(tmp_path / "sums"))
+    table = KeyedTable(spark, str(tmp_path / "sums"), ["k"], buckets=3)
 
     def combine(df):
         return df.groupBy("k").agg(F.sum("v").alias("v"))
@@ -43,3 +43,12 @@ def test_replayed_version_does_not_double_count(spark, tmp_path):
     table.merge(b1, 1, combine)
     table.merge(b1, 1, combine)  # the same micro-batch re-run after its commit landed
     assert {r.k: r.v for r in table.current().collect()} == {"x": 11, "y": 2}
+
+
+def test_merge_can_drop_touched_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "drop"), ["k"], buckets=2)
+    table.merge(spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k string, v long"), 1, lambda d: d)
+    gone = spark.createDataFrame([("x",), ("y",), ("z",)], "k string")
+    table.merge(spark.createDataFrame([], "k string, v long"), 2, lambda d: d.join(gone, "k", "left_anti"),
+                touch=gone)
+    assert table.current() is None or table.current().count() == 0
