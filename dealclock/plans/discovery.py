@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from dealclock.functions.links import is_deal_value, link_prefix
 from dealclock.operators import extract
 from dealclock.plans.context import context
+from dealclock.session import bounded_broadcast
 from dealclock.sources.schemas import SOURCE_TABLES
 from dealclock.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deals_per_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current deals per pipeline and creation year with the closed count and share."""
     ctx = context(spark, data_dir)
-    cats = F.broadcast(ctx.src.deal_categories.select("category_id", F.col("name").alias("cat_name")))
+    cats = bounded_broadcast(ctx.src.deal_categories.select("category_id", F.col("name").alias("cat_name")))
     d = ctx.current_deals().join(cats, "category_id", "left")
     return (
         d.groupBy("category_id", extract.pipeline_label(F.col("cat_name"), F.col("category_id")).alias("pipeline"),
@@ -90,7 +91,7 @@ def raw_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     links = s.task_links.filter(F.col("value").rlike(r"^D_[0-9]+$")).select(
         "task_id", F.substring("value", 3, 1 << 20).try_cast("bigint").alias("deal_id")
     ).filter(F.col("deal_id").isNotNull())
-    cats = F.broadcast(s.deal_categories.select("category_id", F.col("name").alias("cat_name")))
+    cats = bounded_broadcast(s.deal_categories.select("category_id", F.col("name").alias("cat_name")))
     deals = ctx.current_deals().select("deal_id", "category_id").join(cats, "category_id", "left").select(
         "deal_id", extract.pipeline_label(F.col("cat_name"), F.col("category_id")).alias("pipeline")
     )

@@ -103,9 +103,10 @@ def permutation_importance(spark: SparkSession, data_dir: str, start: str | None
     bucket = F.pmod(F.xxhash64("deal_id", F.lit(seed)), F.lit(buckets))
     base = test.withColumn("_bk", bucket).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bk").orderBy("deal_id")))
-    feats = spark.createDataFrame([(f, r) for f in PLANNING_FEATURES for r in range(repeats)],
-                                  "feature string, rep int")
-    copies = base.crossJoin(F.broadcast(feats)).withColumn(
+    # one copy of each test row per (feature, repeat): a fixed, small fan-out
+    plan = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep"))
+                     for f in PLANNING_FEATURES for r in range(repeats)])
+    copies = base.withColumn("_fr", F.explode(plan)).select("*", "_fr.*").drop("_fr").withColumn(
         "_hpos", F.row_number().over(Window.partitionBy("feature", "rep", "_bk").orderBy(
             F.xxhash64("deal_id", F.lit(seed), "rep", "feature"), "deal_id")))
     donors = base.select("_bk", F.col("_pos").alias("_hpos"),
@@ -168,8 +169,7 @@ def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | No
     """Per fold: mean log target of each customer over the other folds (fit and eval roles)."""
     ctx = context(spark, data_dir, start)
     tr = ctx.train_with_folds().select("deal_id", "company_id", "fold", "y_log")
-    ks = spark.range(4).select(F.col("id").cast("int").alias("k"))
-    rows = tr.crossJoin(F.broadcast(ks)).withColumn(
+    rows = tr.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(3)))).withColumn(
         "role", F.when(F.col("fold") == F.col("k"), "eval").otherwise("fit"))
     fit_rows = rows.filter("role = 'fit'")
     enc = fit_rows.filter(F.col("company_id").isNotNull()).groupBy("k", "company_id").agg(
