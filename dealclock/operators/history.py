@@ -15,16 +15,21 @@ median needs the values themselves; two exact strategies exist:
   are cut into up to `buckets` ranges at approximate quantiles; per (key,
   bucket) a running count over days gives how many earlier values each bucket
   holds at every query day; the two middle ranks then fall into a known bucket
-  at a known local rank, and only that bucket's earlier values are ranked.
-  Work spreads over (key, bucket) partitions, and the ranked slice is one
-  bucket, so a key holding a third of all rows is split instead of landing in
-  one task.
+  at a known local rank.  A bucket of at most `small_bucket` values ranks its
+  earlier values directly; a larger one goes to a cogrouped pandas step that
+  sweeps it in day order with a Fenwick tree over value ranks and reads each
+  asked rank in O(log n), so no ask meets more than `small_bucket` values.  Work
+  spreads over (key, bucket) groups, so a key holding a third of all rows is
+  split instead of landing in one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 DAY = "_day"
@@ -84,7 +89,7 @@ def expanding_median_window(events: DataFrame, queries: DataFrame, keys: list[st
 
 
 def expanding_median_bucketed(events: DataFrame, queries: DataFrame, keys: list[str], value: str,
-                              buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+                              buckets: int = 256, accuracy: int = 10_000, small_bucket: int = 4096) -> DataFrame:
     """Exact strict expanding median by rank selection over value buckets."""
     ev = events.select(*keys, DAY, F.col(value).cast("double").alias("_v"))
 
@@ -127,17 +132,93 @@ def expanding_median_bucketed(events: DataFrame, queries: DataFrame, keys: list[
                 (F.col("_t._r") - F.col("_before")).alias("_local"))
     )
 
-    # 4. rank only that bucket's earlier values.
-    cand = located.join(ev.select(*keys, "_b", DAY, "_v"), [*keys, "_b"]).filter(F.col(DAY) < F.col(QDAY))
+    # 4. the value at each located local rank among the bucket's earlier values.  Small buckets
+    #    rank their earlier values directly (an ask meets at most `small_bucket` values); large
+    #    ones are swept in day order with a rank tree, one row per ask, never (ask x value) pairs.
+    asks = located.select(*keys, "_b", QDAY, "_which", "_local")
+    sizes = per_day.groupBy(*keys, "_b").agg(F.sum("_c").alias("_size"))
+    asks = asks.join(sizes, [*keys, "_b"])
+    small = asks.filter(F.col("_size") <= small_bucket).drop("_size")
+    large = asks.filter(F.col("_size") > small_bucket).drop("_size")
+
+    cand = small.join(ev.select(*keys, "_b", DAY, "_v"), [*keys, "_b"]).filter(F.col(DAY) < F.col(QDAY))
     w_rank = Window.partitionBy(*keys, QDAY, "_which").orderBy("_v")
-    picked = (
+    picked_small = (
         cand.withColumn("_rn", F.row_number().over(w_rank) - 1)
         .filter(F.col("_rn") == F.col("_local"))
+        .select(*keys, QDAY, "_which", "_v")
+    )
+
+    # fresh column identities: both cogroup sides descend from `ev` and must stay apart
+    vals = ev.join(large.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi").select(
+        *[F.col(c).alias(c) for c in (*keys, "_b", DAY, "_v")])
+    key_fields = [f for f in ev.schema.fields if f.name in keys]
+    out_schema = StructType(key_fields + [StructField(QDAY, IntegerType()), StructField("_which", IntegerType()),
+                                          StructField("_v", DoubleType())])
+    picked_large = (
+        large.groupBy(*keys, "_b").cogroup(vals.groupBy(*keys, "_b"))
+        .applyInPandas(_prefix_kth(list(keys)), out_schema)
+    )
+    picked = (
+        picked_small.unionByName(picked_large.select(*keys, QDAY, "_which", "_v"))
         .groupBy(*keys, QDAY).agg(F.avg("_v").alias("median"))
     )
     return queries.select(*keys, QDAY).join(picked, [*keys, QDAY], "left")
 
 
+def _prefix_kth(keys: list[str]):
+    """Cogroup function: for each ask (day, local rank), the value of that rank among earlier days.
+
+    Values are added in day order to a Fenwick tree over their value ranks; an
+    ask reads its rank by descending the tree, so a bucket of n values and m
+    asks costs O((n + m) log n), whatever the spread of days.  The function
+    is a closure so it ships to the workers by value.
+    """
+    qday, day = QDAY, DAY
+
+    def run(asks: pd.DataFrame, vals: pd.DataFrame) -> pd.DataFrame:
+        cols = [*keys, qday, "_which", "_v"]
+        if asks.empty or vals.empty:
+            # typed empty frame: the key columns keep their dtype
+            out = (vals if asks.empty else asks).iloc[0:0][list(keys)].copy()
+            return out.assign(**{qday: pd.Series([], dtype="int32"), "_which": pd.Series([], dtype="int32"),
+                                 "_v": pd.Series([], dtype="float64")})[cols]
+        v = vals["_v"].to_numpy(dtype="float64")
+        n = len(v)
+        by_value = np.argsort(v, kind="stable")
+        sorted_v = v[by_value]
+        rank = np.empty(n, dtype=np.int64)
+        rank[by_value] = np.arange(1, n + 1)
+        days = vals[day].to_numpy()
+        by_day = np.argsort(days, kind="stable")
+        day_seq, rank_seq = days[by_day].tolist(), rank[by_day].tolist()
+        asks = asks.sort_values(qday, kind="stable")
+        tree = [0] * (n + 1)
+        top = 1 << (n.bit_length() - 1)
+        out_v = []
+        added = 0
+        for q, local in zip(asks[qday].tolist(), asks["_local"].tolist()):
+            while added < n and day_seq[added] < q:
+                i = rank_seq[added]
+                while i <= n:
+                    tree[i] += 1
+                    i += i & -i
+                added += 1
+            k, pos, step = int(local) + 1, 0, top
+            while step:
+                nxt = pos + step
+                if nxt <= n and tree[nxt] < k:
+                    pos = nxt
+                    k -= tree[nxt]
+                step >>= 1
+            out_v.append(float(sorted_v[pos]) if pos < n else None)
+        out = asks[[*keys, qday, "_which"]].copy()
+        out["_v"] = out_v
+        return out[cols]
+
+    return run
+
+
 def expanding_median(events: DataFrame, queries: DataFrame, keys: list[str], value: str,
                      strategy: str = "bucketed", **kw) -> DataFrame:
     if strategy == "window":

@@ -50,7 +50,8 @@ def test_as_of_history_matches_brute_force(spark, strategy):
             assert r.median_prior == pytest.approx(med)
 
 
-def test_bucketed_with_few_buckets_is_still_exact(spark):
+@pytest.mark.parametrize("small", [0, 20, 4096])  # every bucket swept, a mix, every bucket ranked directly
+def test_bucketed_with_few_buckets_is_still_exact(spark, small):
     from dealclock.operators.history import DAY, QDAY, day_number, expanding_median_bucketed
     from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def test_bucketed_with_few_buckets_is_still_exact(spark):
     df = spark.createDataFrame(rows, "id long, k long, created date, closed date, v double").filter("k is not null")
     ev = df.filter("closed is not null").select("k", day_number("closed").alias(DAY), "v")
     qs = df.select("k", day_number("created").alias(QDAY)).distinct()
-    got = expanding_median_bucketed(ev, qs, ["k"], "v", buckets=4).withColumn(
+    got = expanding_median_bucketed(ev, qs, ["k"], "v", buckets=4, small_bucket=small).withColumn(
         "created", F.date_from_unix_date(QDAY)).collect()
     exp = brute(rows)
     for r in got:
@@ -73,3 +74,18 @@ def test_inclusive_running_count_counts_peers(spark):
     df = spark.createDataFrame(rows, "process string, year double, q string, created date")
     got = {(r.year, r.created): r.n for r in inclusive_running_count(df, ["process", "year", "q"], "created").collect()}
     assert got == {(None, dt.date(2025, 1, 5)): 2, (None, dt.date(2025, 1, 7)): 3, (2025.0, dt.date(2025, 1, 7)): 1}
+
+
+def test_string_keys_and_keys_without_queries(spark):
+    rows = [(i, None if k is None else f"key-{k}", c, d, v) for i, k, c, d, v in make_rows(5, 250, 6)]
+    # a key whose closings all come after its only creation day: values, but nothing asked of them
+    rows += [(900, "late", dt.date(2025, 1, 1), dt.date(2025, 3, 1), 5.0),
+             (901, "late", dt.date(2025, 1, 1), dt.date(2025, 3, 2), 6.0)]
+    df = spark.createDataFrame(rows, "id long, k string, created date, closed date, v double")
+    got = as_of_history(df, ["k"], "created", "closed", "v").collect()
+    exp = brute(rows)
+    assert len(got) == len(exp)
+    for r in got:
+        n, med = exp[(r.k, r.created)]
+        assert r.n_prior == n
+        assert (r.median_prior is None and med is None) or r.median_prior == pytest.approx(med)
