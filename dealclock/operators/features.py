@@ -91,8 +91,17 @@ FORBIDDEN_FEATURES = [
 
 
 def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
-                  median_strategy: str = "bucketed") -> DataFrame:
-    """One row per won target deal with planning features and the log target."""
+                  median_strategy: str = "bucketed", null_year: str = "pool",
+                  owner_fit_on: str = "all") -> DataFrame:
+    """One row per won target deal with planning features and the log target.
+
+    null_year: "pool" counts deals with a missing fiscal year as one campaign
+    year; "zero" gives them a campaign count of 0.  owner_fit_on: "all" folds
+    owners with few deals counted over every row; "train" counts training
+    rows only (close year up to the last training year).
+    """
+    if null_year not in ("pool", "zero") or owner_fit_on not in ("all", "train"):
+        raise ValueError(f"unknown option null_year={null_year!r} owner_fit_on={owner_fit_on!r}")
     pop = model_population(facts, pipeline).select(
         "deal_id", "company_id", "owner_id", "process", "fiscal_year", "period", "created_on", "closed_on",
         "minutes_total", "customer_age_days", "n_employees",
@@ -100,7 +109,8 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
         "fiscal_quarter", fiscal_quarter(F.col("created_on"))
     )
 
-    owners = pop.groupBy("owner_id").agg(F.count("*").alias("_owner_n"))
+    owner_rows = pop if owner_fit_on == "all" else pop.filter(F.year("closed_on") <= TRAIN_LAST_YEAR)
+    owners = owner_rows.groupBy("owner_id").agg(F.count("*").alias("_owner_n"))
     campaign = inclusive_running_count(pop, ["process", "fiscal_year", "fiscal_quarter"], "created_on").select(
         F.col("process").alias("_c_process"), F.col("fiscal_year").alias("_c_year"),
         F.col("fiscal_quarter").alias("_c_quarter"), F.col("created_on").alias("_c_created"),
@@ -122,6 +132,9 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
               ["process", "created_on"], "left")
         .join(pair.withColumnRenamed("n_prior", "_pair_n"), ["company_id", "process", "created_on"], "left")
     )
+    # an owner first seen after the training years has no training rows
+    owner_n = F.col("_owner_n") if owner_fit_on == "all" else \
+        F.when(F.col("owner_id").isNotNull(), F.coalesce(F.col("_owner_n"), F.lit(0)))
     return df.select(
         "deal_id",
         "company_id",
@@ -138,9 +151,10 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
         F.coalesce(F.col("_cust_n"), F.lit(0)).cast("double").alias("prior_customer_deals"),
         "customer_median_hist",
         "process_median_hist",
-        F.col("campaign_count").cast("bigint").alias("campaign_count"),
+        (F.when(F.col("fiscal_year").isNull(), F.lit(0)).otherwise(F.col("campaign_count"))
+         if null_year == "zero" else F.col("campaign_count")).cast("bigint").alias("campaign_count"),
         F.when(F.coalesce(F.col("_pair_n"), F.lit(0)) == 0, 1.0).otherwise(0.0).alias("first_time_customer_process"),
-        F.when(F.col("_owner_n") < RARE_OWNER_MIN, F.lit(OTHER_GROUP))
+        F.when(owner_n < RARE_OWNER_MIN, F.lit(OTHER_GROUP))
         .otherwise(F.col("owner_id").cast("string")).alias("owner_group"),
         "n_employees",
     )
