@@ -33,7 +33,7 @@ def parse_prefixed_id(value: str | Column, prefix: str) -> Column:
     """Id after ``prefix`` when the rest is all digits, else NULL."""
     v = _c(value)
     digits = F.substring(v, len(prefix) + 1, 1 << 20)
-    return F.when(v.startswith(prefix) & digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(v.startswith(prefix) & digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
 
 
 def parse_deal_id(value: str | Column = "value") -> Column:

@@ -44,8 +44,9 @@ class ModelSpec:
     label: str = "y_log"
 
 
+# one column per category adds up to the intercept; a small ridge term makes the solution unique
 LINEAR = ModelSpec("linear", "linear", rare_min={"process": 30, "fiscal_quarter": 30, "creation_month": 30},
-                   missing_flags=False)
+                   params=dict(regParam=1e-3), missing_flags=False)
 BOOSTED = ModelSpec("boosted", "boosted", rare_min={"process": 100}, params=dict(
     maxIter=300, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, seed=42))
 CONTROL = ModelSpec("control", "boosted", features=tuple(PLANNING_FEATURES) + ("owner_group", "n_employees"),
@@ -74,7 +75,11 @@ def build_pipeline(spec: ModelSpec, train: DataFrame) -> Pipeline:
         if c in spec.rare_min:
             kept = _kept_categories(train, c, spec.rare_min[c])
             in_list = ", ".join(_quote(v) for v in kept) if kept else "NULL"
-            expr = f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} IN ({in_list}) THEN {c} ELSE '{OTHER_GROUP}' END"
+            other = f"'{OTHER_GROUP}'"
+            if spec.kind == "linear":  # a category that training never saw adds nothing to the prediction
+                seen = ", ".join(_quote(v) for v in _kept_categories(train, c, 1)) or "NULL"
+                other = f"CASE WHEN {c} IN ({seen}) THEN '{OTHER_GROUP}' END"
+            expr = f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} IN ({in_list}) THEN {c} ELSE {other} END"
         select.append(f"{expr} AS {c}__c")
     for c in nums:
         select.append(f"CAST({c} AS DOUBLE) AS {c}__n")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealclock.operators import extract, features
 from dealclock.operators import models
 from dealclock.operators.folds import assign_folds
-from dealclock.plans.workspace import Workspace
+from dealclock.plans.workspace import Workspace, input_stamp
 from dealclock.sources.schemas import SOURCE_SCHEMAS
 from dealclock.sources.tables import Sources, table_path
 
@@ -35,13 +35,14 @@ def check_source_contracts(spark: SparkSession, data_dir: str, tables=CONTRACT_T
 
 class Context:
     def __init__(self, spark: SparkSession, data_dir: str, start: str | None = None,
-                 seed: int = DEFAULT_SEED):
+                 seed: int = DEFAULT_SEED, stamp: list | None = None):
         self.spark = spark
+        self.stamp = stamp or input_stamp(spark, data_dir)
         self.data_dir = data_dir
         self.start = start or extract.DEFAULT_START
         self.seed = seed
         self.src = Sources(spark, data_dir)
-        self.ws = Workspace(spark, data_dir, start=self.start, seed=seed)
+        self.ws = Workspace(spark, data_dir, self.stamp, start=self.start, seed=seed)
 
     # phase 1 ----------------------------------------------------------------
     def deal_facts(self) -> DataFrame:
@@ -94,6 +95,8 @@ class Context:
     MODEL_OUTPUTS = ("pred_linear", "pred_boosted", "pred_control", "pred_quantile",
                      "pred_oof_0", "pred_oof_1", "pred_oof_2", "pred_oof_3")
 
+    OOF_OUTPUTS = MODEL_OUTPUTS[4:]
+
     def _fit_output(self, name: str) -> None:
         test_keep = ["deal_id", "minutes_total"]
         if name.startswith("pred_oof_"):
@@ -127,11 +130,11 @@ class Context:
                 f.result()
 
     def model_output(self, name: str) -> DataFrame:
-        self.ensure_models()
+        self.ensure_models((name,))
         return self.ws.read(name)
 
     def oof(self) -> DataFrame:
-        self.ensure_models()
+        self.ensure_models(self.OOF_OUTPUTS)
         parts = [self.ws.read(f"pred_oof_{k}") for k in range(4)]
         out = parts[0]
         for p in parts[1:]:
@@ -144,7 +147,7 @@ class Context:
 
     def load_model(self, name: str):
         from pyspark.ml import PipelineModel
-        self.ensure_models()
+        self.ensure_models(("pred_quantile" if name == "quantile_forest" else f"pred_{name}",))
         return PipelineModel.load(self.ws.path(f"models/{name}"))
 
 
@@ -153,8 +156,10 @@ _CONTEXTS: dict[tuple, Context] = {}
 
 def context(spark: SparkSession, data_dir: str, start: str | None = None,
             seed: int = DEFAULT_SEED) -> Context:
+    """The context of these inputs; a new one, with fresh tables, once an input file has changed."""
+    stamp = input_stamp(spark, data_dir)
     key = (spark.sparkContext.applicationId, data_dir, start or extract.DEFAULT_START, seed)
     ctx = _CONTEXTS.get(key)
-    if ctx is None:
-        ctx = _CONTEXTS[key] = Context(spark, data_dir, start, seed)
+    if ctx is None or ctx.stamp != stamp:
+        ctx = _CONTEXTS[key] = Context(spark, data_dir, start, seed, stamp)
     return ctx

@@ -88,7 +88,7 @@ def raw_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time reached through entry -> task -> deal per pipeline, no single-deal rule."""
     ctx = context(spark, data_dir)
     s = ctx.src
-    links = s.task_links.filter(F.col("value").rlike(r"^D_[0-9]+$")).select(
+    links = s.task_links.filter(F.col("value").rlike(r"^D_[0-9]+\z")).select(
         "task_id", F.substring("value", 3, 1 << 20).try_cast("bigint").alias("deal_id")
     ).filter(F.col("deal_id").isNotNull())
     cats = bounded_broadcast(s.deal_categories.select("category_id", F.col("name").alias("cat_name")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +13,7 @@ from pyspark.sql.window import Window
 from dealclock.operators import models
 from dealclock.operators.features import PLANNING_FEATURES, split_label
 from dealclock.operators.gates import Criterion, gate, pass_if
+from dealclock.operators.ranking import group_row_number
 from dealclock.plans.baseline_jobs import baseline_fold_mae, baseline_predictions
 from dealclock.plans.context import context
 from dealclock.plans.feature_jobs import feature_gate
@@ -87,37 +90,41 @@ def model_comparison(spark: SparkSession, data_dir: str, start: str | None = Non
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, start: str | None = None,
-                           repeats: int = 10, seed: int = 42, buckets: int = 64) -> DataFrame:
-    """Rise of log-scale test MAE when one planning feature is shuffled, over ten repeats.
+                           repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Rise of the boosted model's log-scale test MAE when one planning feature is shuffled."""
+    ctx = context(spark, data_dir, start)
+    return feature_importance(ctx.load_model("boosted"), ctx.test(), models.BOOSTED.features, repeats, seed)
 
-    All (feature, repeat) copies are scored by one transform.  The shuffle is a
-    permutation inside random hash buckets: each row is ranked within its
-    bucket by id and by a seeded hash, and takes the feature value of the row
-    whose id-rank equals its hash-rank -- a self-join, no global sort.
-    """
+
+def control_feature_importance(spark: SparkSession, data_dir: str, start: str | None = None,
+                               repeats: int = 10, seed: int = 42) -> DataFrame:
+    """The same for the control model: the rank of `owner_group` tells how much the deal's owner matters."""
     ctx = context(spark, data_dir, start)
-    model = ctx.load_model("boosted")
-    test = ctx.test()
-    # keep permutation buckets near 100k rows each so no bucket grows with the data
-    buckets = max(buckets, test.count() // 100_000 + 1)
-    bucket = F.pmod(F.xxhash64("deal_id", F.lit(seed)), F.lit(buckets))
-    base = test.withColumn("_bk", bucket).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bk").orderBy("deal_id")))
-    # one copy of each test row per (feature, repeat): a fixed, small fan-out
-    plan = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep"))
-                     for f in PLANNING_FEATURES for r in range(repeats)])
-    copies = base.withColumn("_fr", F.explode(plan)).select("*", "_fr.*").drop("_fr").withColumn(
-        "_hpos", F.row_number().over(Window.partitionBy("feature", "rep", "_bk").orderBy(
-            F.xxhash64("deal_id", F.lit(seed), "rep", "feature"), "deal_id")))
-    donors = base.select("_bk", F.col("_pos").alias("_hpos"),
-                         *[F.col(f).alias(f"_d_{f}") for f in PLANNING_FEATURES])
-    swapped = copies.join(donors, ["_bk", "_hpos"])
-    for f in PLANNING_FEATURES:
-        swapped = swapped.withColumn(f, F.when(F.col("feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)))
-    scored = model.transform(swapped.drop(*[f"_d_{f}" for f in PLANNING_FEATURES]))
-    perm = scored.groupBy("feature", "rep").agg(F.avg(F.abs(F.col("prediction") - F.col("y_log"))).alias("_mae"))
-    ref = model.transform(test).agg(F.avg(F.abs(F.col("prediction") - F.col("y_log"))).alias("_ref"))
-    drops = perm.crossJoin(ref).withColumn("drop", F.col("_mae") - F.col("_ref"))
+    return feature_importance(ctx.load_model("control"), ctx.test(), models.CONTROL.features, repeats, seed).select(
+        "feature", "mean_drop", "rank")
+
+
+def feature_importance(model: Transformer, test: DataFrame, names: Sequence[str], repeats: int = 10,
+                       seed: int = 42) -> DataFrame:
+    """Per feature, mean and spread over `repeats` shuffles of the rise in log-scale MAE, and its rank.
+
+    In each repeat the feature's values are dealt anew among all rows of `test`:
+    a row takes the value of the row whose number by id is its own number by a
+    seeded hash.  All (feature, repeat) copies are scored by one transform.
+    """
+    donors = group_row_number(test.select("deal_id", *names), [], [F.col("deal_id")], "place")
+    plan = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep")) for f in names for r in range(repeats)])
+    shuffled = group_row_number(
+        test.select("deal_id", F.explode(plan).alias("p")).select("deal_id", "p.*"), ["feature", "rep"],
+        [F.xxhash64("deal_id", F.lit(seed), "rep", "feature"), F.col("deal_id")], "place")
+    given = shuffled.join(donors.select("place", *[F.col(f).alias(f"_d_{f}") for f in names]), "place").drop("place")
+    swapped = given.join(test, "deal_id").withColumns(
+        {f: F.when(F.col("feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)) for f in names})
+    error = F.avg(F.abs(F.col("prediction") - F.col("y_log")))
+    shuffled_mae = model.transform(swapped.drop(*[f"_d_{f}" for f in names])).groupBy("feature", "rep").agg(
+        error.alias("_mae"))
+    drops = shuffled_mae.crossJoin(model.transform(test).agg(error.alias("_ref"))).withColumn(  # one row
+        "drop", F.round(F.col("_mae") - F.col("_ref"), 12))
     agg = drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_samp("drop").alias("sd_drop"))
     return agg.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_drop").desc())).cast("int"))
 
@@ -139,6 +146,7 @@ PREDICTION_COLUMNS = ["deal_id", "company_id", "process", "fiscal_year", "close_
 
 def build_predictions_table(ctx) -> DataFrame:
     ft = ctx.feature_table().select("deal_id", "company_id", "process", "fiscal_year", "close_year", "minutes_total")
+    ctx.ensure_models(("pred_boosted", "pred_quantile", *ctx.OOF_OUTPUTS))
     oof = ctx.oof().select("deal_id", "prediction_min")
     test = ctx.model_output("pred_boosted").select("deal_id", "prediction_min").join(
         ctx.model_output("pred_quantile").select("deal_id", "q10_min", "q90_min"), "deal_id", "left")

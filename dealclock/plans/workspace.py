@@ -40,28 +40,35 @@ def _code_hash() -> str:
     return _CODE_HASH
 
 
-def _input_stamp(data_dir: str) -> list:
-    stamp = []
-    for name in SOURCE_TABLES:
-        p = table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-            stamp.append([name, st.st_size, int(st.st_mtime)])
-        except OSError:
-            stamp.append([name, None, None])
-    return stamp
+def input_stamp(spark: SparkSession, data_dir: str) -> list:
+    """Path, length and modification time of every file of the source tables, as Spark lists them."""
+    def files(names: list[str]) -> list:
+        listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                  .load([table_path(data_dir, n) for n in names]).select("path", "length", "modificationTime"))
+        return [[r[0], r[1], str(r[2])] for r in listed.collect()]
+
+    try:
+        return sorted(files(list(SOURCE_TABLES)))
+    except AnalysisException:  # a table is missing: list the others one by one
+        stamp = []
+        for name in SOURCE_TABLES:
+            try:
+                stamp += files([name])
+            except AnalysisException:
+                stamp.append([name, None, None])
+        return sorted(stamp)
 
 
 class Workspace:
     """Keyed folder of written tables for one (data directory, parameters)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, **params):
+    def __init__(self, spark: SparkSession, data_dir: str, stamp: list | None = None, **params):
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
         key = json.dumps(
             {"dir": os.path.abspath(data_dir) if "://" not in data_dir else data_dir,
-             "inputs": _input_stamp(data_dir), "params": params, "code": _code_hash()},
+             "inputs": stamp or input_stamp(spark, data_dir), "params": params, "code": _code_hash()},
             sort_keys=True, default=str,
         )
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]

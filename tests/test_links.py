@@ -19,10 +19,10 @@ def links_df(spark):
 
 
 def test_parse_deal_id(spark):
-    vals = ["D_12", "D_12x", "DX1", "D_", " D_1", "d_1", "D_007", "CO_9", None]
+    vals = ["D_12", "D_12x", "DX1", "D_", " D_1", "d_1", "D_007", "CO_9", None, "D_12\n"]
     df = spark.createDataFrame([(v,) for v in vals], "value string")
     got = [r[0] for r in df.select(parse_deal_id("value")).collect()]
-    assert got == [12, None, None, None, None, None, 7, None, None]
+    assert got == [12, None, None, None, None, None, 7, None, None, None]
 
 
 def test_link_prefix(spark):
