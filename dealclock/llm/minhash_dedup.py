@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from dealclock.llm.components import connected_components
 from dealclock.llm.tables import saved
 from dealclock.llm.text_arrays import WORD_BASE, Ranges, mix, whitespace_words, words_of
+from dealclock.session import bounded_broadcast
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
@@ -32,6 +33,9 @@ SKETCH = 256
 #: Shingles of one side of a block, about 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
 
+#: Candidates (about 50 bytes each) that are broadcast to the texts at most; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct runs of `length` lower-cased words.
@@ -174,4 +178,5 @@ def _confirm(texts: DataFrame, near: DataFrame, shingle_words: int, percent: int
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()),
                          "b": pa.array([p[1] for p in pairs], pa.int64())})
 
-    return texts.join(dealt, "id").groupBy("block", "i", "j").applyInArrow(link, "a long, b long")
+    # few documents have a candidate, so most texts need not be shuffled
+    return texts.join(bounded_broadcast(saved(dealt), BROADCAST_ROWS), "id").groupBy("block", "i", "j").applyInArrow(link, "a long, b long")
