@@ -91,14 +91,16 @@ FORBIDDEN_FEATURES = [
 
 
 def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
-                  median_strategy: str = "bucketed", null_year: str = "pool",
+                  median_strategy: str = "bucketed", customer_median_strategy: str = "window", null_year: str = "pool",
                   owner_fit_on: str = "all") -> DataFrame:
     """One row per won target deal with planning features and the log target.
 
     null_year: "pool" counts deals with a missing fiscal year as one campaign
     year; "zero" gives them a campaign count of 0.  owner_fit_on: "all" folds
     owners with few deals counted over every row; "train" counts training
-    rows only (close year up to the last training year).
+    rows only (close year up to the last training year).  Customers have few
+    deals each and processes many, so their medians use different strategies
+    (see `history`).
     """
     if null_year not in ("pool", "zero") or owner_fit_on not in ("all", "train"):
         raise ValueError(f"unknown option null_year={null_year!r} owner_fit_on={owner_fit_on!r}")
@@ -116,7 +118,7 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
         F.col("fiscal_quarter").alias("_c_quarter"), F.col("created_on").alias("_c_created"),
         F.col("n").alias("campaign_count"),
     )
-    cust = as_of_history(pop, ["company_id"], "created_on", "closed_on", "minutes_total", median_strategy)
+    cust = as_of_history(pop, ["company_id"], "created_on", "closed_on", "minutes_total", customer_median_strategy)
     proc = as_of_history(pop, ["process"], "created_on", "closed_on", "minutes_total", median_strategy)
     pair = as_of_history(pop, ["company_id", "process"], "created_on", "closed_on", None)
 

@@ -11,25 +11,19 @@ median needs the values themselves; two exact strategies exist:
 * ``window`` -- `percentile` over the range frame.  Cheap for many small keys
   (customers); for a hot key the frame re-sorts the key's values at each new
   day, which goes quadratic.
-* ``bucketed`` -- exact rank selection over value buckets.  Each key's values
-  are cut into up to `buckets` ranges at approximate quantiles; per (key,
-  bucket) a running count over days gives how many earlier values each bucket
-  holds at every query day; the two middle ranks then fall into a known bucket
-  at a known local rank.  A bucket of at most `small_bucket` values ranks its
-  earlier values directly; a larger one goes to a cogrouped pandas step that
-  sweeps it in day order with a Fenwick tree over value ranks and reads each
-  asked rank in O(log n), so no ask meets more than `small_bucket` values.  Work
-  spreads over (key, bucket) groups, so a key holding a third of all rows is
+* ``bucketed`` -- exact rank selection over value ranges.  The middle ranks of
+  the earlier values are known from a running count.  Each key's values are cut
+  into up to `buckets` ranges at approximate quantiles; running counts over days
+  say in which range a rank lies and which rank it has there.  That range is cut
+  once more in the same way, so the values left to look at are few at any size.
+  Work spreads over (key, range) groups, so a key holding a third of all rows is
   split instead of landing in one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 DAY = "_day"
@@ -89,134 +83,51 @@ def expanding_median_window(events: DataFrame, queries: DataFrame, keys: list[st
 
 
 def expanding_median_bucketed(events: DataFrame, queries: DataFrame, keys: list[str], value: str,
-                              buckets: int = 256, accuracy: int = 10_000, small_bucket: int = 4096) -> DataFrame:
-    """Exact strict expanding median by rank selection over value buckets."""
-    ev = events.select(*keys, DAY, F.col(value).cast("double").alias("_v"))
-
-    # 1. bucket bounds per key at approximate quantiles; bucket = bounds strictly below v,
-    #    a monotone map, so bucket order agrees with value order.
-    pcts = [i / buckets for i in range(1, buckets)]
-    bounds = ev.groupBy(*keys).agg(F.percentile_approx("_v", pcts, accuracy).alias("_bounds"))
-    ev = ev.join(bounds, keys).select(
-        *keys, DAY, "_v", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b")
-    )
-
-    # 2. earlier values per (key, bucket) at every query day: running count over days.
-    per_day = ev.groupBy(*keys, "_b", DAY).agg(F.count("*").alias("_c"))
-    key_buckets = per_day.select(*keys, "_b").distinct()
-    grid = queries.join(key_buckets, keys).select(
-        *keys, "_b", F.col(QDAY).alias(DAY), F.lit(0).cast("bigint").alias("_c"), F.lit(True).alias("_q")
-    )
-    w_day = Window.partitionBy(*keys, "_b").orderBy(DAY).rangeBetween(Window.unboundedPreceding, -1)
+                              buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+    """Exact strict expanding median by rank selection over value ranges."""
+    values = events.select(*keys, DAY, F.col(value).cast("double").alias("_v")).filter("_v is not null")
+    middle = F.array_distinct(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)))
+    asks = expanding_count(values, queries, keys).filter("n > 0").select(
+        *keys, QDAY, F.explode(middle).alias("_rank"))
+    group = list(keys)
+    for part in ("_range", "_subrange"):
+        values, asks = _narrow(values, asks, group, part, buckets, accuracy)
+        group.append(part)
+
+    per_value = values.groupBy(*group, DAY, "_v").agg(F.count("*").alias("_c"))
+    earlier = asks.join(per_value, group).filter(F.col(DAY) < F.col(QDAY)).groupBy(
+        *group, QDAY, "_rank", "_v").agg(F.sum("_c").alias("_c"))
+    ask = [*group, QDAY, "_rank"]
+    upto = F.sum("_c").over(Window.partitionBy(*ask).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    picked = earlier.withColumn("_upto", upto).filter("_upto > _rank").groupBy(*ask).agg(F.min("_v").alias("_v"))
+    median = picked.groupBy(*keys, QDAY).agg(F.avg("_v").alias("median"))
+    return queries.select(*keys, QDAY).join(median, [*keys, QDAY], "left")
+
+
+def _narrow(values: DataFrame, asks: DataFrame, group: list[str], part: str, buckets: int,
+            accuracy: int) -> tuple[DataFrame, DataFrame]:
+    """Cut each group's values into ranges, numbered by `part`; give each asked rank its range and its rank there."""
+    cuts = values.groupBy(*group).agg(
+        F.percentile_approx("_v", [i / buckets for i in range(1, buckets)], accuracy).alias("_cuts"))
+    # the number of cuts below a value grows with the value, so ranges keep the order of values
+    values = values.join(cuts, group).select(
+        *group, DAY, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias(part))
+
+    per_day = values.groupBy(*group, part, DAY).agg(F.count("*").alias("_c"))
+    asked = asks.select(*group, QDAY).distinct().join(per_day.select(*group, part).distinct(), group).select(
+        *group, part, F.col(QDAY).alias(DAY), F.lit(0).cast("bigint").alias("_c"), F.lit(True).alias("_q"))
+    earlier = Window.partitionBy(*group, part).orderBy(DAY).rangeBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*group, DAY).orderBy(part).rowsBetween(Window.unboundedPreceding, 0)
     counts = (
-        per_day.withColumn("_q", F.lit(False)).unionByName(grid)
-        .withColumn("_n", F.coalesce(F.sum("_c").over(w_day), F.lit(0)))
-        .filter("_q").select(*keys, "_b", F.col(DAY).alias(QDAY), "_n")
-    )
-
-    # 3. locate the two middle ranks: bucket and rank inside the bucket.
-    w_all = Window.partitionBy(*keys, QDAY)
-    w_cum = w_all.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        counts.withColumn("_total", F.sum("_n").over(w_all))
-        .withColumn("_upto", F.sum("_n").over(w_cum))
-        .withColumn("_before", F.col("_upto") - F.col("_n"))
-        .filter(F.col("_total") > 0)
-        .select(*keys, QDAY, "_b", "_before", "_upto",
-                F.explode(F.array(
-                    F.struct(F.lit(0).alias("_which"), F.floor((F.col("_total") - 1) / 2).alias("_r")),
-                    F.struct(F.lit(1).alias("_which"), F.floor(F.col("_total") / 2).alias("_r")),
-                )).alias("_t"))
-        .filter((F.col("_t._r") >= F.col("_before")) & (F.col("_t._r") < F.col("_upto")))
-        .select(*keys, QDAY, "_b", F.col("_t._which").alias("_which"),
-                (F.col("_t._r") - F.col("_before")).alias("_local"))
-    )
-
-    # 4. the value at each located local rank among the bucket's earlier values.  Small buckets
-    #    rank their earlier values directly (an ask meets at most `small_bucket` values); large
-    #    ones are swept in day order with a rank tree, one row per ask, never (ask x value) pairs.
-    asks = located.select(*keys, "_b", QDAY, "_which", "_local")
-    sizes = per_day.groupBy(*keys, "_b").agg(F.sum("_c").alias("_size"))
-    asks = asks.join(sizes, [*keys, "_b"])
-    small = asks.filter(F.col("_size") <= small_bucket).drop("_size")
-    large = asks.filter(F.col("_size") > small_bucket).drop("_size")
-
-    cand = small.join(ev.select(*keys, "_b", DAY, "_v"), [*keys, "_b"]).filter(F.col(DAY) < F.col(QDAY))
-    w_rank = Window.partitionBy(*keys, QDAY, "_which").orderBy("_v")
-    picked_small = (
-        cand.withColumn("_rn", F.row_number().over(w_rank) - 1)
-        .filter(F.col("_rn") == F.col("_local"))
-        .select(*keys, QDAY, "_which", "_v")
+        per_day.withColumn("_q", F.lit(False)).unionByName(asked)
+        .withColumn("_n", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).filter("_q")
+        .withColumn("_before", F.sum("_n").over(lower) - F.col("_n"))
+        .select(*group, part, F.col(DAY).alias(QDAY), "_n", "_before")
     )
-
-    # fresh column identities: both cogroup sides descend from `ev` and must stay apart
-    vals = ev.join(large.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi").select(
-        *[F.col(c).alias(c) for c in (*keys, "_b", DAY, "_v")])
-    key_fields = [f for f in ev.schema.fields if f.name in keys]
-    out_schema = StructType(key_fields + [StructField(QDAY, IntegerType()), StructField("_which", IntegerType()),
-                                          StructField("_v", DoubleType())])
-    picked_large = (
-        large.groupBy(*keys, "_b").cogroup(vals.groupBy(*keys, "_b"))
-        .applyInPandas(_prefix_kth(list(keys)), out_schema)
-    )
-    picked = (
-        picked_small.unionByName(picked_large.select(*keys, QDAY, "_which", "_v"))
-        .groupBy(*keys, QDAY).agg(F.avg("_v").alias("median"))
-    )
-    return queries.select(*keys, QDAY).join(picked, [*keys, QDAY], "left")
-
-
-def _prefix_kth(keys: list[str]):
-    """Cogroup function: for each ask (day, local rank), the value of that rank among earlier days.
-
-    Values are added in day order to a Fenwick tree over their value ranks; an
-    ask reads its rank by descending the tree, so a bucket of n values and m
-    asks costs O((n + m) log n), whatever the spread of days.  The function
-    is a closure so it ships to the workers by value.
-    """
-    qday, day = QDAY, DAY
-
-    def run(asks: pd.DataFrame, vals: pd.DataFrame) -> pd.DataFrame:
-        cols = [*keys, qday, "_which", "_v"]
-        if asks.empty or vals.empty:
-            # typed empty frame: the key columns keep their dtype
-            out = (vals if asks.empty else asks).iloc[0:0][list(keys)].copy()
-            return out.assign(**{qday: pd.Series([], dtype="int32"), "_which": pd.Series([], dtype="int32"),
-                                 "_v": pd.Series([], dtype="float64")})[cols]
-        v = vals["_v"].to_numpy(dtype="float64")
-        n = len(v)
-        by_value = np.argsort(v, kind="stable")
-        sorted_v = v[by_value]
-        rank = np.empty(n, dtype=np.int64)
-        rank[by_value] = np.arange(1, n + 1)
-        days = vals[day].to_numpy()
-        by_day = np.argsort(days, kind="stable")
-        day_seq, rank_seq = days[by_day].tolist(), rank[by_day].tolist()
-        asks = asks.sort_values(qday, kind="stable")
-        tree = [0] * (n + 1)
-        top = 1 << (n.bit_length() - 1)
-        out_v = []
-        added = 0
-        for q, local in zip(asks[qday].tolist(), asks["_local"].tolist()):
-            while added < n and day_seq[added] < q:
-                i = rank_seq[added]
-                while i <= n:
-                    tree[i] += 1
-                    i += i & -i
-                added += 1
-            k, pos, step = int(local) + 1, 0, top
-            while step:
-                nxt = pos + step
-                if nxt <= n and tree[nxt] < k:
-                    pos = nxt
-                    k -= tree[nxt]
-                step >>= 1
-            out_v.append(float(sorted_v[pos]) if pos < n else None)
-        out = asks[[*keys, qday, "_which"]].copy()
-        out["_v"] = out_v
-        return out[cols]
-
-    return run
+    local = F.col("_rank") - F.col("_before")
+    asks = asks.join(counts, [*group, QDAY]).filter((local >= 0) & (local < F.col("_n"))).select(
+        *group, part, QDAY, local.alias("_rank"))
+    return values, asks
 
 
 def expanding_median(events: DataFrame, queries: DataFrame, keys: list[str], value: str,

@@ -50,8 +50,8 @@ def test_as_of_history_matches_brute_force(spark, strategy):
             assert r.median_prior == pytest.approx(med)
 
 
-@pytest.mark.parametrize("small", [0, 20, 4096])  # every bucket swept, a mix, every bucket ranked directly
-def test_bucketed_with_few_buckets_is_still_exact(spark, small):
+@pytest.mark.parametrize("buckets", [2, 4, 50])
+def test_any_number_of_value_ranges_is_exact(spark, buckets):
     from dealclock.operators.history import DAY, QDAY, day_number, expanding_median_bucketed
     from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ def test_bucketed_with_few_buckets_is_still_exact(spark, small):
     df = spark.createDataFrame(rows, "id long, k long, created date, closed date, v double").filter("k is not null")
     ev = df.filter("closed is not null").select("k", day_number("closed").alias(DAY), "v")
     qs = df.select("k", day_number("created").alias(QDAY)).distinct()
-    got = expanding_median_bucketed(ev, qs, ["k"], "v", buckets=4, small_bucket=small).withColumn(
+    got = expanding_median_bucketed(ev, qs, ["k"], "v", buckets=buckets).withColumn(
         "created", F.date_from_unix_date(QDAY)).collect()
     exp = brute(rows)
     for r in got:
