@@ -17,7 +17,7 @@ above the largest cardinality.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -55,6 +55,11 @@ QUANTILE_FOREST = ModelSpec("quantile_forest", "forest", rare_min={"process": 10
     numTrees=100, maxDepth=6, minInstancesPerNode=20, featureSubsetStrategy="onethird", seed=42))
 
 
+def with_seed(spec: ModelSpec, seed: int) -> ModelSpec:
+    """The same model with another seed; a linear fit has none."""
+    return spec if spec.kind == "linear" else replace(spec, params={**spec.params, "seed": seed})
+
+
 def _quote(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

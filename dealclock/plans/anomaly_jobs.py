@@ -13,15 +13,16 @@ from dealclock.plans.context import context
 from dealclock.plans.scan_jobs import require_no_forbidden_columns
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Test deals with residual, process sigma, z and the three-sigma flag."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     return ctx.ws.materialize("anomaly_scores", lambda: anomalies.scores(ctx.predictions()))
 
 
-def anomaly_summary_by_process(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def anomaly_summary_by_process(spark: SparkSession, data_dir: str, start: str | None = None,
+                               seed: int = 42) -> DataFrame:
     """Flags by kind, sigma and flag rate per process, plus the overall row."""
-    s = anomaly_scores(spark, data_dir, start)
+    s = anomaly_scores(spark, data_dir, start, seed)
     out = grouped_with_total(s, "process", [
         F.count("*").alias("n"),
         F.count_if("flagged").alias("n_flagged"),
@@ -39,21 +40,22 @@ def anomaly_summary_by_process(spark: SparkSession, data_dir: str, start: str |
     )
 
 
-def log_scale_anomalies(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def log_scale_anomalies(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Flags on the log scale against a per-process sigma of log residuals."""
-    return anomalies.log_scores(context(spark, data_dir, start).predictions())
+    return anomalies.log_scores(context(spark, data_dir, start, seed).predictions())
 
 
-def interval_anomalies(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def interval_anomalies(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Test deals strictly outside their predicted 10-90 % interval."""
-    return anomalies.interval_flags(context(spark, data_dir, start).predictions())
+    return anomalies.interval_flags(context(spark, data_dir, start, seed).predictions())
 
 
-def anomaly_definition_comparison(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def anomaly_definition_comparison(spark: SparkSession, data_dir: str, start: str | None = None,
+                                  seed: int = 42) -> DataFrame:
     """Flag rate, manageability and overlap with the main definition, for three definitions."""
-    z = anomaly_scores(spark, data_dir, start).select("deal_id", "flagged")
-    lg = log_scale_anomalies(spark, data_dir, start).select("deal_id", "flagged_log")
-    iv = interval_anomalies(spark, data_dir, start).select("deal_id", "outside")
+    z = anomaly_scores(spark, data_dir, start, seed).select("deal_id", "flagged")
+    lg = log_scale_anomalies(spark, data_dir, start, seed).select("deal_id", "flagged_log")
+    iv = interval_anomalies(spark, data_dir, start, seed).select("deal_id", "outside")
     j = z.join(lg, "deal_id", "left").join(iv, "deal_id", "left")
     defs = {"z_minutes": F.col("flagged"), "z_log": F.col("flagged_log"), "interval": F.col("outside")}
     wide = j.agg(F.count("*").alias("_n"), *[
@@ -78,17 +80,17 @@ def _seeded_hash(seed: int, salt: str):
     return F.md5(F.concat_ws("|", F.col("deal_id").cast("string"), F.lit(str(seed)), F.lit(salt)))
 
 
-def blind_review_sample(spark: SparkSession, data_dir: str, start: str | None = None,
-                        size: int = 40, seed: int = 42, max_flagged: int = 20) -> DataFrame:
+def blind_review_sample(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                        size: int = 40, max_flagged: int = 20) -> DataFrame:
     """Shuffled blind sample of flagged and normal test deals; the answer key is written apart.
 
     Each side keeps its rows with the smallest seeded hash (a top-k per
     partition, merged), so drawing the sample never sorts the whole test set.
     """
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
 
     def build() -> DataFrame:
-        s = anomaly_scores(spark, data_dir, start).select("deal_id", "flagged")
+        s = anomaly_scores(spark, data_dir, start, seed).select("deal_id", "flagged")
         ft = ctx.feature_table().select("deal_id", "process", "fiscal_year", "minutes_total")
         h = _seeded_hash(seed, "pick")
         flagged = s.filter("flagged").withColumn("_h", h).orderBy("_h").limit(max_flagged)
@@ -106,7 +108,7 @@ def blind_review_sample(spark: SparkSession, data_dir: str, start: str | None =
                                 lambda: require_no_forbidden_columns(build(), "blind_review_sample"))
     if not ctx.ws.done(f"out/blind_sample_{size}_{seed}"):
         ctx.ws.publish(f"blind_sample_{size}_{seed}", sample.drop("flagged").orderBy("position"))
-        key = sample.select("deal_id").join(anomaly_scores(spark, data_dir, start), "deal_id").select(
+        key = sample.select("deal_id").join(anomaly_scores(spark, data_dir, start, seed), "deal_id").select(
             "deal_id", "flagged", "kind", "z", "prediction_min")
         ctx.ws.publish(f"blind_key_{size}_{seed}", key)
     return sample.drop("flagged")
@@ -124,11 +126,11 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
                          F.col("s.recorded_at").alias("recorded_at"), "n_verdicts")
 
 
-def expert_contrast(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def expert_contrast(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Confusion counts, agreement, precision and recall of the flags against the expert."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     v = latest_verdicts(ctx.src.expert_verdicts).filter(F.col("verdict_norm").isin("anomalo", "razonable"))
-    j = v.join(anomaly_scores(spark, data_dir, start).select("deal_id", "flagged"), "deal_id")
+    j = v.join(anomaly_scores(spark, data_dir, start, seed).select("deal_id", "flagged"), "deal_id")
     pos = F.col("verdict_norm") == "anomalo"
     c = j.agg(
         F.count("*").alias("n"),
@@ -145,28 +147,28 @@ def expert_contrast(spark: SparkSession, data_dir: str, start: str | None = None
     )
 
 
-def z_histogram(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def z_histogram(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """z clipped to [-10, 10] in 80 bins of width 0.25 (empty bins included)."""
-    s = anomaly_scores(spark, data_dir, start).filter(F.col("z").isNotNull())
+    s = anomaly_scores(spark, data_dir, start, seed).filter(F.col("z").isNotNull())
     clipped = s.select(F.least(F.greatest(F.col("z"), F.lit(-10.0)), F.lit(10.0)).alias("zc"))
     return equal_width_histogram(clipped, "zc", 80, -10.0, 10.0)
 
 
-def top_flag_rate_processes(spark: SparkSession, data_dir: str, start: str | None = None,
+def top_flag_rate_processes(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
                             k: int = 15, min_n: int = 50) -> DataFrame:
     """The k processes with the highest flag rate among those with at least min_n deals."""
-    s = anomaly_summary_by_process(spark, data_dir, start)
+    s = anomaly_summary_by_process(spark, data_dir, start, seed)
     return (s.filter((F.col("process") != ALL_LABEL) & (F.col("n") >= min_n))
             .orderBy(F.col("flag_pct").desc(), F.col("n").desc(), F.col("process").asc())
             .limit(k).select("process", "n", "n_flagged", "flag_pct"))
 
 
-def anomaly_gate(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def anomaly_gate(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Phase-6 gate: overall flag rate, review sample produced, expert contrast state."""
-    rate = anomaly_summary_by_process(spark, data_dir, start).filter(F.col("process") == ALL_LABEL).select(
+    rate = anomaly_summary_by_process(spark, data_dir, start, seed).filter(F.col("process") == ALL_LABEL).select(
         F.col("flag_pct").alias("flag_rate"))
-    sample = blind_review_sample(spark, data_dir, start).agg(F.count("*").alias("sample"))
-    contrast = expert_contrast(spark, data_dir, start).select(F.col("n").alias("contrast"))
+    sample = blind_review_sample(spark, data_dir, start, seed).agg(F.count("*").alias("sample"))
+    contrast = expert_contrast(spark, data_dir, start, seed).select(F.col("n").alias("contrast"))
     return gate(rate.crossJoin(sample).crossJoin(contrast), [
         Criterion("flag_rate", "< 5", "flag_rate", pass_if(lambda v: v < 5)),
         Criterion("sample", "> 0", "sample", pass_if(lambda v: v > 0)),

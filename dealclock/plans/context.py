@@ -96,24 +96,26 @@ class Context:
                      "pred_oof_0", "pred_oof_1", "pred_oof_2", "pred_oof_3")
 
     OOF_OUTPUTS = MODEL_OUTPUTS[4:]
+    LINEAR_OOF_OUTPUTS = tuple(f"pred_linear_oof_{k}" for k in range(4))
 
     def _fit_output(self, name: str) -> None:
         test_keep = ["deal_id", "minutes_total"]
-        if name.startswith("pred_oof_"):
+        if "oof_" in name:
             k = int(name.rsplit("_", 1)[1])
             tr = self.train_with_folds()
-            model = models.fit(models.BOOSTED, tr.filter(F.col("fold") != k))
+            spec = models.LINEAR if name in self.LINEAR_OOF_OUTPUTS else models.BOOSTED
+            model = models.fit(models.with_seed(spec, self.seed), tr.filter(F.col("fold") != k))
             out = models.predict_minutes(model, tr.filter(F.col("fold") == k), ["deal_id", "fold", "minutes_total"])
         elif name == "pred_quantile":
             tr = self.train()
-            model = models.fit(models.QUANTILE_FOREST, tr)
+            model = models.fit(models.with_seed(models.QUANTILE_FOREST, self.seed), tr)
             model.write().overwrite().save(self.ws.path("models/quantile_forest"))
             table = self.ws.write("leaf_quantiles", models.leaf_quantile_table(model, tr))
             out = models.forest_quantiles(model, table, self.test(), test_keep)
         else:
             spec = {"pred_linear": models.LINEAR, "pred_boosted": models.BOOSTED,
                     "pred_control": models.CONTROL}[name]
-            model = models.fit(spec, self.train())
+            model = models.fit(models.with_seed(spec, self.seed), self.train())
             model.write().overwrite().save(self.ws.path(f"models/{spec.name}"))
             out = models.predict_minutes(model, self.test(), test_keep)
         self.ws.write(name, out)
@@ -133,9 +135,11 @@ class Context:
         self.ensure_models((name,))
         return self.ws.read(name)
 
-    def oof(self) -> DataFrame:
-        self.ensure_models(self.OOF_OUTPUTS)
-        parts = [self.ws.read(f"pred_oof_{k}") for k in range(4)]
+    def oof(self, linear: bool = False) -> DataFrame:
+        """Out-of-fold predictions of the boosted or of the linear model."""
+        names = self.LINEAR_OOF_OUTPUTS if linear else self.OOF_OUTPUTS
+        self.ensure_models(names)
+        parts = [self.ws.read(name) for name in names]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -11,52 +13,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dealclock.operators import models
-from dealclock.operators.features import PLANNING_FEATURES, split_label
+from dealclock.operators.features import split_label
 from dealclock.operators.gates import Criterion, gate, pass_if
 from dealclock.operators.ranking import group_row_number
 from dealclock.plans.baseline_jobs import baseline_fold_mae, baseline_predictions
-from dealclock.plans.context import context
-from dealclock.plans.feature_jobs import feature_gate
+from dealclock.plans.context import Context, context
+from dealclock.plans.feature_jobs import feature_gate, workload_features
 
 
-def linear_duration_model(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def linear_duration_model(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Linear regression of log minutes on planning features; test-year predictions."""
-    return context(spark, data_dir, start).model_output("pred_linear").select(
+    return context(spark, data_dir, start, seed).model_output("pred_linear").select(
         "deal_id", "minutes_total", "prediction_min")
 
 
-def boosted_duration_model(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def boosted_duration_model(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Gradient-boosted trees on log minutes; test-year predictions."""
-    return context(spark, data_dir, start).model_output("pred_boosted").select(
+    return context(spark, data_dir, start, seed).model_output("pred_boosted").select(
         "deal_id", "minutes_total", "prediction_min")
 
 
-def control_model(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def control_model(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Boosted control model with owner group and employee count; test-year predictions."""
-    return context(spark, data_dir, start).model_output("pred_control").select(
+    return context(spark, data_dir, start, seed).model_output("pred_control").select(
         "deal_id", "minutes_total", "prediction_min")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Boosted predictions for every training deal from a model that never saw its customer."""
-    oof = context(spark, data_dir, start).oof()
+    oof = context(spark, data_dir, start, seed).oof()
     fold_mae = oof.groupBy("fold").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("fold_mae"))
     return oof.join(F.broadcast(fold_mae), "fold").select("deal_id", "fold", "minutes_total", "prediction_min",
                                                           "fold_mae")
 
 
-def quantile_intervals(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def quantile_intervals(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Predicted 10/50/90 % quantiles of minutes per test deal (leaf quantiles of a forest)."""
-    q = context(spark, data_dir, start).model_output("pred_quantile")
+    q = context(spark, data_dir, start, seed).model_output("pred_quantile")
     return q.select(
         "deal_id", "minutes_total", "q10_min", "q50_min", "q90_min",
         ((F.col("q10_min") <= F.col("minutes_total")) & (F.col("minutes_total") <= F.col("q90_min"))).alias("inside"),
     )
 
 
-def quantile_interval_summary(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def quantile_interval_summary(spark: SparkSession, data_dir: str, start: str | None = None,
+                              seed: int = 42) -> DataFrame:
     """Coverage of the 10-90 % interval and its median width on the test years."""
-    q = quantile_intervals(spark, data_dir, start)
+    q = quantile_intervals(spark, data_dir, start, seed)
     return q.agg(
         F.count("*").alias("n"),
         (F.avg(F.col("inside").cast("double")) * 100).alias("coverage_pct"),
@@ -64,10 +67,10 @@ def quantile_interval_summary(spark: SparkSession, data_dir: str, start: str | N
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Test MAE of b1 and the three models, gain over b1, and folds won by the boosted model."""
-    ctx = context(spark, data_dir, start)
-    b1 = baseline_predictions(spark, data_dir, start).filter("split = 'test'").select(
+    ctx = context(spark, data_dir, start, seed)
+    b1 = baseline_predictions(spark, data_dir, start, seed).filter("split = 'test'").select(
         F.lit("b1").alias("model"), "minutes_total", F.col("b1").alias("prediction_min"))
     parts = [b1] + [
         ctx.model_output(n).select(F.lit(m).alias("model"), "minutes_total", "prediction_min")
@@ -78,7 +81,8 @@ def model_comparison(spark: SparkSession, data_dir: str, start: str | None = Non
         long = long.unionByName(p)
     mae = long.groupBy("model").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("test_mae"))
     ref = mae.filter("model = 'b1'").select(F.col("test_mae").alias("_ref"))
-    b1_folds = baseline_fold_mae(spark, data_dir, start).filter("baseline = 'b1'").select("fold", F.col("mae").alias("_b1"))
+    b1_folds = baseline_fold_mae(spark, data_dir, start, seed).filter("baseline = 'b1'").select(
+        "fold", F.col("mae").alias("_b1"))
     boosted_folds = ctx.oof().groupBy("fold").agg(
         F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("_bm"))
     won = boosted_folds.join(b1_folds, "fold").agg(F.count_if(F.col("_bm") < F.col("_b1")).cast("int").alias("_won"))
@@ -89,17 +93,17 @@ def model_comparison(spark: SparkSession, data_dir: str, start: str | None = Non
     )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, start: str | None = None,
-                           repeats: int = 10, seed: int = 42) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                           repeats: int = 10) -> DataFrame:
     """Rise of the boosted model's log-scale test MAE when one planning feature is shuffled."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     return feature_importance(ctx.load_model("boosted"), ctx.test(), models.BOOSTED.features, repeats, seed)
 
 
-def control_feature_importance(spark: SparkSession, data_dir: str, start: str | None = None,
-                               repeats: int = 10, seed: int = 42) -> DataFrame:
+def control_feature_importance(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                               repeats: int = 10) -> DataFrame:
     """The same for the control model: the rank of `owner_group` tells how much the deal's owner matters."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     return feature_importance(ctx.load_model("control"), ctx.test(), models.CONTROL.features, repeats, seed).select(
         "feature", "mean_drop", "rank")
 
@@ -129,9 +133,10 @@ def feature_importance(model: Transformer, test: DataFrame, names: Sequence[str]
     return agg.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_drop").desc())).cast("int"))
 
 
-def top_error_cases(spark: SparkSession, data_dir: str, start: str | None = None, k: int = 2) -> DataFrame:
+def top_error_cases(spark: SparkSession, data_dir: str, start: str | None = None,
+                    seed: int = 42, k: int = 2) -> DataFrame:
     """The k test deals with the largest absolute error of the boosted model."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     pred = ctx.model_output("pred_boosted").select("deal_id", "prediction_min")
     rows = ctx.test().join(pred, "deal_id").withColumn(
         "abs_error", F.abs(F.col("prediction_min") - F.col("minutes_total")))
@@ -155,27 +160,27 @@ def build_predictions_table(ctx) -> DataFrame:
     return ft.join(preds, "deal_id", "left").withColumn("split", split_label()).select(*PREDICTION_COLUMNS)
 
 
-def predictions_table(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def predictions_table(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """OOF predictions for training deals, final predictions and intervals for test deals."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     out = ctx.predictions()
     if not ctx.ws.done("out/predictions"):
         ctx.ws.publish("predictions", out, ["split"])
     return out
 
 
-def prediction_scatter_data(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def prediction_scatter_data(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Real versus predicted minutes on the test years, up to the test 99th percentile."""
-    p = context(spark, data_dir, start).predictions().filter("split = 'test'")
+    p = context(spark, data_dir, start, seed).predictions().filter("split = 'test'")
     cap = p.agg(F.percentile("minutes_total", 0.99).alias("_cap"))
     return p.crossJoin(cap).filter(F.col("minutes_total") <= F.col("_cap")).select(
         "deal_id", "minutes_total", "prediction_min")
 
 
-def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | None = None,
+def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
                              leave_one_out: bool = False) -> DataFrame:
     """Per fold: mean log target of each customer over the other folds (fit and eval roles)."""
-    ctx = context(spark, data_dir, start)
+    ctx = context(spark, data_dir, start, seed)
     tr = ctx.train_with_folds().select("deal_id", "company_id", "fold", "y_log")
     rows = tr.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(3)))).withColumn(
         "role", F.when(F.col("fold") == F.col("k"), "eval").otherwise("fit"))
@@ -194,70 +199,97 @@ def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | No
     return j.select(F.col("k").alias("fold"), "deal_id", "role", value.alias("customer_te"))
 
 
+WORKLOAD = ("deals_same_day", "deals_same_customer_day")
+
+
+@dataclass(frozen=True)
+class Variant:
+    """The boosted model with features beyond the planning ones, or with training minutes capped at a quantile."""
+
+    extra: tuple[str, ...] = ()
+    cap: float | None = None
+
+
 # Declared variants of the improvement loop, tried in this order.  The stop
 # rule is fixed before any result is seen: stop at the first variant whose
-# cross-validated MAE is at least 10 % below b1's, after at most five tries;
-# the best variant is chosen by cross-validation only, never by the test years.
-IMPROVEMENT_VARIANTS = [
-    ("boosted_300", dict(maxIter=300, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, seed=42), 100),
-    ("shallow_fast", dict(maxIter=80, stepSize=0.15, maxDepth=3, minInstancesPerNode=20, seed=42), 100),
-    # trained on minutes capped at the training folds' 99th percentile (the cap never sees the held-out fold)
-    ("tail_cap_p99", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42), 100),
-    ("no_rare_folding", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42), 0),
-    ("absolute_loss", dict(maxIter=80, stepSize=0.15, maxDepth=4, minInstancesPerNode=20, seed=42,
-                           lossType="absolute"), 100),
-]
+# cross-validated MAE is at least 10 % below b1's; the best variant is chosen
+# by cross-validation only, never by the test years.
+IMPROVEMENT_VARIANTS = {
+    "rare_processes_folded": Variant(),
+    "workload": Variant(WORKLOAD),
+    "workload_and_customer_level": Variant((*WORKLOAD, "customer_te")),
+    "workload_tail_capped": Variant(WORKLOAD, cap=0.99),
+}
 IMPROVEMENT_TARGET_PCT = 10.0
 
 
-def improvement_trials(spark: SparkSession, data_dir: str, start: str | None = None,
-                       max_trials: int = 5) -> DataFrame:
-    """Bounded improvement loop over declared variants, judged by customer-fold CV only."""
-    ctx = context(spark, data_dir, start)
-    b1_cv = baseline_fold_mae(spark, data_dir, start).filter("baseline = 'b1'").agg(
-        F.avg("mae").alias("m")).collect()[0]["m"]
-    tr = ctx.train_with_folds()
+def run_trials(names: Iterable[str], score: Callable[[str], float], reference: float, target_pct: float) -> list[tuple]:
+    """Score variants in turn until one gains `target_pct` on `reference`; mark the best of those tried.
+
+    Rows are (trial, variant, score, reference, gain_pct, target_reached, chosen).
+    """
     log = []
-    for i, (name, params, rare) in enumerate(IMPROVEMENT_VARIANTS[:max_trials], start=1):
-        key = f"trial_{name}"
-        if not ctx.ws.done(key):
-            spec = models.ModelSpec(name, "boosted", rare_min={"process": rare} if rare else {}, params=params)
-
-            def one_fold(k, spec=spec, name=name):
-                fit_rows = tr.filter(F.col("fold") != k)
-                if name == "tail_cap_p99":
-                    cap = fit_rows.agg(F.percentile("minutes_total", 0.99).alias("_cap"))
-                    fit_rows = fit_rows.crossJoin(F.broadcast(cap)).withColumn(
-                        "y_log", F.log1p(F.least(F.col("minutes_total"), F.col("_cap")))).drop("_cap")
-                m = models.fit(spec, fit_rows)
-                return models.predict_minutes(m, tr.filter(F.col("fold") == k), ["deal_id", "fold", "minutes_total"])
-
-            if name == "boosted_300":
-                oof = ctx.oof()
-            else:
-                with ThreadPoolExecutor(max_workers=4) as pool:
-                    parts = list(pool.map(one_fold, range(4)))
-                oof = parts[0]
-                for p in parts[1:]:
-                    oof = oof.unionByName(p)
-            ctx.ws.write(key, oof.groupBy("fold").agg(
-                F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("mae")))
-        cv = ctx.ws.read(key).agg(F.avg("mae").alias("m")).collect()[0]["m"]
-        gain = (b1_cv - cv) * 100.0 / b1_cv if b1_cv else None
-        log.append((i, name, float(cv), float(b1_cv), gain, gain is not None and gain >= IMPROVEMENT_TARGET_PCT))
+    for trial, name in enumerate(names, start=1):
+        value = float(score(name))
+        gain = (reference - value) * 100.0 / reference if reference else None
+        log.append((trial, name, value, float(reference), gain, gain is not None and gain >= target_pct))
         if log[-1][-1]:
             break
-    best = min(log, key=lambda r: r[2])[1]
-    rows = [(i, n, cv, ref, g, hit, n == best) for (i, n, cv, ref, g, hit) in log]
-    return spark.createDataFrame(rows, "trial int, variant string, cv_mae double, b1_cv_mae double, "
-                                       "gain_pct double, target_reached boolean, chosen boolean")
+    best = min(log, key=lambda r: r[2], default=None)
+    return [(*r, r is best) for r in log]
+
+
+def _variant_predictions(ctx: Context, variant: Variant, rows: DataFrame, customer_levels: DataFrame) -> DataFrame:
+    """Out-of-fold predictions of a variant; caps and customer levels come from the fitted folds only."""
+    spec = replace(models.with_seed(models.BOOSTED, ctx.seed), features=(*models.BOOSTED.features, *variant.extra))
+
+    def one_fold(k: int) -> DataFrame:
+        given = rows
+        if "customer_te" in variant.extra:
+            given = rows.join(customer_levels.filter(F.col("fold") == k).select("deal_id", "customer_te"), "deal_id")
+        fit_rows = given.filter(F.col("fold") != k)
+        if variant.cap:
+            cap = fit_rows.agg(F.percentile("minutes_total", variant.cap)).first()[0]
+            fit_rows = fit_rows.withColumn("y_log", F.log1p(F.least(F.col("minutes_total"), F.lit(cap))))
+        return models.predict_minutes(models.fit(spec, fit_rows), given.filter(F.col("fold") == k),
+                                      ["deal_id", "fold", "minutes_total"])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one_fold, range(4)))
+
+
+def improvement_trials(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+    """Bounded improvement loop over declared variants, judged by customer-fold CV only."""
+    ctx = context(spark, data_dir, start, seed)
+    b1 = baseline_fold_mae(spark, data_dir, start, seed).filter("baseline = 'b1'").agg(F.avg("mae")).first()[0]
+
+    def cv_mae(name: str) -> float:
+        variant = IMPROVEMENT_VARIANTS[name]
+
+        def fold_mae() -> DataFrame:
+            if variant == Variant():
+                oof = ctx.oof()
+            else:
+                rows = ctx.ws.materialize("trial_rows", lambda: ctx.train_with_folds().join(
+                    workload_features(spark, data_dir, start, seed).select("deal_id", *WORKLOAD), "deal_id"))
+                levels = customer_target_encoding(spark, data_dir, start, seed, leave_one_out=True)
+                oof = _variant_predictions(ctx, variant, rows, levels)
+            return oof.groupBy("fold").agg(
+                F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("mae"))
+
+        return ctx.ws.materialize(f"trial_{name}", fold_mae).agg(F.avg("mae")).first()[0]
+
+    return spark.createDataFrame(
+        run_trials(IMPROVEMENT_VARIANTS, cv_mae, b1, IMPROVEMENT_TARGET_PCT),
+        "trial int, variant string, cv_mae double, b1_cv_mae double, gain_pct double, target_reached boolean, "
+        "chosen boolean")
 
 
-def model_gate(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+def model_gate(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """Phase-5 gate: boosted gain over b1, folds won, no forbidden features."""
-    comp = model_comparison(spark, data_dir, start).filter("model = 'boosted'").select(
+    comp = model_comparison(spark, data_dir, start, seed).filter("model = 'boosted'").select(
         F.col("improvement_pct").alias("test_gain"), F.col("folds_won").alias("folds_won"))
-    forb = feature_gate(spark, data_dir, start).filter("criterion = 'forbidden'").select(
+    forb = feature_gate(spark, data_dir, start, seed).filter("criterion = 'forbidden'").select(
         F.col("value").alias("forbidden"))
     return gate(comp.crossJoin(forb), [
         Criterion("test_gain", ">= 10", "test_gain", pass_if(lambda v: v >= 10)),
@@ -266,13 +298,16 @@ def model_gate(spark: SparkSession, data_dir: str, start: str | None = None) ->
     ])
 
 
-def fold_stability(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
-    """Per fold: MAE of b1 and of the boosted model, their difference and who won."""
-    ctx = context(spark, data_dir, start)
-    b1 = baseline_fold_mae(spark, data_dir, start).filter("baseline = 'b1'").select("fold", F.col("mae").alias("b1_mae"))
-    bm = ctx.oof().groupBy("fold").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("boosted_mae"))
-    return bm.join(b1, "fold").select(
-        "fold", "b1_mae", "boosted_mae",
+def fold_stability(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+    """Per fold: MAE of b1, of the linear and of the boosted model, the boosted gain over b1 and who won."""
+    ctx = context(spark, data_dir, start, seed)
+    b1 = baseline_fold_mae(spark, data_dir, start, seed).filter("baseline = 'b1'").select(
+        "fold", F.col("mae").alias("b1_mae"))
+    error = F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total")))
+    boosted = ctx.oof().groupBy("fold").agg(error.alias("boosted_mae"))
+    linear = ctx.oof(linear=True).groupBy("fold").agg(error.alias("linear_mae"))
+    return b1.join(linear, "fold").join(boosted, "fold").select(
+        "fold", "b1_mae", "linear_mae", "boosted_mae",
         F.try_divide((F.col("b1_mae") - F.col("boosted_mae")) * 100.0, F.col("b1_mae")).alias("gain_pct"),
         (F.col("boosted_mae") < F.col("b1_mae")).alias("boosted_wins"),
     )

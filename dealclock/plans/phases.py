@@ -37,11 +37,11 @@ def _write_outputs(spark: SparkSession, data_dir: str, start: str | None, seed:
     if phase == 1:
         ctx.deal_facts()
     elif phase == 3:
-        feature_jobs.feature_table(spark, data_dir, start)
+        feature_jobs.feature_table(spark, data_dir, start, seed)
     elif phase == 5:
-        model_jobs.predictions_table(spark, data_dir, start)
+        model_jobs.predictions_table(spark, data_dir, start, seed)
     elif phase == 6:
-        anomaly_jobs.anomaly_scores(spark, data_dir, start)
+        anomaly_jobs.anomaly_scores(spark, data_dir, start, seed)
         anomaly_jobs.blind_review_sample(spark, data_dir, start, seed=seed)
 
 
@@ -55,7 +55,7 @@ def run_all(spark: SparkSession, data_dir: str, start: str | None = None, seed:
     for phase, name, job, _outputs, blocking in PHASES:
         _write_outputs(spark, data_dir, start, seed, phase)
         marker = f"gate_phase_{phase}"
-        g = ctx.ws.materialize(marker, lambda job=job: job(spark, data_dir, start))
+        g = ctx.ws.materialize(marker, lambda job=job: job(spark, data_dir, start, seed))
         got = g.collect()
         rows += [(phase, name, r.criterion, r.threshold, r.value, r.result, ran_at) for r in got]
         failed = [r.criterion for r in got if r.criterion in blocking and r.result != "pass"]
