@@ -9,7 +9,7 @@ from statistics import stdev
 
 import pytest
 
-from dealclock.plans import anomaly_jobs, mart_jobs, model_jobs
+from dealclock.plans import anomaly_jobs, feature_jobs, mart_jobs, model_jobs
 from dealclock.plans.context import context
 
 TS = dt.datetime(2026, 5, 1, 12)
@@ -164,6 +164,21 @@ def test_model_reports(spark, folder):
     assert {r.fold_mae for r in model_jobs.out_of_fold_predictions(spark, folder).collect()} == {0.0, 10.0}
 
 
+def test_customer_levels_never_see_the_held_out_fold(spark, folder):
+    rows = model_jobs.customer_target_encoding(spark, folder, leave_one_out=True).collect()
+    level = {(r.fold, r.deal_id): r.customer_te for r in rows}
+    assert len(rows) == 4 * len(TRAIN_DEALS)
+    # deals 100 and 101 are the only ones of their customer and lie in fold 0
+    assert level[0, 100] is None and level[1, 100] == pytest.approx(math.log1p(110))
+    assert level[1, 101] == pytest.approx(math.log1p(90))
+
+
+def test_feature_dictionary(spark, folder):
+    got = by(feature_jobs.feature_dictionary(spark, folder), "column_name")
+    assert [got[c].role for c in ("deal_id", "process", "owner_group")] == ["metadata", "feature", "control"]
+    assert got["customer_median_hist"].no_history_pct == pytest.approx(100 / 26) and got["process"].pct_null == 0
+
+
 def test_trials_stop_at_the_first_that_reaches_the_target():
     mae = {"one": 95.0, "two": 98.0, "three": 90.0, "four": 50.0}
     tried = []
