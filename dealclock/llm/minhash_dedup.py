@@ -30,8 +30,8 @@ from dealclock.session import bounded_broadcast
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 SKETCH = 256
-#: Shingles of one side of a block, about 16 MB of hashes.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles and sketch values of one side of a block: 16 MB, and 8,000 documents at most.
+BLOCK_VALUES = 2_000_000
 
 #: Candidates (about 50 bytes each) that are broadcast to the texts at most; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -154,10 +154,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 def _confirm(texts: DataFrame, near: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) inside the candidate groups `near` (id, component, n)."""
-    sizes = near.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    values = F.sum(F.col("n") + SKETCH)
+    sizes = near.groupBy("component").agg(F.ceil(values / BLOCK_VALUES).cast("int").alias("parts"))
     # groups that fit into one block share bins; a larger one is cut into parts, and each pair of parts is a block
-    shingles = near.agg(F.sum("n")).first()[0] or 0
-    bins = 16 + 4 * shingles // BLOCK_SHINGLES
+    bins = 16 + 4 * (near.agg(values).first()[0] or 0) // BLOCK_VALUES
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = near.join(sizes, "component").withColumn("part", part).select(
         "id", "component", "part",
@@ -179,4 +179,5 @@ def _confirm(texts: DataFrame, near: DataFrame, shingle_words: int, percent: int
                          "b": pa.array([p[1] for p in pairs], pa.int64())})
 
     # few documents have a candidate, so most texts need not be shuffled
-    return texts.join(bounded_broadcast(saved(dealt), BROADCAST_ROWS), "id").groupBy("block", "i", "j").applyInArrow(link, "a long, b long")
+    return texts.join(bounded_broadcast(saved(dealt), BROADCAST_ROWS), "id").groupBy("block", "i", "j").applyInArrow(
+        link, "a long, b long")
