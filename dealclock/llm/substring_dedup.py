@@ -1,8 +1,9 @@
 """Removal of passages that occur more than once, by super-k-mer partitioning.
 
-A window is `k` consecutive words.  Its minimiser is the smallest hash among its
-runs of three words.  Equal windows have equal minimisers, so a bucket of
-minimisers can be searched by itself.  Neighbouring windows mostly share their
+A window is `k` consecutive words.  Its minimiser is the first among its runs of
+three words, in an order that puts common runs last and is random otherwise.  Equal
+windows have equal minimisers, so a bucket of minimisers can be searched by itself,
+and no common phrase draws a large part of the corpus into one bucket.  Neighbouring windows mostly share their
 minimiser and travel together, as one packed string of their words.  In its
 bucket, sorting the windows shows which occur again.
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from dealclock.llm.text_arrays import WORD_BASE, Ranges, run_hashes, whitespace_words, words_of
 
 MINIMISER_WORDS = 3
+#: Runs are counted in this many cells; a cell with this share of all runs counts as common.
+CELLS = 1 << 18
+COMMON = 1e-4
 #: Text bytes whose strings are packed together.
 PACK_BYTES = 24 << 20
 MARKS = "key long, hash long, start int, length int"
@@ -39,14 +43,42 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def super_kmers(codes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def common_cells(docs: DataFrame) -> np.ndarray:
+    """For each cell of runs 0 if it is rare, else 1, 2, ... for each doubling of its share in all texts.
+
+    A task reports the cells that hold half of `COMMON` of its own runs.  What it
+    leaves out is less than that half of any cell's share, so every common cell is
+    seen, and no more than 2 / `COMMON` cells come back.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for words in words_of(batch.column(0), whitespace_words()):
+                runs = run_hashes(words.codes, MINIMISER_WORDS)
+                total += np.bincount((runs % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        cells = np.flatnonzero(total > total.sum() * COMMON / 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(cells, -1)), pa.array(np.append(total[cells], total.sum()))],
+                                         ["cell", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    everything = counts.filter("cell = -1").select(F.col("n").alias("of"))  # one row
+    found = counts.filter("cell >= 0").crossJoin(F.broadcast(everything)).filter(F.col("n") >= F.col("of") * COMMON / 2)
+    classes = np.zeros(CELLS, np.uint8)
+    for cell, n, of in found.collect():
+        classes[cell] = 1 + int(np.log2(2 * n / of / COMMON))
+    return classes
+
+
+def super_kmers(codes: np.ndarray, bounds: np.ndarray, k: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of windows and minimiser of each run of windows that share it; rows start at `bounds`."""
     counts = np.maximum(np.diff(bounds) - k + 1, 0)
     upto = np.cumsum(counts)
     starts = np.arange(upto[-1] if len(upto) else 0) + np.repeat(bounds[:-1] - (upto - counts), counts)
     if not len(starts):
         return starts, starts, starts.astype(np.uint64)
-    least = window_minimum(run_hashes(codes, MINIMISER_WORDS), k - MINIMISER_WORDS + 1)[starts]
+    runs = run_hashes(codes, MINIMISER_WORDS)
+    order = common[(runs % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64) << np.uint64(58) | runs >> np.uint64(6)
+    least = window_minimum(order, k - MINIMISER_WORDS + 1)[starts]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(least) != 0) | (np.diff(starts) != 1)]))
     return starts[first], np.diff(first, append=len(starts)), least[first]
 
@@ -74,6 +106,7 @@ def repeated_passages(docs: DataFrame, k: int) -> DataFrame:
     """Ranges of words (start, length) covered by repeated windows; `docs` has key, hash and text."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 16 * partitions
+    common = common_cells(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, packs = [], 0, 0
@@ -108,7 +141,7 @@ def repeated_passages(docs: DataFrame, k: int) -> DataFrame:
 
         for batch in batches:
             for words in words_of(batch.column(2), whitespace_words()):
-                first, windows, least = super_kmers(words.codes, words.bounds, k)
+                first, windows, least = super_kmers(words.codes, words.bounds, k, common)
                 if not len(first):
                     continue
                 row = np.searchsorted(words.bounds, first, "right") - 1
