@@ -4,8 +4,8 @@
   the stored row only when its date_modify is later, so the result does not
   depend on batch order, and a replayed batch (recognised by its name in the
   commit log) changes nothing.
-* `DealFactsRefresher` recomputes deal facts only for deals touched by a
-  batch -- a new snapshot, or a new entry on a task linked to the deal -- and
+* `DealFactsRefresher` appends each batch to what it has stored and recomputes
+  deal facts only for deals touched by the batch -- a new snapshot, or a new entry on a task linked to the deal -- and
   replaces exactly those rows (rewriting only their hash buckets), so after
   all batches the table equals the deal facts computed on all rows at once.
 """
@@ -42,14 +42,14 @@ class DealFactsRefresher:
         self.spark = spark
         self.start = start
         self.static = static  # deal_categories, deal_stages, deal_fields, field_enums, companies, task_links
-        self.deals = KeyedTable(spark, f"{workdir}/crm_deals_seen", ["deal_id"])
-        self.entries = KeyedTable(spark, f"{workdir}/time_entries_seen", ["entry_id"])
+        self.workdir = workdir
         self.facts = KeyedTable(spark, f"{workdir}/deal_facts", ["deal_id"])
 
-    def _append(self, table: KeyedTable, rows: DataFrame, version: int, note: str) -> DataFrame:
-        """All rows seen so far (exact repeats collapse); only the touched buckets are rewritten."""
-        table.merge(rows, version, lambda d: d.dropDuplicates(), note)
-        return table.current()
+    def _append(self, name: str, rows: DataFrame, version: int) -> DataFrame:
+        """Store a batch in a folder of its own, which a repeated run overwrites; returns all rows up to it."""
+        path = f"{self.workdir}/{name}"
+        rows.write.mode("overwrite").parquet(f"{path}/batch={version}")
+        return self.spark.read.parquet(path).filter(F.col("batch") <= version).drop("batch")
 
     def apply(self, new_deals: DataFrame, new_entries: DataFrame, batch_name: str) -> bool:
         """Apply one batch; False (and no change) when it was applied before."""
@@ -57,9 +57,9 @@ class DealFactsRefresher:
             return False
         version = (self.facts.latest_version() or 0) + 1
         links = self.static["task_links"]
-        deals_all = self._append(self.deals, new_deals.select(*DEAL_COLUMNS), version, batch_name)
-        entries_all = self._append(self.entries, new_entries.select(
-            *[f.name for f in SOURCE_SCHEMAS["time_entries"].fields]), version, batch_name)
+        deals_all = self._append("crm_deals_seen", new_deals.select(*DEAL_COLUMNS), version)
+        entries_all = self._append("time_entries_seen", new_entries.select(
+            *[f.name for f in SOURCE_SCHEMAS["time_entries"].fields]), version)
 
         touched_by_entries = (new_entries.select("task_id").distinct()
                               .join(extract.single_link_tasks(links), "task_id").select("deal_id"))
