@@ -65,6 +65,46 @@ def fiscal_quarter(created: Column) -> Column:
     return F.concat(F.quarter(F.add_months(created, -1)).cast("string"), F.lit("T"))
 
 
+def declared_campaign(deals: DataFrame) -> DataFrame:
+    """`deals` with the declared fiscal year as a number, the filing quarter and the month of creation."""
+    return (deals.withColumn("fiscal_year", F.trim("fiscal_year").try_cast("double"))
+            .withColumn("fiscal_quarter", fiscal_quarter(F.col("created_on")))
+            .withColumn("creation_month", F.month("created_on").cast("string")))
+
+
+def with_history(deals: DataFrame, past: DataFrame | None, median_strategy: str = "bucketed",
+                 customer_median_strategy: str = "window") -> DataFrame:
+    """`deals` with what earlier deals show about their customer, process and campaign.
+
+    Earlier deals are those of `past`, or of `deals` themselves when it is None.
+    `campaign_count` counts those created up to the same day.
+    """
+    campaign = inclusive_running_count(deals, ["process", "fiscal_year", "fiscal_quarter"], "created_on", past).select(
+        F.col("process").alias("_c_process"), F.col("fiscal_year").alias("_c_year"),
+        F.col("fiscal_quarter").alias("_c_quarter"), F.col("created_on").alias("_c_created"),
+        F.col("n").alias("campaign_count"),
+    )
+    cust = as_of_history(deals, ["company_id"], "created_on", "closed_on", "minutes_total", customer_median_strategy,
+                         past)
+    proc = as_of_history(deals, ["process"], "created_on", "closed_on", "minutes_total", median_strategy, past)
+    pair = as_of_history(deals, ["company_id", "process"], "created_on", "closed_on", None, past=past)
+    return (
+        deals.join(campaign, F.col("process").eqNullSafe(F.col("_c_process"))
+                   & F.col("fiscal_year").eqNullSafe(F.col("_c_year"))
+                   & F.col("fiscal_quarter").eqNullSafe(F.col("_c_quarter"))
+                   & (F.col("created_on") == F.col("_c_created")), "left")
+        .join(cust.withColumnsRenamed({"n_prior": "_cust_n", "median_prior": "customer_median_hist"}),
+              ["company_id", "created_on"], "left")
+        .join(proc.select("process", "created_on", F.col("median_prior").alias("process_median_hist")),
+              ["process", "created_on"], "left")
+        .join(pair.withColumnRenamed("n_prior", "_pair_n"), ["company_id", "process", "created_on"], "left")
+        .withColumn("prior_customer_deals", F.coalesce(F.col("_cust_n"), F.lit(0)).cast("double"))
+        .withColumn("first_time_customer_process",
+                    F.when(F.coalesce(F.col("_pair_n"), F.lit(0)) == 0, 1.0).otherwise(0.0))
+        .drop("_c_process", "_c_year", "_c_quarter", "_c_created", "_cust_n", "_pair_n")
+    )
+
+
 FEATURE_COLUMNS = [
     "deal_id", "company_id", "created_on", "closed_on", "close_year", "minutes_total", "y_log",
     "process", "fiscal_year", "fiscal_quarter", "creation_month", "customer_age_days",
@@ -104,36 +144,14 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
     """
     if null_year not in ("pool", "zero") or owner_fit_on not in ("all", "train"):
         raise ValueError(f"unknown option null_year={null_year!r} owner_fit_on={owner_fit_on!r}")
-    pop = model_population(facts, pipeline).select(
+    pop = declared_campaign(model_population(facts, pipeline).select(
         "deal_id", "company_id", "owner_id", "process", "fiscal_year", "period", "created_on", "closed_on",
         "minutes_total", "customer_age_days", "n_employees",
-    ).withColumn("fiscal_year", F.trim("fiscal_year").try_cast("double")).withColumn(
-        "fiscal_quarter", fiscal_quarter(F.col("created_on"))
-    )
+    ))
 
     owner_rows = pop if owner_fit_on == "all" else pop.filter(F.year("closed_on") <= TRAIN_LAST_YEAR)
     owners = owner_rows.groupBy("owner_id").agg(F.count("*").alias("_owner_n"))
-    campaign = inclusive_running_count(pop, ["process", "fiscal_year", "fiscal_quarter"], "created_on").select(
-        F.col("process").alias("_c_process"), F.col("fiscal_year").alias("_c_year"),
-        F.col("fiscal_quarter").alias("_c_quarter"), F.col("created_on").alias("_c_created"),
-        F.col("n").alias("campaign_count"),
-    )
-    cust = as_of_history(pop, ["company_id"], "created_on", "closed_on", "minutes_total", customer_median_strategy)
-    proc = as_of_history(pop, ["process"], "created_on", "closed_on", "minutes_total", median_strategy)
-    pair = as_of_history(pop, ["company_id", "process"], "created_on", "closed_on", None)
-
-    df = (
-        pop.join(owners, "owner_id", "left")
-        .join(campaign, F.col("process").eqNullSafe(F.col("_c_process"))
-              & F.col("fiscal_year").eqNullSafe(F.col("_c_year"))
-              & F.col("fiscal_quarter").eqNullSafe(F.col("_c_quarter"))
-              & (F.col("created_on") == F.col("_c_created")), "left")
-        .join(cust.withColumnsRenamed({"n_prior": "_cust_n", "median_prior": "customer_median_hist"}),
-              ["company_id", "created_on"], "left")
-        .join(proc.withColumnsRenamed({"n_prior": "_proc_n", "median_prior": "process_median_hist"}),
-              ["process", "created_on"], "left")
-        .join(pair.withColumnRenamed("n_prior", "_pair_n"), ["company_id", "process", "created_on"], "left")
-    )
+    df = with_history(pop, None, median_strategy, customer_median_strategy).join(owners, "owner_id", "left")
     # an owner first seen after the training years has no training rows
     owner_n = F.col("_owner_n") if owner_fit_on == "all" else \
         F.when(F.col("owner_id").isNotNull(), F.coalesce(F.col("_owner_n"), F.lit(0)))
@@ -148,14 +166,14 @@ def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
         "process",
         "fiscal_year",
         "fiscal_quarter",
-        F.month("created_on").cast("string").alias("creation_month"),
+        "creation_month",
         "customer_age_days",
-        F.coalesce(F.col("_cust_n"), F.lit(0)).cast("double").alias("prior_customer_deals"),
+        "prior_customer_deals",
         "customer_median_hist",
         "process_median_hist",
         (F.when(F.col("fiscal_year").isNull(), F.lit(0)).otherwise(F.col("campaign_count"))
          if null_year == "zero" else F.col("campaign_count")).cast("bigint").alias("campaign_count"),
-        F.when(F.coalesce(F.col("_pair_n"), F.lit(0)) == 0, 1.0).otherwise(0.0).alias("first_time_customer_process"),
+        "first_time_customer_process",
         F.when(owner_n < RARE_OWNER_MIN, F.lit(OTHER_GROUP))
         .otherwise(F.col("owner_id").cast("string")).alias("owner_group"),
         "n_employees",

@@ -58,15 +58,19 @@ def expanding_count(events: DataFrame, queries: DataFrame, keys: list[str]) -> D
     )
 
 
-def inclusive_running_count(rows: DataFrame, keys: list[str], day: str) -> DataFrame:
+def inclusive_running_count(rows: DataFrame, keys: list[str], day: str, past: DataFrame | None = None) -> DataFrame:
     """Rows of the same key with day <= each distinct day (self and peers included).
 
-    Returns keys + day + n, one row per distinct (keys, day).  Null key values
-    form their own group (they compare equal), as in SQL window partitions.
+    Returns keys + day + n, one row per distinct (keys, day) of `rows`.  With
+    `past`, its rows are counted instead.  Null key values form their own group
+    (they compare equal), as in SQL window partitions.
     """
-    per_day = rows.groupBy(*keys, day).agg(F.count("*").alias("_c"))
     w = Window.partitionBy(*keys).orderBy(day).rangeBetween(Window.unboundedPreceding, 0)
-    return per_day.select(*keys, day, F.sum("_c").over(w).alias("n"))
+    per_day = (rows if past is None else past).groupBy(*keys, day).agg(F.count("*").alias("_c"))
+    if past is not None:
+        per_day = per_day.unionByName(rows.select(*keys, day, F.lit(0).cast("bigint").alias("_c")).distinct())
+    counted = per_day.withColumn("n", F.sum("_c").over(w))
+    return (counted if past is None else counted.filter("_c = 0")).select(*keys, day, "n")
 
 
 def expanding_median_window(events: DataFrame, queries: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -140,15 +144,16 @@ def expanding_median(events: DataFrame, queries: DataFrame, keys: list[str], val
 
 
 def as_of_history(rows: DataFrame, keys: list[str], created: str, closed: str, value: str | None,
-                  median_strategy: str = "bucketed") -> DataFrame:
+                  median_strategy: str = "bucketed", past: DataFrame | None = None) -> DataFrame:
     """History of each row: earlier closings of the same key, strictly before `created`.
 
-    rows: one row per item with keys, `created` and `closed` dates and `value`.
+    rows: one row per item with keys, `created` and `closed` dates and `value`;
+    with `past`, closings and values come from there.
     Returns keys + `created` + n_prior (+ median_prior when `value` is given),
     one row per distinct (keys, created) whose keys are all non-null.
     """
     valid = rows.filter(_not_null(keys))
-    events = valid.filter(F.col(closed).isNotNull()).select(*keys, day_number(closed).alias(DAY),
+    events = (valid if past is None else past.filter(_not_null(keys))).filter(F.col(closed).isNotNull()).select(*keys, day_number(closed).alias(DAY),
                                                             *([value] if value else []))
     queries = valid.select(*keys, day_number(created).alias(QDAY)).distinct()
     out = expanding_count(events, queries, keys)
