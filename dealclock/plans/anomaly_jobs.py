@@ -9,8 +9,8 @@ from pyspark.sql.window import Window
 from dealclock.operators import anomalies
 from dealclock.operators.distribution import ALL_LABEL, equal_width_histogram, grouped_with_total
 from dealclock.operators.gates import Criterion, gate, pass_if
+from dealclock.operators.delivery import require_deliverable
 from dealclock.plans.context import context
-from dealclock.plans.scan_jobs import require_no_forbidden_columns
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
@@ -104,10 +104,10 @@ def blind_review_sample(spark: SparkSession, data_dir: str, start: str | None =
             "deal_id", "process", "fiscal_year", F.round("minutes_total", 1).alias("minutes_total"), "flagged",
         )
 
-    sample = ctx.ws.materialize(f"blind_sample_{size}_{seed}",
-                                lambda: require_no_forbidden_columns(build(), "blind_review_sample"))
+    sample = ctx.ws.materialize(f"blind_sample_{size}_{seed}", build)
     if not ctx.ws.done(f"out/blind_sample_{size}_{seed}"):
-        ctx.ws.publish(f"blind_sample_{size}_{seed}", sample.drop("flagged").orderBy("position"))
+        blind = require_deliverable("blind_review_sample", sample.drop("flagged"))
+        ctx.ws.publish(f"blind_sample_{size}_{seed}", blind.orderBy("position"))
         key = sample.select("deal_id").join(anomaly_scores(spark, data_dir, start, seed), "deal_id").select(
             "deal_id", "flagged", "kind", "z", "prediction_min")
         ctx.ws.publish(f"blind_key_{size}_{seed}", key)

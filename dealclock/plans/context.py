@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dealclock.operators import extract, features
 from dealclock.operators import models
+from dealclock.operators.delivery import require_deliverable
 from dealclock.operators.folds import assign_folds
 from dealclock.plans.workspace import Workspace, input_stamp
 from dealclock.sources.schemas import SOURCE_SCHEMAS
@@ -147,7 +148,8 @@ class Context:
 
     def predictions(self) -> DataFrame:
         from dealclock.plans.model_jobs import PREDICTION_COLUMNS, build_predictions_table
-        return self.ws.materialize("predictions", lambda: build_predictions_table(self)).select(*PREDICTION_COLUMNS)
+        return self.ws.materialize("predictions", lambda: require_deliverable(
+            "predictions_table", build_predictions_table(self))).select(*PREDICTION_COLUMNS)
 
     def load_model(self, name: str):
         from pyspark.ml import PipelineModel

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from dealclock.functions.text import SECRET_PATTERNS, excerpt, first_secret_hit, line_of
 from dealclock.operators import extract
+from dealclock.operators.delivery import FORBIDDEN_COLUMN_PATTERNS, column_paths
 from dealclock.plans.context import context
 from dealclock.sources.schemas import SOURCE_SCHEMAS
 from dealclock.sources.tables import table_path
@@ -46,24 +47,6 @@ def comment_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Default name patterns of columns that must never leave a job (personal or contact data).
-FORBIDDEN_COLUMN_PATTERNS = ["name", "email", "phone", "tax", "nif", "address", "comment"]
-
-
-def column_paths(schema: T.StructType, prefix: str = "") -> list[str]:
-    """Dot-joined paths of all columns, nested struct fields included."""
-    out = []
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        out.append(path)
-        dt = f.dataType
-        while isinstance(dt, T.ArrayType):
-            dt = dt.elementType
-        if isinstance(dt, T.StructType):
-            out += column_paths(dt, path + ".")
-    return out
-
-
 def forbidden_columns(tables: dict[str, T.StructType], patterns: list[str] = FORBIDDEN_COLUMN_PATTERNS):
     """(table, column_path, first matching pattern) for every forbidden column name."""
     rows = []
@@ -77,15 +60,6 @@ def forbidden_columns(tables: dict[str, T.StructType], patterns: list[str] = FOR
     return rows
 
 
-def require_no_forbidden_columns(df: DataFrame, table_name: str,
-                                 patterns: list[str] = FORBIDDEN_COLUMN_PATTERNS) -> DataFrame:
-    """Return `df` unchanged, or stop the job when it carries a forbidden column."""
-    bad = forbidden_columns({table_name: df.schema}, patterns)
-    if bad:
-        raise ValueError(f"{table_name}: forbidden columns {[(c, p) for _t, c, p in bad]}")
-    return df
-
-
 def forbidden_column_scan(spark: SparkSession, data_dir: str,
                           tables: tuple[str, ...] = ("companies", "crm_deals", "time_entries"),
                           patterns: list[str] = FORBIDDEN_COLUMN_PATTERNS) -> DataFrame:
@@ -110,14 +84,6 @@ def schema_differences(table: str, actual: T.StructType, expected: T.StructType)
     return rows
 
 
-def require_schema(df: DataFrame, table: str, expected: T.StructType) -> DataFrame:
-    """Stop before writing when `df` does not match its contract."""
-    diff = schema_differences(table, df.schema, expected)
-    if diff:
-        raise ValueError(f"{table}: schema contract failed: {diff}")
-    return df
-
-
 def schema_contract_check(spark: SparkSession, data_dir: str,
                           tables: tuple[str, ...] = ("crm_deals", "time_entries", "task_links", "deal_fields")
                           ) -> DataFrame:

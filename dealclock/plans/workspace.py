@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dealclock.operators.delivery import DELIVERED, require_deliverable
 from dealclock.session import checkpoint_root
 from dealclock.sources.schemas import SOURCE_TABLES
 from dealclock.sources.tables import table_path
@@ -88,12 +89,19 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write `df` (overwriting any earlier copy) and return the written table."""
+        """Write `df` (overwriting any earlier copy) and return the written table.
+
+        A delivered table with a forbidden column stops the run before anything is written.
+        """
+        if name in DELIVERED:
+            require_deliverable(name, df)
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a delivered output table, optionally partitioned; returns its path."""
+        if name in DELIVERED:
+            require_deliverable(name, df)
         path = f"{self.root}/out/{name}"
         w = df.write.mode("overwrite")
         if partition_by:
