@@ -7,8 +7,6 @@ a deal is done, and the blind sample nothing that gives the model's answer away.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
