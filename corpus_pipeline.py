@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ from dealclock.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty, or without a letter."""
-    profiles = language_id.fit_profiles(docs.filter(~held_out()))
+    """Drop documents without a language: null, empty, or without a letter.
+
+    Where no document says its language, one stand-in profile takes every text with a letter.
+    """
+    profiles = language_id.fit_profiles(docs.filter(~held_out())) or {"any": np.ones(language_id.DIMENSIONS)}
     return language_id.identify_language(docs, profiles, keep=docs.columns).filter("lang_pred != 'und'").select(
         *docs.columns)
 
