@@ -26,13 +26,13 @@ lgpl | 0.9 | lesser general | (?:gnu )?lesser general public license
 lgpl-3 | 0.95 | lgpl | (?:gnu )?lgpl ?v?3(?: 0)?
 lgpl-2.1 | 0.95 | lgpl | (?:gnu )?lgpl ?v?2 1
 lgpl | 0.8 | lgpl | (?:gnu )?lgpl
+gpl-classpath | 1 | classpath | gpl ?v?2?(?: 0)? with (?:the )?classpath exception
+gpl-font | 1 | font exception | (?:gnu )?gpl with (?:the )?font exception
 gpl-3 | 1 | general public license | (?:gnu )?general public license(?: as published by the free software foundation either)? (?:version|v) ?3(?: 0)?(?: (?:of the license )?or (?:at your option )?any later version| or later)?
 gpl-2 | 1 | general public license | (?:gnu )?general public license(?: as published by the free software foundation either)? (?:version|v) ?2(?: 0)?(?: (?:of the license )?or (?:at your option )?any later version| or later)?
 gpl-1 | 1 | general public license | (?:gnu )?general public license (?:version|v) ?1(?: 0)?
 gpl-3 | 0.95 | gpl | (?:gnu )?gpl ?v?3(?: 0)?(?: or later)?
 gpl-2 | 0.95 | gpl | (?:gnu )?gpl ?v?2(?: 0)?(?: or later)?
-gpl-classpath | 1 | classpath | gpl ?v?2?(?: 0)? with (?:the )?classpath exception
-gpl-font | 1 | font exception | (?:gnu )?gpl with (?:the )?font exception
 gpl | 0.9 | general public license | (?:gnu )?general public license
 gpl | 0.9 | free software | this program is free software you can redistribute it and or modify it
 gpl | 0.8 | gpl | gnu gpl|gpl licensed?|under (?:the )?gpl
@@ -53,8 +53,8 @@ apache | 0.8 | apache | apache (?:software )?licen[sc]ed?
 mit | 1 | mit | (?:licensed|released|distributed|available|provided) under (?:the )?(?:terms of the )?mit licen[sc]e
 mit-0 | 1 | mit | mit no attribution(?: license)?
 mit-x11 | 1 | x11 | (?:mit x11|x11 mit|x11) licen[sc]e
-mit | 0.95 | mit | (?:the )?mit licen[sc]ed?
 mit | 0.95 | opensource org licenses mit | opensource org licenses mit(?: license)?(?: php)?
+mit | 0.95 | mit | (?:the )?mit licen[sc]ed?
 mit | 1 | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software
 mit | 0.8 | substantial portions of the software | shall be included in all copies or substantial portions of the software
 isc | 1 | permission to use copy modify and | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
@@ -69,16 +69,19 @@ unlicense | 1 | free and unencumbered | this is free and unencumbered software r
 unlicense | 0.95 | unlicense | (?:the )?unlicense(?: org)?
 boost-1 | 1 | boost software license | boost software license(?: version)? 1 0
 boost | 0.9 | boost software license | boost software license
+boost | 0.8 | boost | boost licen[sc]e
 postgresql | 0.95 | postgresql | postgresql licen[sc]e
 curl | 0.95 | curl | curl licen[sc]e
 json | 1 | good not evil | the software shall be used for good not evil
 ncsa | 0.95 | ncsa | (?:university of illinois )?ncsa open source license
 python-2 | 0.95 | python | (?:python software foundation|psf) license(?: agreement)?(?: version 2)?
+python | 0.8 | python | python licen[sc]e
 ruby | 0.95 | ruby | ruby s? ?licen[sc]e
 artistic-2 | 1 | artistic | artistic license (?:version )?2(?: 0)?
 artistic | 0.95 | artistic | (?:the )?artistic licen[sc]e
 perl | 0.9 | perl itself | under the same terms as perl itself
 php-3 | 0.95 | php license | php license(?: version)? 3(?: 0| 01)?
+php | 0.8 | php | php licen[sc]e
 openssl | 0.95 | openssl | openssl licen[sc]e
 vim | 0.95 | vim license | vim license
 imagemagick | 0.95 | imagemagick license | imagemagick license
@@ -104,13 +107,16 @@ mpl-2 | 1 | mozilla public | mozilla public license(?: version| v)? ?2(?: 0)?
 mpl-1.1 | 1 | mozilla public | mozilla public license(?: version| v)? ?1 1
 mpl | 0.9 | mozilla public | mozilla public licen[sc]e
 mpl-2 | 0.95 | mpl | mpl ?v?2(?: 0)?
+mpl | 0.8 | mpl | mpl licen[sc]e
 epl-2 | 1 | eclipse public | eclipse public license(?: version| v)? ?2(?: 0)?
 epl-1 | 1 | eclipse public | eclipse public license(?: version| v)? ?1(?: 0)?
 epl | 0.9 | eclipse public | eclipse public licen[sc]e
+epl | 0.8 | epl | epl licen[sc]e
 edl | 0.95 | eclipse distribution | eclipse distribution license(?: v ?1(?: 0)?)?
 cddl-1.1 | 1 | common development | common development and distribution license(?: version| v)? ?1 1
 cddl-1 | 1 | common development | common development and distribution license(?: version| v)? ?1 0
 cddl | 0.9 | common development | common development and distribution licen[sc]e
+cddl | 0.8 | cddl | cddl licen[sc]e
 cpl-1 | 0.95 | common public | common public license(?: version| v)? ?1(?: 0)?
 cpal | 0.95 | common public attribution | common public attribution license(?: version 1 0)?
 eupl-1.2 | 1 | european union public | european union public licen[sc]e(?: version| v)? ?1 2
@@ -147,6 +153,7 @@ cc-by-nd | 0.95 | cc by nd | cc by nd(?: [1-4] [05])?
 cc-by-sa | 0.95 | cc by sa | cc by sa(?: [1-4] [05])?
 cc-by | 0.9 | cc by | cc by(?: [1-4] [05])?
 cc-zero | 0.95 | cc0 | cc0(?: ?1 0)?(?: universal)?
+cc-lizenz | 0.8 | lizenz | creative commons lizenz|unter (?:der|einer) cc lizenz
 creative-commons | 0.7 | creative | creative commons(?: licen[sc]ed?)?
 # data, fonts, models and documents
 odbl-1 | 0.95 | open database | (?:odc )?open database license(?: odbl)?(?: v ?1(?: 0)?)?
@@ -157,6 +164,7 @@ cdla-sharing | 0.95 | community data license | community data license agreement
 ogl-3 | 0.95 | open government | open government licen[sc]e(?: v ?3(?: 0)?)?
 ofl-1.1 | 1 | open font | sil open font license(?: version)? 1 1
 ofl | 0.9 | open font | (?:sil )?open font licen[sc]e
+ofl | 0.8 | ofl | ofl licen[sc]e
 openrail | 0.95 | openrail | (?:creativeml |bigscience )?open ?rail(?: [a-z+]{1,2})?(?: licen[sc]e)?
 opl | 0.95 | open publication | open publication license(?: v ?1(?: 0)?)?
 fal | 0.95 | free art | free art license(?: 1 3)?
@@ -174,7 +182,6 @@ evaluation-only | 0.8 | evaluation | for evaluation (?:use|purposes) only
 eula | 0.9 | end user | end user licen[sc]e agreement
 proprietary | 0.9 | proprietary | proprietary and confidential|confidential and proprietary
 proprietary | 0.8 | unauthorized copying | unauthorized copying of this file via any medium is strictly prohibited
-all-rights-reserved | 0.7 | all rights reserved | (?:copyright (?:c )?(?:[12][0-9]{3} )?.{0,60}?)?all rights reserved
 no-redistribution | 0.8 | redistribut | (?:may|must) not be (?:copied or )?redistributed
 no-republication | 0.8 | republish | may not be (?:reproduced or )?republished
 written-permission | 0.7 | written permission | without (?:the )?(?:express |prior |specific ){0,3}written permission
@@ -182,17 +189,17 @@ written-permission | 0.7 | written permission | without (?:the )?(?:express |pri
 public-domain | 0.95 | public domain | (?:released|dedicated|placed|put|is) (?:in|into|to|in to) the public domain
 public-domain | 0.7 | public domain | public domain
 # German, French and Spanish notices
-cc-lizenz | 0.8 | lizenz | creative commons lizenz|unter (?:der|einer) cc lizenz
-lizenziert | 0.6 | lizenz | lizenziert unter (?:der )?[^ ]+(?: lizenz)?
-licence-fr | 0.6 | sous licence | (?:distribué |publié |disponible )?sous licence [^ ]+
-licencia-es | 0.6 | licencia | (?:bajo|con) (?:la |una )?licencia [^ ]+
 droits-reserves | 0.7 | droits | tous droits réservés
 derechos-reservados | 0.7 | derechos | todos los derechos reservados
 alle-rechte | 0.7 | rechte | alle rechte vorbehalten
-# weak hints
+# general notices, which may hold the name of a license
+licensed-under | 0.5 | licensed under | licensed under (?:the )?(?:terms of )?(?:the )?[^ ]+ licen[sc]e
+lizenziert | 0.6 | lizenz | lizenziert unter (?:der )?[^ ]+(?: lizenz)?
+licence-fr | 0.6 | sous licence | (?:distribué |publié |disponible )?sous licence [^ ]+
+licencia-es | 0.6 | licencia | (?:bajo|con) (?:la |una )?licencia [^ ]+
+all-rights-reserved | 0.7 | all rights reserved | (?:copyright (?:c )?(?:[12][0-9]{3} )?.{0,60}?)?all rights reserved
 copyright | 0.4 | copyright | copyright (?:c )?[12][0-9]{3}(?: [12][0-9]{3})?
 no-warranty | 0.5 | warrant | (?:without warrant(?:y|ies)|without any warrant(?:y|ies)) (?:or conditions )?of any kind
 no-warranty | 0.5 | as is | the software is provided as is
-licensed-under | 0.5 | licensed under | licensed under (?:the )?(?:terms of )?(?:the )?[^ ]+ licen[sc]e
 see-license | 0.4 | license file | see (?:the )?(?:accompanying )?license (?:file|txt|md)(?: for details)?
 """

@@ -3,8 +3,8 @@
 A text's words (ASCII letters in lower case, digits, non-ASCII characters) are
 joined by single spaces, so a rule needs no alternatives for punctuation or line
 breaks.  A rule is a regular expression that starts and ends at word borders.
-It runs only on texts that hold its keyword.  Of overlapping finds, one that
-lies inside another goes; among equal ones the earlier rule wins.
+It runs only on texts that hold its keyword.  A find goes if it lies inside that
+of an earlier rule, or of its own; a later, more general rule never hides it.
 """
 
 from __future__ import annotations
@@ -52,15 +52,16 @@ def compiled_rules(lines: str = RULES) -> dict[bytes, list[Rule]]:
 
 
 def find_licenses(text: bytes, rules: dict[bytes, list[Rule]]) -> list[tuple[int, int, Rule]]:
-    """Finds (start, end, rule) in normalised text that no other find contains, by place."""
+    """Finds (start, end, rule) in normalised text that no find of at least their priority contains, by place."""
     found = [(m.start(), m.end(), r) for keyword, gated in rules.items() if keyword in text
              for r in gated for m in r.pattern.finditer(text)]
     found.sort(key=lambda f: (f[0], -f[1], f[2].order))
-    kept, reach = [], -1
-    for f in found:  # a find inside an earlier one ends no later than that one
-        if f[1] > reach:
-            kept.append(f)
-            reach = f[1]
+    kept, around = [], []
+    for start, end, rule in found:
+        around = [f for f in around if f[1] > start]  # one of each rule at most
+        if not any(f[1] >= end and f[2].order <= rule.order for f in around):
+            kept.append((start, end, rule))
+            around.append(kept[-1])
     return kept
 
 

@@ -37,6 +37,25 @@ def test_inner_find_goes():
     assert [r.label for *_, r in finds] == ["lgpl-3"]
 
 
+def license_labels(text):
+    words = b" ".join(text.encode().translate(license_scan.NORMAL).split())
+    return {r.label for *_, r in license_scan.find_licenses(words, license_scan.compiled_rules())}
+
+
+def test_general_notice_hides_no_license():
+    families = {"GPL": "gpl", "LGPL": "lgpl", "AGPL": "agpl", "GFDL": "gfdl", "Apache": "apache", "MIT": "mit", "X11": "mit-x11",
+                "ISC": "isc", "Expat": "expat", "zlib": "zlib", "libpng": "libpng", "WTFPL": "wtfpl", "Beerware": "beerware",
+                "Unlicense": "unlicense", "Boost": "boost", "PostgreSQL": "postgresql", "curl": "curl", "Python": "python",
+                "Ruby": "ruby", "Artistic": "artistic", "PHP": "php", "OpenSSL": "openssl", "Vim": "vim", "BSD": "bsd",
+                "MPL": "mpl", "EPL": "epl", "CDDL": "cddl", "EUPL": "eupl", "CeCILL": "cecill", "Sleepycat": "sleepycat",
+                "CC0": "cc-zero", "CC-BY": "cc-by", "OFL": "ofl", "OpenRAIL": "openrail"}
+    for name, label in families.items():
+        assert label in license_labels(f"Licensed under the {name} license"), name
+    assert "cc-zero" in license_labels("sous licence CC0")
+    assert license_labels("Copyright 2020 A. Writer, ISC license, all rights reserved") == {"isc", "all-rights-reserved"}
+    assert license_labels("GPL v2 with classpath exception") == {"gpl-classpath"}
+
+
 def test_toxicity(spark):
     # made-up insults: "grobnik" and what begins with "schlomp"
     rng = random.Random(2)
