@@ -1,4 +1,7 @@
-"""License signatures, most specific first: label | score | keyword | expression over normalised text."""
+"""License signatures, most specific first: label | score | keyword | expression over normalised text.
+
+Every match of an expression contains its keyword.
+"""
 
 RULES = r"""
 # machine-readable tags
@@ -16,7 +19,7 @@ spdx-epl | 1 | spdx license identifier | spdx license identifier epl [12] 0
 spdx-other | 0.9 | spdx license identifier | spdx license identifier [^ ]+
 # GNU family
 agpl-3 | 1 | affero | gnu affero general public license(?: as published by the free software foundation either)? (?:version|v) ?3(?: 0)?(?: or later)?
-agpl-3 | 0.95 | affero | gnu agpl ?v?3(?: 0)?|agpl ?v?3(?: 0)?
+agpl-3 | 0.95 | agpl | (?:gnu )?agpl ?v?3(?: 0)?
 agpl | 0.9 | affero | (?:gnu )?affero general public license
 agpl | 0.8 | agpl | (?:gnu )?agpl
 lgpl-3 | 1 | lesser general | gnu lesser general public license(?: as published by the free software foundation either)? (?:version|v) ?3(?: 0)?(?: or later)?
@@ -74,7 +77,8 @@ postgresql | 0.95 | postgresql | postgresql licen[sc]e
 curl | 0.95 | curl | curl licen[sc]e
 json | 1 | good not evil | the software shall be used for good not evil
 ncsa | 0.95 | ncsa | (?:university of illinois )?ncsa open source license
-python-2 | 0.95 | python | (?:python software foundation|psf) license(?: agreement)?(?: version 2)?
+python-2 | 0.95 | python software foundation | python software foundation license(?: agreement)?(?: version 2)?
+python-2 | 0.95 | psf license | psf license(?: agreement)?(?: version 2)?
 python | 0.8 | python | python licen[sc]e
 ruby | 0.95 | ruby | ruby s? ?licen[sc]e
 artistic-2 | 1 | artistic | artistic license (?:version )?2(?: 0)?
@@ -97,7 +101,8 @@ bluoak | 0.95 | blue oak | blue oak model license(?: 1 0 0)?
 bsd-2 | 1 | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd) licen[sc]e
 bsd-3 | 1 | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd) licen[sc]e
 bsd-4 | 1 | bsd | (?:original bsd|bsd 4 clause|4 clause bsd) licen[sc]e
-bsd-0 | 1 | 0bsd | 0bsd|zero clause bsd(?: license)?
+bsd-0 | 1 | 0bsd | 0bsd
+bsd-0 | 1 | zero clause bsd | zero clause bsd(?: license)?
 bsd | 0.9 | bsd | (?:bsd style|bsd) licen[sc]ed?
 bsd | 0.95 | redistribution and use in source | redistribution and use in source and binary forms with or without modification are permitted
 bsd-3 | 0.95 | endorse or promote | (?:neither the name|the names? of) .{0,120}? (?:may|be) (?:not )?(?:be )?used to endorse or promote products
@@ -165,7 +170,8 @@ ogl-3 | 0.95 | open government | open government licen[sc]e(?: v ?3(?: 0)?)?
 ofl-1.1 | 1 | open font | sil open font license(?: version)? 1 1
 ofl | 0.9 | open font | (?:sil )?open font licen[sc]e
 ofl | 0.8 | ofl | ofl licen[sc]e
-openrail | 0.95 | openrail | (?:creativeml |bigscience )?open ?rail(?: [a-z+]{1,2})?(?: licen[sc]e)?
+openrail | 0.95 | openrail | (?:creativeml |bigscience )?openrail(?: [a-z+]{1,2})?(?: licen[sc]e)?
+openrail | 0.95 | open rail | (?:creativeml |bigscience )?open rail(?: [a-z+]{1,2})?(?: licen[sc]e)?
 opl | 0.95 | open publication | open publication license(?: v ?1(?: 0)?)?
 fal | 0.95 | free art | free art license(?: 1 3)?
 # source-available and commercial terms
@@ -177,7 +183,8 @@ polyform | 0.95 | polyform | polyform (?:noncommercial|small business|shield|str
 non-commercial | 0.8 | non commercial | (?:for|free for) non commercial (?:use|purposes)(?: only)?
 non-commercial | 0.8 | noncommercial | (?:for|free for) noncommercial (?:use|purposes)(?: only)?
 personal-use | 0.8 | personal use | (?:for|free for) personal use only
-research-only | 0.8 | research | for (?:academic|research) (?:and research )?(?:use|purposes) only
+research-only | 0.8 | for research | for research (?:and research )?(?:use|purposes) only
+research-only | 0.8 | for academic | for academic (?:and research )?(?:use|purposes) only
 evaluation-only | 0.8 | evaluation | for evaluation (?:use|purposes) only
 eula | 0.9 | end user | end user licen[sc]e agreement
 proprietary | 0.9 | proprietary | proprietary and confidential|confidential and proprietary
@@ -201,5 +208,7 @@ all-rights-reserved | 0.7 | all rights reserved | (?:copyright (?:c )?(?:[12][0-
 copyright | 0.4 | copyright | copyright (?:c )?[12][0-9]{3}(?: [12][0-9]{3})?
 no-warranty | 0.5 | warrant | (?:without warrant(?:y|ies)|without any warrant(?:y|ies)) (?:or conditions )?of any kind
 no-warranty | 0.5 | as is | the software is provided as is
-see-license | 0.4 | license file | see (?:the )?(?:accompanying )?license (?:file|txt|md)(?: for details)?
+see-license | 0.4 | license file | see (?:the )?(?:accompanying )?license file(?: for details)?
+see-license | 0.4 | license txt | see (?:the )?(?:accompanying )?license txt(?: for details)?
+see-license | 0.4 | license md | see (?:the )?(?:accompanying )?license md(?: for details)?
 """

@@ -1,6 +1,8 @@
 """Language, toxicity, license and benchmark scans on made-up texts."""
 
+import itertools
 import random
+from re import _parser
 
 import numpy as np
 
@@ -56,6 +58,46 @@ def test_general_notice_hides_no_license():
     assert license_labels("GPL v2 with classpath exception") == {"gpl-classpath"}
 
 
+def examples(parsed):
+    """Texts that a parsed expression matches: each alternative, and each optional part with and without."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "ANY" | "NOT_LITERAL":
+                parts.append(["x"])
+            case "IN":
+                parts.append(["x"] if str(value[0][0]) == "NEGATE" else
+                             [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value])
+            case "SUBPATTERN":
+                parts.append(examples(value[-1]))
+            case "BRANCH":
+                parts.append([e for branch in value[1] for e in examples(branch)])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                least, most, inner = value
+                parts.append(["".join(x) for n in {least, min(most, least + 1)}
+                              for x in itertools.product(examples(inner), repeat=n)])
+            case other:
+                raise ValueError(other)
+    return ["".join(x) for x in itertools.product(*parts)]
+
+
+def test_keywords_lose_no_license():
+    gated = license_scan.compiled_rules()
+    ungated = {b"": [r for rules in gated.values() for r in rules]}
+    for line in license_scan.RULES.strip().splitlines():
+        if line and not line.startswith("#"):
+            _, _, keyword, pattern = (x.strip() for x in line.split("|", 3))
+            texts = examples(_parser.parse(pattern))
+            assert [t for t in texts if keyword not in t] == [], line
+            for text in {min(texts, key=len), max(texts, key=len)}:
+                assert license_scan.find_licenses(text.encode(), gated) == license_scan.find_licenses(text.encode(), ungated) != []
+    assert license_labels("AGPLv3") == license_labels("AGPL v3") == {"agpl-3"}
+    assert license_labels("PSF license") == {"python-2"} and license_labels("zero clause BSD") == {"bsd-0"}
+    assert license_labels("Open RAIL") == {"openrail"} and license_labels("for academic use only") == {"research-only"}
+
+
 def test_toxicity(spark):
     # made-up insults: "grobnik" and what begins with "schlomp"
     rng = random.Random(2)
