@@ -31,69 +31,120 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
               "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou", "#": "aeiou", "%": "aeiou"}
 #: Costs of reading a sign as a letter, and of skipping a look-alike, another mark, or a repeated letter.
 REPLACED, SKIPPED, MARK, REPEATED = 0.5, 14.0, 0.5, 4.0
+#: Look-alikes that may be punctuation before the first or after the last letter, and the cost of skipping them there.
+PUNCTUATION, OUTSIDE = "!|+(*#%", 4.0
+#: Look-alikes that are never skipped.
+NO_MARKS = "@$€"
 #: A word is disguised if signs stand among or before its letters, or a letter comes three times in a row.
 SIGNS = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$|]+[^\W\d_]{2}")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7, 8)
 A = 27  # a to z, and 0 for a word's border
+CONTEXT = 4
 
 
-def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log probability of each letter after two others, shape (27, 27, 27), from every whole text of `docs`."""
+@dataclass
+class CharacterModel:
+    """Log probability of each letter after the `CONTEXT` letters before it."""
+
+    row: np.ndarray  # for each context; one that the corpus lacks has the row of its last letters
+    logs: np.ndarray
+
+
+def character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
+    """Which letters follow which in every whole text of `docs`; shorter contexts smooth the longer ones."""
     letter = np.zeros(256, np.int64)
     letter[97:123] = letter[65:91] = np.arange(1, A)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(A ** 3, np.int64)
+        total = np.zeros(A ** (CONTEXT + 1), np.int64)
         for batch in batches:
-            for _, data, _ in byte_slices(batch.column(0)):
-                x = np.concatenate([[0, 0], letter[data], [0]])
-                codes = (x[:-2] * A + x[1:-1]) * A + x[2:]
-                total += np.bincount(codes, minlength=A ** 3)
+            for _, data, _ in byte_slices(batch.column(0), 4 << 20):
+                x = np.concatenate([[0] * CONTEXT, letter[data], [0]])
+                codes = np.zeros(len(x) - CONTEXT, np.int64)
+                for place in range(CONTEXT + 1):
+                    codes = codes * A + x[place:place + len(codes)]
+                total += np.bincount(codes, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
 
-    counts = np.zeros(A ** 3)
-    rows = docs.select(text_col).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n")).collect()
-    for code, n in rows:  # at most 27 ** 3
-        counts[code] = n
-    counts = counts.reshape(A, A, A) + 0.1
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+    counted = docs.select(text_col).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    codes, n = counted.toPandas().to_numpy(np.int64).reshape(-1, 2).T  # at most 27 ** 5, in practice a hundredth
+    rates = np.full((1, A), 1 / A)
+    for length in range(CONTEXT):
+        counts = np.bincount(codes % A ** (length + 1), n, A ** (length + 1)).reshape(-1, A)
+        rates = smoothed(counts, np.tile(rates, (len(counts) // len(rates), 1)))
+    seen, place = np.unique(codes // A, return_inverse=True)
+    counts = np.bincount(place * A + codes % A, n, len(seen) * A).reshape(-1, A)
+    row = np.arange(A ** CONTEXT) % len(rates)
+    longest = smoothed(counts, rates[row[seen]])
+    row[seen] = len(rates) + np.arange(len(seen))
+    return CharacterModel(row.astype(np.int32), np.log(np.concatenate([rates, longest])).astype(np.float32))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised word, in lower case."""
-    states = {(0, 0): (0.0, "")}
+def smoothed(counts: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Rates from counts, to which shorter contexts' `rates` add the weight of five letters."""
+    return (counts + 5 * rates) / (counts.sum(axis=1, keepdims=True) + 5)
+
+
+def restore(text: str, model: CharacterModel) -> str:
+    """The likeliest reading of a disguised word, or of letters spaced apart, in lower case.
+
+    A space is a border between words or nothing, as the character model has it.
+    """
+    text = text.lower()
+    inner = [i for i, sign in enumerate(text) if sign.isalnum()] or [len(text)]
+    drawn_out = {m[1] for m in DRAWN_OUT.finditer(text.replace(" ", ""))}
+    states: dict[int, tuple[float, tuple]] = {0: (0.0, ())}  # by the last letters: score, and letters read
     before = ""
-    for sign in word.lower().rstrip("!?.,;:*#%&$'\"()"):
-        options = [(sign, 0.0)] if sign.isalpha() else [(x, REPLACED) for x in LOOKALIKES.get(sign, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, read) in states.items():
+    for i, sign in enumerate(text):
+        if sign.isalpha() or sign == " ":
+            options = [(sign, 0.0)]
+        else:
+            options = [(x, REPLACED) for x in LOOKALIKES.get(sign, "")]
+        if sign == " ":
+            skip = 0.0
+        elif sign in NO_MARKS:
+            skip = math.inf
+        elif sign.isalpha():
+            skip = REPEATED if sign == before and sign in drawn_out else math.inf
+        elif sign not in LOOKALIKES:
+            skip = MARK
+        else:
+            skip = OUTSIDE if sign in PUNCTUATION and not inner[0] <= i <= inner[-1] else SKIPPED
+        after: dict[int, tuple[float, tuple]] = {}
+        for last, (score, read) in states.items():
+            logs = model.logs[model.row[last]]
             for letter, cost in options:
                 c = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                new = score - cost + model[a, b, c], read + letter
-                if (b, c) not in after or new > after[b, c]:
-                    after[b, c] = new
-            if not sign.isalpha() or sign == before:
-                new = score - (REPEATED if sign == before else SKIPPED if sign in LOOKALIKES else MARK), read
-                if (a, b) not in after or new > after[a, b]:
-                    after[a, b] = new
-        states, before = after, sign
-    return max((score + model[a, b, 0], read) for (a, b), (score, read) in states.items())[1]
-
-
-def word_features(token: str, model: np.ndarray) -> list[str]:
+                state, new = (last * A + c) % A ** CONTEXT, score - cost + float(logs[c])
+                if state not in after or new > after[state][0]:
+                    after[state] = new, (read, letter)
+            if skip < math.inf and (last not in after or score - skip > after[last][0]):
+                after[last] = score - skip, read
+        states, before = after, before if sign == " " else sign
+    read = max(((score + float(model.logs[model.row[last], 0]), read) for last, (score, read) in states.items()),
+               key=lambda x: x[0])[1]
+    letters = []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def word_features(token: str, model: CharacterModel) -> list[str]:
     """Words in a token, as written and restored, and their beginnings."""
     lower = token.lower()
     words = [lower] if lower.isalpha() else LETTERS.findall(lower)
-    if DRAWN_OUT.search(lower) or (len(words) != 1 or words[0] != lower) and SIGNS.search(lower):
+    if DRAWN_OUT.search(lower) or words != [lower] and SIGNS.search(lower):
         words = [*words, restore(token, model)]
-    return [f for w in words for f in (w + "|", *[w[:n] for n in PREFIXES if len(w) >= n])]
+    return [f for w in words if w for f in (w + "|", *[w[:n] for n in PREFIXES if len(w) >= n])]
 
 
-def tokens_by_text(column: pa.Array, features: Callable[[str], object]) -> Iterator[list]:
-    """For each text, the non-empty `features` of its distinct tokens; letters spaced apart are one token."""
+def tokens_by_text(column: pa.Array, features: Callable[[str], object], model: CharacterModel) -> Iterator[list]:
+    """For each text, the non-empty `features` of its distinct tokens and of the words in letters spaced apart."""
+    read = lru_cache(1 << 14)(lambda run: restore(run, model).split())
     for _, data, offsets in byte_slices(column, 2 << 20):
         text = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
         parts = pc.ascii_split_whitespace(text)
@@ -107,12 +158,12 @@ def tokens_by_text(column: pa.Array, features: Callable[[str], object]) -> Itera
         hits, alone = telling[codes], single[codes]
         for a, b in zip(ends, ends[1:], strict=False):
             found = [known[i] for i in np.unique(codes[a:b][hits[a:b]])]
-            edges = np.flatnonzero(np.diff(alone[a:b].astype(np.int8), prepend=0, append=0))
-            for start, end in edges.reshape(-1, 2):
-                if end - start >= 4:
-                    spaced = "".join(names[i] for i in codes[a + start:a + end])
-                    if more := features(spaced):
-                        found.append(more)
+            edges = np.flatnonzero(np.diff(alone[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            spaced = {w for start, end in edges if end - start > 1
+                      for w in read(" ".join(names[i] for i in codes[a + start:a + end]))}
+            if spaced:
+                spaced -= {names[i] for i in np.unique(codes[a:b])}
+            found.extend(f for w in sorted(spaced) if (f := features(w)))
             yield found
 
 
@@ -120,7 +171,7 @@ def tokens_by_text(column: pa.Array, features: Callable[[str], object]) -> Itera
 class ToxicityModel:
     """What labelled texts say: how many toxic and clean ones hold a feature, and a logistic curve over the sum."""
 
-    characters: np.ndarray
+    characters: CharacterModel
     toxic: int
     clean: int
     counts: dict[str, tuple[int, int]] = field(default_factory=dict)
@@ -138,7 +189,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * (evidence - self.middle)))))
 
 
-def fit_toxicity(docs: DataFrame, labelled: DataFrame, characters: np.ndarray, sample: int = 10_000,
+def fit_toxicity(docs: DataFrame, labelled: DataFrame, characters: CharacterModel, sample: int = 10_000,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from the texts of `docs` whose ids `labelled` marks 0 or 1, about `sample` of them picked by a hash."""
     rows = labelled.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -153,7 +204,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, characters: np.ndarray, s
         totals = Counter(), Counter()
         features = lru_cache(1 << 17)(lambda token: word_features(token, characters))
         for batch in batches:
-            for found, y in zip(tokens_by_text(batch.column(0), features), batch.column(1).to_pylist(), strict=True):
+            for found, y in zip(tokens_by_text(batch.column(0), features, characters), batch.column(1).to_pylist(), strict=True):
                 totals[y].update(set().union(*found))
         names = list(totals[0].keys() | totals[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(
@@ -172,7 +223,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, characters: np.ndarray, s
         for batch in batches:
             ys = batch.column(1).to_pylist()
             sums = [sum(max(model.weight(t - y, c - 1 + y) for t, c in token) for token in found)
-                    for found, y in zip(tokens_by_text(batch.column(0), features), ys, strict=True)]
+                    for found, y in zip(tokens_by_text(batch.column(0), features, characters), ys, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(sums, pa.float64()), batch.column(1)], ["x", "y"])
 
     points = texts.mapInArrow(weigh, "x double, y int").toPandas()
@@ -207,7 +258,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             return max((weights.get(f, 0.0) for f in word_features(token, model.characters)), default=0.0)
 
         for batch in batches:
-            scores = np.array([model.probability(sum(f)) for f in tokens_by_text(batch.column(0), token_weight)])
+            scores = np.array([model.probability(sum(f)) for f in tokens_by_text(batch.column(0), token_weight, model.characters)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))],
                 [*batch.schema.names[1:], "score", "predicted"])

@@ -5,6 +5,7 @@ import random
 from re import _parser
 
 import numpy as np
+import pyarrow as pa
 
 from dealclock.llm import decontaminate, language_id, license_scan, toxicity
 
@@ -113,6 +114,11 @@ def test_toxicity(spark):
     tests = ["lando merga GR0BNIK tolsi schlompxy", "g r o b n i k and schlooompa", "lando merga tolsi", None, ""]
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model)
     assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1, 1, 0, 0, 0]
+    # letters spaced apart are read as words, also behind other ones
+    for text, words in {"a g r o b n i k": "a grobnik", "m e r g a g r o b n i k": "merga grobnik", "v u s": "vus"}.items():
+        assert toxicity.restore(text, model.characters) == words
+    found, = toxicity.tokens_by_text(pa.array(["what m e r g a g r o b n i k"]), lambda t: t, model.characters)
+    assert {"what", "merga", "grobnik"} <= set(found)
 
 
 def test_benchmark_leaks(spark):
