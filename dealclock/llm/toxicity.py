@@ -35,8 +35,10 @@ REPLACED, SKIPPED, MARK, REPEATED = 0.5, 14.0, 0.5, 4.0
 PUNCTUATION, OUTSIDE = "!|+(*#%", 4.0
 #: Look-alikes that are never skipped.
 NO_MARKS = "@$€"
-#: A word is disguised if signs stand among or before its letters, or a letter comes three times in a row.
-SIGNS = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$|]+[^\W\d_]{2}")
+#: A word may be disguised if it holds a look-alike or marks among its letters, or a letter comes three times in a row.
+SIGNS = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]|" + r"[^\W\d_][\W\d_]+[^\W\d_]")
+#: Numbers and amounts are no words.
+NUMBER = re.compile(r"[^\w$@]*[$€]?\d[\d.,:/+-]*[%$€]?[^\w$@]*")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7, 8)
@@ -137,7 +139,7 @@ def word_features(token: str, model: CharacterModel) -> list[str]:
     """Words in a token, as written and restored, and their beginnings."""
     lower = token.lower()
     words = [lower] if lower.isalpha() else LETTERS.findall(lower)
-    if DRAWN_OUT.search(lower) or words != [lower] and SIGNS.search(lower):
+    if DRAWN_OUT.search(lower) or words != [lower] and SIGNS.search(lower) and not NUMBER.fullmatch(lower):
         words = [*words, restore(token, model)]
     return [f for w in words if w for f in (w + "|", *[w[:n] for n in PREFIXES if len(w) >= n])]
 

@@ -119,6 +119,10 @@ def test_toxicity(spark):
         assert toxicity.restore(text, model.characters) == words
     found, = toxicity.tokens_by_text(pa.array(["what m e r g a g r o b n i k"]), lambda t: t, model.characters)
     assert {"what", "merga", "grobnik"} <= set(found)
+    # look-alikes count at both ends of a word, where they may also be punctuation
+    for token, word in {"+olsi": "tolsi", "tols!": "tolsi", "(tolsi!": "tolsi", "grobnik!": "grobnik", "driga$$i": "drigassi",
+                        "$iga": "siga", "lando$$": "landoss"}.items():
+        assert word + "|" in toxicity.word_features(token, model.characters), token
 
 
 def test_benchmark_leaks(spark):
