@@ -6,8 +6,9 @@ differ by few edits soon read the same words at the same steps, so their edit
 distance becomes a Hamming distance between the words read.  Keys of a few
 sampled steps then find near-equal sequences; enough such keys, over the windows
 that cover an item, reach the wanted recall.  The walk runs from every word of
-every document at once.  Each find is confirmed by its exact edit distance in
-words, over the length of the item.
+every document at once.  Edits also leave some run of an item's words untouched:
+short items are found by such runs alone, and long ones by them too.  Each find
+is confirmed by its exact edit distance in words, over the length of the item.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealclock.llm.text_arrays import alphanumeric_words, words_of
+from dealclock.llm.text_arrays import alphanumeric_words, run_hashes, words_of
 
-#: Windows have 12 words; items with fewer have the longest of these windows that fit.
-WINDOWS = (12, 6, 3, 1)
-#: A longer item is covered by windows that start at every third word.
-STRIDE = 3
+#: Items of `LONG` words or more are covered by windows of `WINDOW` words, at every third word and at the end.
+LONG, WINDOW, STRIDE = 15, 12, 3
+#: Edits in up to a tenth of a long item's words leave at least so many in a row.
+LONG_RUN = 6
 SAMPLED = 5
 WALKS = 2
 #: Words of the benchmark that are searched in one pass over the documents.
@@ -43,17 +44,26 @@ def keys_needed(recall: float, edit_rate: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - agree) / WALKS)
 
 
+def untouched_run(words: int, edit_rate: float) -> int:
+    """Words in a row that the edits allowed in an item of so many words leave at least."""
+    edits = int(words * edit_rate)
+    return max(1, math.ceil((words - edits) / (edits + 1)))
+
+
 def walk_keys(codes: np.ndarray, starts: np.ndarray, window: int, keys: int) -> Iterator[np.ndarray]:
-    """Keys of the walks from `starts`, one array for each of `WALKS` times `keys` samples of steps."""
+    """Keys of the walks from `starts`, one array for each of `WALKS` times `keys` samples of steps.
+
+    A walk stays on the last word of its window.
+    """
     rng = np.random.default_rng(window)
     steps = max(1, 3 * window // 2)  # three quarters of the window, on average
-    padded = np.concatenate([codes, np.zeros(steps + 1, np.uint64)])
+    padded = np.concatenate([codes, np.zeros(window, np.uint64)])
     factors = np.random.PCG64(13).random_raw(SAMPLED) | np.uint64(1)
     for walk in range(WALKS):
         # one step from each fifth of the walk, so that the words differ
         samples = [[int((i + rng.random()) * steps / SAMPLED) for i in range(SAMPLED)] for _ in range(keys)]
         found = np.full((keys, len(starts)), walk * keys, np.uint64) + np.arange(keys, dtype=np.uint64)[:, None]
-        at = starts.copy()
+        at, last = starts.copy(), starts + (window - 1)
         for step in range(1 + max(s[-1] for s in samples)):
             word = padded[at]
             for key, sample in enumerate(samples):
@@ -61,6 +71,7 @@ def walk_keys(codes: np.ndarray, starts: np.ndarray, window: int, keys: int) ->
                     if sample[i] == step:
                         found[key] += word * factors[i]
             at += ((word >> np.uint64(32 * walk + step)) & np.uint64(1)).view(np.int64)
+            np.minimum(at, last, out=at)
         yield from found
 
 
@@ -86,29 +97,34 @@ class Benchmark:
     words: list[np.ndarray]
     text: np.ndarray  # all items, with gaps
     begins: np.ndarray
-    tables: dict[int, tuple[np.ndarray, ...]]  # window length: filter, sorted keys, item and offset of each key
+    tables: dict[int, tuple[np.ndarray, ...]]  # window or run length: filter, sorted keys, item and offset of each key
     keys: int
 
     @classmethod
-    def of(cls, ids: list, texts: list[str | None], keys: int) -> Benchmark:
+    def of(cls, ids: list, texts: list[str | None], keys: int, edit_rate: float) -> Benchmark:
         words = [w.codes[a:b] for w in words_of(pa.array(texts, pa.string()), alphanumeric_words())
                  for a, b in zip(w.bounds, w.bounds[1:], strict=False)]
         places: dict[int, list[tuple[int, int]]] = {}
         for item, w in enumerate(words):
             if len(w):
-                window = next(n for n in WINDOWS if n <= len(w))
-                places.setdefault(window, []).extend((item, at) for at in range(0, len(w) - window + 1, STRIDE))
+                run = LONG_RUN if len(w) >= LONG else min(WINDOW - 1, untouched_run(len(w), edit_rate))
+                places.setdefault(run, []).extend((item, at) for at in range(len(w) - run + 1))
+            if len(w) >= LONG:
+                end = len(w) - WINDOW
+                places.setdefault(WINDOW, []).extend((item, at) for at in sorted({*range(0, end, STRIDE), end}))
         tables = {}
-        gap = np.zeros(2 * WINDOWS[0], np.uint64)
+        gap = np.zeros(2 * WINDOW, np.uint64)
         text = np.concatenate([x for w in words for x in (w, gap)] or [gap])
         begins = np.cumsum([0] + [len(w) + len(gap) for w in words])
         for window, at in places.items():
             item, offset = np.array(at).T
-            found = np.concatenate(list(walk_keys(text, begins[item] + offset, window, keys)))
+            starts = begins[item] + offset
+            found = np.concatenate(list(walk_keys(text, starts, window, keys))) if window == WINDOW \
+                else run_hashes(text, window)[starts]
             order = np.argsort(found, kind="stable")
             bits = np.zeros(1 << FILTER_BITS, bool)
             bits[found >> np.uint64(64 - FILTER_BITS)] = True
-            tables[window] = (bits, found[order], *(np.tile(x, WALKS * keys)[order] for x in (item, offset)))
+            tables[window] = (bits, found[order], *(np.tile(x, len(found) // len(item))[order] for x in (item, offset)))
         return cls(ids, words, text, begins, tables, keys)
 
     def search(self, codes: np.ndarray, bounds: np.ndarray, edit_rate: float) -> dict[tuple[int, int], tuple[int, int]]:
@@ -116,14 +132,16 @@ class Benchmark:
         best: dict[tuple[int, int], tuple[int, int]] = {}
         seen = set()
         begins = self.begins
-        padded = np.concatenate([np.zeros(2, np.uint64), codes, np.zeros(WINDOWS[0] + 2, np.uint64)])
+        padded = np.concatenate([np.zeros(2, np.uint64), codes, np.zeros(WINDOW + 2, np.uint64)])
         for window, (bits, known, items, offsets) in self.tables.items():
-            for key in walk_keys(codes, np.arange(len(codes)), window, self.keys):
+            for key in walk_keys(codes, np.arange(len(codes)), window, self.keys) if window == WINDOW \
+                    else [run_hashes(codes, window)]:
                 hits = np.flatnonzero(bits[key >> np.uint64(64 - FILTER_BITS)])
                 first, last = (np.searchsorted(known, key[hits], side) for side in ("left", "right"))
                 at = np.repeat(hits, last - first)
                 entry = np.repeat(last - np.cumsum(last - first), last - first) + np.arange(len(at))
-                alike = self._windows_alike(padded, at, begins[items[entry]] + offsets[entry], window)
+                alike = self._windows_alike(padded, at, begins[items[entry]] + offsets[entry], window) \
+                    if window == WINDOW else np.ones(len(at), bool)
                 for place, found in zip(at[alike].tolist(), entry[alike].tolist(), strict=True):
                     item = int(items[found])
                     self._confirm(codes, bounds, place - int(offsets[found]), place, item, edit_rate, seen, best)
@@ -162,9 +180,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     """One row per document and benchmark item found in it: ids, `start_word` and `edits`.
 
     An item is found where at most `edit_rate` of its words are inserted, deleted
-    or replaced; words are compared without case and punctuation.  With edits in
-    up to a tenth of its words, it is found with a probability of at least
-    `recall`.  Null and empty texts and items find nothing; repeated items are
+    or replaced; words are compared without case and punctuation.  Items of fewer
+    than `LONG` words are always found, and so are longer ones with edits in up to
+    a tenth of their words; `recall` sets how many walks look for the others.  Null and empty texts and items find nothing; repeated items are
     reported each.  A benchmark of more than `PASS_WORDS` words is searched in
     several passes.
     """
@@ -194,7 +212,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     results = []
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        known = Benchmark.of([r.item for r in part], [r.text for r in part], keys)
+        known = Benchmark.of([r.item for r in part], [r.text for r in part], keys, edit_rate)
         results.append(docs.select(id_col, text_col).mapInArrow(finder(known), schema))
     out = results[0]
     for more in results[1:]:

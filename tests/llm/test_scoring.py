@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from dealclock.llm import decontaminate, language_id, license_scan, toxicity
+from dealclock.llm.text_arrays import alphanumeric_words, words_of
 
 WORDS = {"en": "the house and this with thing other which".split(), "de": "das und nicht eine schöne zeit über ich".split(),
          "ru": "это дом который очень хорошо время".split()}
@@ -143,6 +144,19 @@ def test_benchmark_leaks(spark):
     assert all(a == b for a, b in found) and len(found) >= 198
 
 
+def test_benchmark_items_of_every_length():
+    rng = random.Random(4)
+    for length in range(1, 41):
+        items = [[f"w{rng.randrange(10 ** 6)}" for _ in range(length)] for _ in range(60)]
+        known = decontaminate.Benchmark.of(list(range(60)), [" ".join(x) for x in items], 3, 0.2)
+        most = length // 5 if length < decontaminate.LONG else length // 10
+        for places in ([], range(most), rng.sample(range(length), most), [length * (i + 1) // (most + 1) for i in range(most)]):
+            texts = ["before " + " ".join("other" if i in places else w for i, w in enumerate(x)) + " after" for x in items]
+            words, = words_of(pa.array(texts), alphanumeric_words())
+            found = known.search(words.codes, words.bounds, 0.2)
+            assert {(i, i) for i in range(60)} <= found.keys(), (length, places)
+
+
 def test_edit_distance():
     item = np.arange(10)
     text = np.array([77, 0, 1, 2, 55, 3, 4, 6, 7, 8, 9, 88])  # one word more and one less
