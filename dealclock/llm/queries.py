@@ -14,8 +14,10 @@ from dealclock.llm import (
     license_scan,
     minhash_dedup,
     mixing,
+    nearest_vectors,
     sharding,
     substring_dedup,
+    token_alignment,
     token_file,
     toxicity,
 )
@@ -100,3 +102,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").filter(~held_out()),
                                   toxicity.character_model(docs))
     return toxicity.score_toxicity(docs, model, keep=["doc_id", held_out().alias("held_out")])
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def token_alignment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common its links between their ids are."""
+    aligned = token_alignment.align_tokens(
+        table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return (aligned.filter("row is not null").select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("sha"))
+            .join(token_alignment.link_support(aligned), "row", "left")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+                    F.coalesce("count_sum", F.lit(0)).alias("count_sum"), F.col("sha").alias("groups_sha256")))
