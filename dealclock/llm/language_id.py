@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Signs: 0 stands for anything but a letter, 1 to 26 for a to z, the others share the rest.
 SIGNS = 40
@@ -113,5 +114,5 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
                                              [*batch.schema.names[1:], "lang_pred", "score"])
 
     rows = docs.select(F.col(text_col).alias("_text"), *keep)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])
-    return rows.mapInArrow(identify, f"{fields}, lang_pred string, score double")
+    schema = T.StructType(rows.schema.fields[1:]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(identify, schema)

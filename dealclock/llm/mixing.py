@@ -43,9 +43,31 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_rep
         F.col("_limit"), F.coalesce(F.col("_final") * F.col("_w"), F.col("_limit"))).alias("target"))
 
 
-def copies_to_take(docs: DataFrame, weights: list[float], share: float = 1.5, max_repeat: float = 2.0,
-                   seed: int = 0, id_col: str = "doc_id", source_col: str = "source",
-                   size: Column | None = None) -> DataFrame:
+def _taken(docs: DataFrame, weights: list[float], share: float = 1.5, max_repeat: float = 2.0, seed: int = 0,
+           id_col: str = "doc_id", source_col: str = "source", size: Column | None = None) -> DataFrame:
+    """Each row of `docs` as the struct `doc`, with `size`, `source_size`, `target` and `copies`."""
+    sized = docs.select(
+        F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(source_col).isNull().alias("_null"),
+        F.coalesce(F.concat(F.lit("s"), F.col(source_col)), F.lit("")).alias("_source"),
+        (word_count(F.col("text")) if size is None else size).alias("size")).withColumn(
+        "class", F.floor(F.log2(F.col("size") + 1.0) * 4).cast("int")).withColumn(
+        "part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS)).cast("int"))
+    group = ["_source", "class", "part"]
+    groups = saved(sized.groupBy(*group, "_null").agg(F.count("*").alias("n"), F.sum("size").alias("size")))
+    targets = source_targets(groups.groupBy("_source", "_null").agg(F.sum("size").alias("source_size")),
+                             weights, share, max_repeat)
+    before = Window.partitionBy("_source").orderBy("class", "part").rowsBetween(Window.unboundedPreceding, -1)
+    laid = (groups.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(targets, "_source")
+            .select(*group, "before", "source_size", "target",
+                    F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")))
+    offset = F.pmod(F.xxhash64("_source", F.lit(seed + 1)), F.lit(1 << 20)) / float(1 << 20)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy("size", "id")) + F.col("before")
+    upto = lambda at: F.floor(at * F.col("rate") + F.col("offset"))
+    return (sized.join(laid, group).withColumn("at", position).withColumn("offset", offset)
+            .select("doc", "size", "source_size", "target", (upto(F.col("at")) - upto(F.col("at") - 1)).cast("int").alias("copies")))
+
+
+def copies_to_take(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """`docs` plus `size`, `source_size`, `target` and `copies`, the times the mix takes the document.
 
     Each document is expected target / source size times.  Documents of a source
@@ -53,32 +75,18 @@ def copies_to_take(docs: DataFrame, weights: list[float], share: float = 1.5, ma
     offset added, and a copy is taken for each whole number that is crossed.  So
     every size class is taken in proportion and a source's words come near its
     target.  A null source is a source of its own; a text without words has size
-    0 and is taken like the others.  Columns of those names are replaced.
+    0 and is taken like the others.  Equal sizes are laid out by id; rows equal in
+    both may swap places.  Columns of those four names are replaced, all others kept.
+
+    Options: `share` of all sizes to take, `max_repeat` of a source, `seed`,
+    `id_col`, `source_col`, and `size`, a column to use instead of the number of words.
     """
-    key = F.concat(F.lit("s"), F.col(source_col))
-    sized = (docs.drop("source_size", "target", "copies")
-             .withColumn("size", word_count(F.col("text")) if size is None else size)
-             .withColumn("_source", F.coalesce(key, F.lit("")))
-             .withColumn("_null", F.col(source_col).isNull())
-             .withColumn("_class", F.floor(F.log2(F.col("size") + 1.0) * 4).cast("int"))
-             .withColumn("_part", F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(PARTS)).cast("int")))
-    group = ["_source", "_class", "_part"]
-    groups = saved(sized.groupBy(*group, "_null").agg(F.count("*").alias("_n"), F.sum("size").alias("_size")))
-    targets = source_targets(groups.groupBy("_source", "_null").agg(F.sum("_size").alias("source_size")),
-                             weights, share, max_repeat)
-    before = Window.partitionBy("_source").orderBy("_class", "_part").rowsBetween(Window.unboundedPreceding, -1)
-    laid = (groups.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(targets, "_source")
-            .select(*group, "_before", "source_size", "target",
-                    F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("_rate")))
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed + 1)), F.lit(1 << 20)) / float(1 << 20)
-    position = F.row_number().over(Window.partitionBy(*group).orderBy("size", id_col)) + F.col("_before")
-    return (sized.join(laid, group).withColumn("_at", position).withColumn("_offset", offset)
-            .withColumn("copies", (F.floor(F.col("_at") * F.col("_rate") + F.col("_offset"))
-                                   - F.floor((F.col("_at") - 1) * F.col("_rate") + F.col("_offset"))).cast("int"))
-            .drop(*group, "_null", "_before", "_rate", "_at", "_offset"))
+    added = ["size", "source_size", "target", "copies"]
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in added]
+    return _taken(docs, weights, **options).select(*kept, *added)
 
 
 def mix_sources(docs: DataFrame, weights: list[float], **options) -> DataFrame:
-    """The mixed corpus: each document as often as `copies_to_take` says, with the columns of `docs`."""
-    taken = copies_to_take(docs, weights, **options).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mixed corpus: each document as often as `copies_to_take` says, with the columns of `docs` unchanged."""
+    taken = _taken(docs, weights, **options).filter("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

@@ -12,7 +12,7 @@ ROUNDS = 4
 WALK = 64
 
 
-def number_rows(df: DataFrame, key: str, order: list[str], groups: int = 4096) -> DataFrame:
+def number_rows(df: DataFrame, key: Column, order: list[Column], groups: int = 4096) -> DataFrame:
     """`df` plus `_row` (0, 1, 2, ... over all rows) and `_rows` (their number).
 
     Rows are dealt into `groups` by a hash of `key`, numbered inside their group
@@ -54,11 +54,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, seed: int = 0, id_col: st
 
     Shard sizes differ by one row at most, whatever the texts.  The place of row
     number i is computed from i, the row count and the seed alone.  Rows with a
-    null or repeated id are kept and placed too; equal rows may swap places.
-    Existing columns `shard` and `slot` are replaced.  An empty table stays empty.
+    null or repeated id are kept and placed too; rows with the same id may swap places.
+    Existing columns `shard` and `slot` are replaced, all others kept.  An empty table stays empty.
     """
-    rows = docs.drop("shard", "slot")
-    numbered = number_rows(rows, id_col, order or [id_col])
-    return (numbered.withColumn("_at", permuted(F.col("_row"), F.col("_rows"), seed))
-            .withColumn("shard", (F.col("_at") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_at") / shards).cast("long")).drop("_row", "_rows", "_at"))
+    field = lambda c: F.col("doc").getField(c)
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("doc"))  # so that its columns meet no others
+    numbered = number_rows(rows, field(id_col), [field(c) for c in order or [id_col]])
+    at = permuted(F.col("_row"), F.col("_rows"), seed)
+    return numbered.select("doc", at.alias("at")).select(
+        "doc.*", (F.col("at") % shards).cast("int").alias("shard"), F.floor(F.col("at") / shards).cast("long").alias("slot"))
