@@ -19,13 +19,18 @@ from dealclock.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty, or without a letter.
+    """Drop documents without a language (null, empty, or without a letter) and name the language of those that don't say it.
 
-    Where no document says its language, one stand-in profile takes every text with a letter.
+    A document's own `lang` stays.  Where no document says its language, one stand-in profile
+    takes every text with a letter, and `lang` stays null.
     """
-    profiles = language_id.fit_profiles(docs.filter(~held_out())) or {"any": np.ones(language_id.DIMENSIONS)}
-    return language_id.identify_language(docs, profiles, keep=docs.columns).filter("lang_pred != 'und'").select(
-        *docs.columns)
+    profiles = language_id.fit_profiles(docs.filter(~held_out()))
+    found = language_id.identify_language(docs, profiles or {"any": np.ones(language_id.DIMENSIONS)},
+                                          keep=[F.struct("*").alias("doc")]).filter("lang_pred != 'und'")
+    if not profiles:
+        return found.select("doc.*")
+    lang = F.coalesce("doc.lang", "lang_pred")
+    return found.select(*(lang.alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
