@@ -35,13 +35,17 @@ def unit_rows(flat: np.ndarray, n: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
+def pivot_distances(pivots: np.ndarray) -> np.ndarray:
+    """Distance of each pair of pivots.  Too large a distance only copies more, so very small ones are rounded up."""
+    return np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-12))
+
+
+def cells_of(units: np.ndarray, pivots: np.ndarray, between: np.ndarray, radius: float) -> np.ndarray:
     """For each vector and pivot: 2 for the vector's own cell, 1 for a cell it is copied to, else 0."""
     dots = units @ pivots.T
     home = dots.argmax(axis=1)
-    between = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)[home]
     # distance to the plane between the two pivots; the squares' difference is twice that of the dot products
-    to_plane = (dots.max(axis=1, keepdims=True) - dots) / np.maximum(between, 1e-12)
+    to_plane = (dots.max(axis=1, keepdims=True) - dots) / between[home]
     cells = (to_plane <= radius + SLACK).astype(np.int8)
     cells[np.arange(len(units)), home] = 2
     return cells
@@ -87,11 +91,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
                                  sum(len(p) == size for p in picked)) for size in {len(p) for p in picked}}
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        between = {size: pivot_distances(pivots) for size, pivots in by_length.items()}
         for batch in batches:
             for size, part in batch.groupby(batch["v"].map(len)):
                 pivots = by_length.get(size)
                 cells = np.full((len(part), 1), 2, np.int8) if pivots is None else cells_of(
-                    unit_rows(np.concatenate(part["v"].to_numpy()), len(part)), pivots, radius)
+                    unit_rows(np.concatenate(part["v"].to_numpy()), len(part)), pivots, between[size], radius)
                 row, cell = np.nonzero(cells)
                 yield pd.DataFrame({"rep": part["rep"].to_numpy()[row], "size": size, "cell": cell,
                                     "own": cells[row, cell] == 2})
