@@ -7,10 +7,12 @@
 2.  Documents with equal sets are one from here on.  In each bucket of equal
     bands, every document gets an edge to the smallest id only, so a bucket of n
     gives n - 1 edges.
-3.  The components of these edges are groups of candidates.  Their texts meet,
-    in blocks of bounded size, and links are confirmed on full sets.  A pair that
-    is already connected needs no test, so confirmed edges stay below the number
-    of documents.
+3.  Each document meets the texts at the other end of its edges, and links are
+    confirmed on full sets.  That settles groups of copies in time and copies that
+    grow with the group alone.
+4.  The components of all edges are groups of candidates.  Where confirmed links
+    leave a group in several classes, all documents outside its largest class are
+    compared with the whole group, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from dealclock.session import bounded_broadcast
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 SKETCH = 256
-#: Shingles and sketch values of one side of a block: 16 MB, and 8,000 documents at most.
-BLOCK_VALUES = 2_000_000
+#: Shingles and sketch values of one side of a block: 4 MB, and 2,000 documents at most.
+BLOCK_VALUES = 500_000
 
 #: Candidates (about 50 bytes each) that are broadcast to the texts at most; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -77,21 +79,19 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def confirmed_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Pairs of sets with 100 * intersection >= percent * union that connect all that such pairs connect.
+def confirmed_links(sets: list[np.ndarray], percent: int, left: np.ndarray, classes: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of a left and another set with 100 * intersection >= percent * union that connect all that such pairs connect.
 
-    With `side`, only pairs of different sides are looked at.  A pair is tested on
-    its full sets if the estimate from the sketches comes within four standard
-    errors of the limit.
+    Sets of one class are connected already.  A pair is tested on its full sets if
+    the estimate from the sketches comes within four standard errors of the limit.
     """
-    n, t = len(sets), percent / 100
+    t = percent / 100
     sketches = np.array([sketch(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
-    root = np.arange(n)
+    root = np.unique(classes, return_inverse=True)[1]
     links = []
-    for i in range(1, n):
-        open_ = np.flatnonzero((root[:i] != root[i]) & (np.minimum(sizes[:i], sizes[i]) >= t * np.maximum(
-            sizes[:i], sizes[i])) & (True if side is None else side[:i] != side[i]))
+    for i in np.flatnonzero(left):
+        open_ = np.flatnonzero(~left & (root != root[i]) & (np.minimum(sizes, sizes[i]) >= t * np.maximum(sizes, sizes[i])))
         if not len(open_):
             continue
         others = sketches[open_]
@@ -104,8 +104,8 @@ def confirmed_links(sets: list[np.ndarray], percent: int, side: np.ndarray | Non
             at = np.searchsorted(sets[i], sets[j])
             common = np.count_nonzero(sets[i][np.minimum(at, sizes[i] - 1)] == sets[j])
             if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                links.append((i, int(j)))
-                root[root == max(root[i], root[j])] = min(root[i], root[j])
+                links.append((int(i), int(j)))
+                root[root == root[j]] = root[i]
     return links
 
 
@@ -140,9 +140,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     banded = sets.select("rep", F.explode("bands").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("rep").alias("hub"), F.max("rep").alias("top")).filter("hub < top")
     stars = banded.join(hubs.select("bucket", "hub"), "bucket").filter("rep != hub")
-    near = connected_components(stars.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
-    near = near.unionByName(near.select(F.col("component").alias("id"), "component").distinct())
-    links = _confirm(texts, saved(near.join(sets.select(F.col("rep").alias("id"), "n"), "id")), shingle_words, percent)
+    stars = saved(stars.select("rep", "hub").distinct())
+    size = sets.select(F.col("rep").alias("id"), "n")
+    met = stars.select(F.col("hub").alias("group"), F.col("rep").alias("id"), F.lit(False).alias("left")).unionByName(
+        stars.select(F.col("hub").alias("group"), F.col("hub").alias("id"), F.lit(True).alias("left")).distinct())
+    links = saved(_links(texts, met.join(size, "id").withColumn("class", F.col("id")), shingle_words, percent))
+
+    def component(edges: DataFrame) -> DataFrame:
+        found = connected_components(edges)
+        return found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
+
+    near = saved(component(stars.select(F.col("rep").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("component", "group")
+                 .join(component(links).withColumnRenamed("component", "class"), "id", "left")
+                 .join(size, "id").withColumn("class", F.coalesce("class", "id")))
+    classes = near.groupBy("group", "class").agg(F.sum("n").alias("n"))
+    largest = classes.groupBy("group").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).filter(
+        "classes > 1")
+    apart = near.join(largest, "group").select("group", "id", "n", "class", "main", F.lit(False).alias("left"))
+    links = links.unionByName(_links(texts, apart.drop("main").unionByName(
+        apart.filter(F.col("class") != F.col("main")).drop("main").withColumn("left", F.lit(True))), shingle_words, percent))
     classes = (sets.select("h1", "h2", "n", "rep")
                .join(connected_components(links).withColumnRenamed("id", "rep"), "rep", "left")
                .select("h1", "h2", "n", F.coalesce("component", "rep").alias("component_id")))
@@ -152,29 +168,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _confirm(texts: DataFrame, near: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) inside the candidate groups `near` (id, component, n)."""
-    values = F.sum(F.col("n") + SKETCH)
-    sizes = near.groupBy("component").agg(F.ceil(values / BLOCK_VALUES).cast("int").alias("parts"))
-    # groups that fit into one block share bins; a larger one is cut into parts, and each pair of parts is a block
-    bins = 16 + 4 * (near.agg(values).first()[0] or 0) // BLOCK_VALUES
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    members = near.join(sizes, "component").withColumn("part", part).select(
-        "id", "component", "part",
-        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(-1 - F.col("component"))
-        .alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    dealt = members.select("id", "component", "part", "block", F.least("part", "other").alias("i"),
-                           F.greatest("part", "other").alias("j"))
+def _links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between the left and the other `members` of each group (group, id, n, class, left)."""
+    members = saved(members)
+    values = F.col("n") + SKETCH
+    parts = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, values)), F.lit(0)) / BLOCK_VALUES).cast("int")
+    sizes = members.groupBy("group").agg(parts(~F.col("left")).alias("parts"), parts(F.col("left")).alias("left_parts"))
+    # groups that fit into one block share bins; of a larger one, each part meets each part of the left side
+    bins = 16 + 4 * (members.agg(F.sum(values)).first()[0] or 0) // BLOCK_VALUES
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    dealt = (members.join(sizes, "group")
+             .withColumn("i", F.explode(F.when(F.col("left"), every("parts")).otherwise(own("parts"))))
+             .withColumn("j", F.explode(F.when(F.col("left"), own("left_parts")).otherwise(every("left_parts"))))
+             .select("id", "group", "class", "left", "i", "j", F.when(
+                 F.greatest("parts", "left_parts") == 1, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(-1 - F.col("group"))
+                 .alias("block")))
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("component", "ascending"), ("id", "ascending")])
-        ids, groups, parts = (block.column(c).to_numpy() for c in ("id", "component", "part"))
+        block = block.sort_by([("group", "ascending"), ("id", "ascending")])
+        ids, groups, classes = (block.column(c).to_numpy() for c in ("id", "group", "class"))
+        left = block.column("left").to_numpy()
         sets = list(shingle_sets(block.column("text"), shingle_words))
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(ids)]
-        pairs = []
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            side = parts[a:b] if (parts[a:b] != parts[a]).any() else None
-            pairs += [(ids[a + i], ids[a + j]) for i, j in confirmed_links(sets[a:b], percent, side)]
+        pairs = [(ids[a + i], ids[a + j]) for a, b in zip(cuts, cuts[1:], strict=False)
+                 for i, j in confirmed_links(sets[a:b], percent, left[a:b], classes[a:b])]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()),
                          "b": pa.array([p[1] for p in pairs], pa.int64())})
 

@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from dealclock.llm import embedding_join, minhash_dedup
 from dealclock.llm.embedding_join import near_vectors, spanning_edges
 from dealclock.llm.minhash_dedup import near_duplicates
 from dealclock.llm.substring_dedup import remove_repeated_passages
@@ -32,8 +34,21 @@ def edited_texts(seed):
     return texts
 
 
-def test_near_duplicates(make_docs):
-    docs = make_docs(edited_texts(1))
+def chain_of_texts(seed):
+    """Each text is the one before with six words in fifty replaced: neighbours are linked, most others are not."""
+    rng = random.Random(seed)
+    words, texts = [f"c{i}" for i in range(300)], []
+    for i in range(0, 300, 12):
+        words[i:i + 6] = [f"d{rng.random()}" for _ in range(6)]
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("block_values", [500_000, 3_000])
+def test_near_duplicates(make_docs, monkeypatch, block_values):
+    """Small blocks cut every group into parts."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_VALUES", block_values)
+    docs = make_docs([*edited_texts(1), *chain_of_texts(2)])
     sets = {}
     for r in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
@@ -65,7 +80,10 @@ def test_repeated_passages(make_docs):
     assert all(r.n_words == len(words[r.doc_id]) and r.n_words - r.n_removed == len(r.kept_text.split()) for r in got)
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("per_pivot", [8192, 3])
+def test_near_vectors(spark, monkeypatch, per_pivot):
+    """One pivot, and many."""
+    monkeypatch.setattr(embedding_join, "PER_PIVOT", per_pivot)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
     vectors = np.concatenate([base, base[:20] + rng.normal(size=(20, 8)) * 0.1, base[:5]]).astype(np.float32)
