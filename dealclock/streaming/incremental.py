@@ -1,38 +1,48 @@
 """Incremental maintenance of the deal tables as new batches of source rows arrive.
 
-* `merge_deal_snapshots` keeps a current-state deal table: a snapshot replaces
-  the stored row only when its date_modify is later, so the result does not
-  depend on batch order, and a replayed batch (recognised by its name in the
-  commit log) changes nothing.
-* `DealFactsRefresher` appends each batch to what it has stored and recomputes
-  deal facts only for deals touched by the batch -- a new snapshot, or a new entry on a task linked to the deal -- and
-  replaces exactly those rows (rewriting only their hash buckets), so after
-  all batches the table equals the deal facts computed on all rows at once.
+* `CurrentDeals` keeps the latest snapshot of each deal of each batch; the
+  latest of those is the current state, whatever the order of batches.
+* `DealFactsRefresher` recomputes deal facts only for deals touched by a batch --
+  a new snapshot, or a new entry on a task linked to the deal.  Each batch's
+  facts lie in a folder of their own and a deal's latest ones count, so after all
+  batches the table equals the deal facts computed on all rows at once.
+
+A batch that was written to its end is not written again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealclock.operators import extract
 from dealclock.sources.schemas import SOURCE_SCHEMAS
-from dealclock.streaming.keyed_table import KeyedTable
+from dealclock.streaming.batches import is_written, read_batches, write_batch
 
 DEAL_COLUMNS = [f.name for f in SOURCE_SCHEMAS["crm_deals"].fields]
 
 
-def latest_snapshots(df: DataFrame) -> DataFrame:
-    return extract.current_deals(df).select(*DEAL_COLUMNS)
+def ddl(columns: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
 
 
-def merge_deal_snapshots(table: KeyedTable, batch: DataFrame, batch_name: str) -> bool:
-    """Merge one batch of deal snapshots; False when the batch was already applied."""
-    if table.applied(batch_name):
-        return False
-    version = (table.latest_version() or 0) + 1
-    table.merge(batch.select(*DEAL_COLUMNS), version, latest_snapshots, note=batch_name)
-    return True
+class CurrentDeals:
+    """Current state of all deals from batches of their snapshots, in any order."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def apply(self, snapshots: DataFrame, batch: int | str) -> bool:
+        """Add one batch; False (and no change) when it was added before."""
+        if is_written(self.spark, self.folder, batch):
+            return False
+        write_batch(extract.current_deals(snapshots).select(*DEAL_COLUMNS), self.folder, batch)
+        return True
+
+    def current(self) -> DataFrame:
+        return extract.current_deals(read_batches(self.spark, self.folder, ddl(SOURCE_SCHEMAS["crm_deals"]))).select(*DEAL_COLUMNS)
 
 
 class DealFactsRefresher:
@@ -43,23 +53,21 @@ class DealFactsRefresher:
         self.start = start
         self.static = static  # deal_categories, deal_stages, deal_fields, field_enums, companies, task_links
         self.workdir = workdir
-        self.facts = KeyedTable(spark, f"{workdir}/deal_facts", ["deal_id"])
 
-    def _append(self, name: str, rows: DataFrame, version: int) -> DataFrame:
-        """Store a batch in a folder of its own, which a repeated run overwrites; returns all rows up to it."""
-        path = f"{self.workdir}/{name}"
-        rows.write.mode("overwrite").parquet(f"{path}/batch={version}")
-        return self.spark.read.parquet(path).filter(F.col("batch") <= version).drop("batch")
+    def _append(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the batch; returns all rows up to it."""
+        columns = SOURCE_SCHEMAS[name]
+        write_batch(rows.select(*columns.names), f"{self.workdir}/{name}", batch)
+        return read_batches(self.spark, f"{self.workdir}/{name}", ddl(columns)).filter(
+            F.col("batch").cast("int") <= batch).drop("batch")
 
-    def apply(self, new_deals: DataFrame, new_entries: DataFrame, batch_name: str) -> bool:
-        """Apply one batch; False (and no change) when it was applied before."""
-        if self.facts.applied(batch_name):
+    def apply(self, new_deals: DataFrame, new_entries: DataFrame, batch: int) -> bool:
+        """Apply batch number `batch` (ascending); False (and no change) when it was applied before."""
+        if is_written(self.spark, f"{self.workdir}/facts", batch):
             return False
-        version = (self.facts.latest_version() or 0) + 1
         links = self.static["task_links"]
-        deals_all = self._append("crm_deals_seen", new_deals.select(*DEAL_COLUMNS), version)
-        entries_all = self._append("time_entries_seen", new_entries.select(
-            *[f.name for f in SOURCE_SCHEMAS["time_entries"].fields]), version)
+        deals_all = self._append("crm_deals", new_deals, batch)
+        entries_all = self._append("time_entries", new_entries, batch)
 
         touched_by_entries = (new_entries.select("task_id").distinct()
                               .join(extract.single_link_tasks(links), "task_id").select("deal_id"))
@@ -73,16 +81,13 @@ class DealFactsRefresher:
             s["deal_fields"], s["field_enums"], s["companies"], links,
             entries_all.join(affected_tasks, "task_id", "left_semi"), start=self.start, check_keys=False,
         )
-        def combine(base: DataFrame) -> DataFrame:
-            # inside the touched buckets: recomputed rows replace every row of an affected deal,
-            # and an affected deal that no longer qualifies disappears
-            old = base.filter(F.col("_new").isNull()).join(affected, "deal_id", "left_anti")
-            return old.unionByName(base.filter(F.col("_new"))).drop("_new")
-
-        self.facts.merge(recomputed.withColumn("_new", F.lit(True)), version, combine, note=batch_name,
-                         touch=affected)
+        # a touched deal that no longer qualifies has no facts from this batch on
+        facts = recomputed.select("deal_id", F.struct(*extract.DEAL_FACT_COLUMNS).alias("facts"))
+        write_batch(affected.join(facts, "deal_id", "left"), f"{self.workdir}/facts", batch)
         return True
 
     def current(self) -> DataFrame:
-        cur = self.facts.current()
-        return cur.select(*extract.DEAL_FACT_COLUMNS) if cur is not None else None
+        """Facts of every deal as of the last batch that touched it; read from the batches' own files."""
+        facts = self.spark.read.parquet(f"{self.workdir}/facts")
+        return facts.groupBy("deal_id").agg(F.max_by("facts", F.col("batch").cast("int")).alias("facts")).filter(
+            "facts is not null").select("facts.*")

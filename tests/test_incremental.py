@@ -1,7 +1,11 @@
 import datetime as dt
 
-from dealclock.streaming.incremental import DEAL_COLUMNS, merge_deal_snapshots
-from dealclock.streaming.keyed_table import KeyedTable
+from pyspark.sql import functions as F
+
+from dealclock.operators import extract
+from dealclock.sources.tables import Sources
+from dealclock.streaming.batches import read_batches, write_batch
+from dealclock.streaming.incremental import CurrentDeals, DealFactsRefresher
 
 SCHEMA = ("deal_id long, category_id long, stage_id string, company_id long, assigned_by_id long, closed string, "
           "date_create timestamp_ntz, closedate timestamp_ntz, date_modify timestamp_ntz")
@@ -20,35 +24,38 @@ def test_merge_is_order_and_replay_independent(spark, tmp_path):
                spark.createDataFrame(rows[4:], SCHEMA)]
     results = []
     for order, name in (([0, 1, 2], "a"), ([2, 1, 0, 2, 1], "b")):
-        table = KeyedTable(spark, str(tmp_path / name), ["deal_id"], buckets=4)
-        applied = [merge_deal_snapshots(table, batches[i], f"batch-{i}") for i in order]
-        results.append(sorted(tuple(r) for r in table.current().select(*DEAL_COLUMNS).collect()))
+        table = CurrentDeals(spark, str(tmp_path / name))
+        assert table.current().count() == 0
+        applied = [table.apply(batches[i], i) for i in order]
+        results.append(sorted(tuple(r) for r in table.current().collect()))
         if name == "b":
             assert applied == [True, True, True, False, False]
     assert results[0] == results[1]
     assert {(r[0], r[2]) for r in results[0]} == {(1, "C1:WON"), (2, "C1:EXECUTING"), (3, "C1:LOSE")}
 
 
-def test_replayed_version_does_not_double_count(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    table = KeyedTable(spark, str(tmp_path / "sums"), ["k"], buckets=3)
-
-    def combine(df):
-        return df.groupBy("k").agg(F.sum("v").alias("v"))
-
-    b0 = spark.createDataFrame([("x", 1), ("y", 2)], "k string, v long")
-    b1 = spark.createDataFrame([("x", 10)], "k string, v long")
-    table.merge(b0, 0, combine)
-    table.merge(b1, 1, combine)
-    table.merge(b1, 1, combine)  # the same micro-batch re-run after its commit landed
-    assert {r.k: r.v for r in table.current().collect()} == {"x": 11, "y": 2}
-
-
-def test_merge_can_drop_touched_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "drop"), ["k"], buckets=2)
-    table.merge(spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k string, v long"), 1, lambda d: d)
-    gone = spark.createDataFrame([("x",), ("y",), ("z",)], "k string")
-    table.merge(spark.createDataFrame([], "k string, v long"), 2, lambda d: d.join(gone, "k", "left_anti"),
-                touch=gone)
-    assert table.current() is None or table.current().count() == 0
+def test_a_replayed_batch_overwrites_itself(spark, tmp_path):
+    folder = str(tmp_path / "sums")
+    for batch, value in ((0, 1), (1, 10), (1, 10)):
+        write_batch(spark.createDataFrame([("x", value)], "k string, v long"), folder, batch)
+    assert read_batches(spark, folder, "k string, v long").agg(F.sum("v")).first()[0] == 11
+    assert read_batches(spark, str(tmp_path / "none"), "k string, v long").count() == 0
+
+
+def test_refreshed_facts_equal_those_of_all_rows(spark, data_root, tmp_path):
+    s = Sources(spark, f"{data_root}/sf0.001")
+    names = ("deal_categories", "deal_stages", "deal_fields", "field_enums", "companies", "task_links")
+    refresher = DealFactsRefresher(spark, str(tmp_path), {t: s.table(t) for t in names})
+    # a snapshot that takes its deal out of the time window, delivered after one that is in it
+    first = s.crm_deals.filter("date_create >= '2025-02-01' and closed = 'Y'").orderBy("deal_id").limit(1)
+    moved = first.withColumns({c: F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz") for c in ("date_create", "closedate")}).withColumn(
+        "date_modify", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    half = lambda df, i: df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == i)
+    applied = [refresher.apply(half(s.crm_deals, i), half(s.time_entries, i), i) for i in (0, 1, 1)]
+    assert refresher.apply(moved, s.time_entries.limit(0), 2) and applied == [True, True, False]
+    want = extract.deal_facts(s.crm_deals.unionByName(moved), s.deal_categories, s.deal_stages, s.deal_fields, s.field_enums,
+                              s.companies, s.task_links, s.time_entries)
+    got = refresher.current().select(*extract.DEAL_FACT_COLUMNS)
+    want = want.select(*extract.DEAL_FACT_COLUMNS)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()
+    assert got.join(first, "deal_id").count() == 0
