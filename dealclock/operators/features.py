@@ -65,9 +65,15 @@ def fiscal_quarter(created: Column) -> Column:
     return F.concat(F.quarter(F.add_months(created, -1)).cast("string"), F.lit("T"))
 
 
+def label_number(label: Column) -> Column:
+    """A trimmed label as number, null if it is none.  (A cast alone reads '2024d' and '2024f' as numbers.)"""
+    trimmed = F.trim(label)
+    return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), trimmed.try_cast("double"))
+
+
 def declared_campaign(deals: DataFrame) -> DataFrame:
     """`deals` with the declared fiscal year as a number, the filing quarter and the month of creation."""
-    return (deals.withColumn("fiscal_year", F.trim("fiscal_year").try_cast("double"))
+    return (deals.withColumn("fiscal_year", label_number(F.col("fiscal_year")))
             .withColumn("fiscal_quarter", fiscal_quarter(F.col("created_on")))
             .withColumn("creation_month", F.month("created_on").cast("string")))
 

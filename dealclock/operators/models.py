@@ -21,12 +21,12 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealclock.operators.features import OTHER_GROUP, PLANNING_FEATURES
+from dealclock.operators.quantile_boosting import fit_quantiles, predict_quantiles
 
 CATEGORICAL = {"process", "fiscal_quarter", "creation_month", "owner_group"}
 
@@ -36,7 +36,7 @@ class ModelSpec:
     """A declared model configuration."""
 
     name: str
-    kind: str  # 'linear' | 'boosted' | 'forest'
+    kind: str  # 'linear' | 'boosted'
     features: tuple[str, ...] = tuple(PLANNING_FEATURES)
     rare_min: dict = field(default_factory=dict)  # categorical column -> minimum train rows
     params: dict = field(default_factory=dict)
@@ -51,8 +51,8 @@ BOOSTED = ModelSpec("boosted", "boosted", rare_min={"process": 100}, params=dict
     maxIter=300, stepSize=0.06, maxDepth=5, minInstancesPerNode=20, seed=42))
 CONTROL = ModelSpec("control", "boosted", features=tuple(PLANNING_FEATURES) + ("owner_group", "n_employees"),
                     params=dict(seed=42))
-QUANTILE_FOREST = ModelSpec("quantile_forest", "forest", rare_min={"process": 100}, params=dict(
-    numTrees=100, maxDepth=6, minInstancesPerNode=20, featureSubsetStrategy="onethird", seed=42))
+QUANTILE = ModelSpec("quantile", "boosted", rare_min={"process": 100})
+QUANTILE_COLUMNS = {"q10_min": 0.1, "q50_min": 0.5, "q90_min": 0.9}
 
 
 def with_seed(spec: ModelSpec, seed: int) -> ModelSpec:
@@ -116,11 +116,7 @@ def build_pipeline(spec: ModelSpec, train: DataFrame) -> Pipeline:
         for c in cats:
             max_card = max(max_card, train.select(c).distinct().count() + 2)
         bins = max(32, max_card)
-        if spec.kind == "boosted":
-            est = GBTRegressor(labelCol=spec.label, featuresCol="features", maxBins=bins, **spec.params)
-        else:
-            est = RandomForestRegressor(labelCol=spec.label, featuresCol="features", maxBins=bins,
-                                        leafCol="leaves", **spec.params)
+        est = GBTRegressor(labelCol=spec.label, featuresCol="features", maxBins=bins, **spec.params)
     stages.append(est)
     return Pipeline(stages=stages)
 
@@ -136,18 +132,14 @@ def predict_minutes(model: PipelineModel, rows: DataFrame, keep: list[str]) -> D
                       F.expm1("prediction").alias("prediction_min"))
 
 
-def leaf_quantile_table(model: PipelineModel, train: DataFrame, value: str = "minutes_total",
-                        quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
-    """Per (tree, leaf): quantiles of `value` among the training rows that fall in it."""
-    leaves = model.transform(train).select(
-        F.col(value), F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-    return leaves.groupBy("tree", "leaf").agg(F.percentile(value, list(quantiles)).alias("_q"))
+def fit_duration_quantiles(train: DataFrame, columns: dict[str, float], seed: int = 42, **params) -> dict[str, PipelineModel]:
+    """Boosted models of quantiles of log minutes, from the planning features: one for each named column."""
+    *prepare, estimator = build_pipeline(with_seed(QUANTILE, seed), train).getStages()
+    fitted = fit_quantiles(Pipeline(stages=prepare).fit(train), train, list(columns.values()), QUANTILE.label,
+                           estimator.getMaxBins(), seed=seed, **params)
+    return {name: fitted[q] for name, q in columns.items()}
 
 
-def forest_quantiles(model: PipelineModel, table: DataFrame, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Average over trees of the leaf quantiles of each row, sorted so q10 <= q50 <= q90."""
-    leaves = model.transform(rows).select(*keep, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-    avg = leaves.join(table, ["tree", "leaf"]).groupBy(*keep).agg(
-        F.avg(F.col("_q")[0]).alias("_a"), F.avg(F.col("_q")[1]).alias("_b"), F.avg(F.col("_q")[2]).alias("_c"))
-    s = F.array_sort(F.array("_a", "_b", "_c"))
-    return avg.select(*keep, s[0].alias("q10_min"), s[1].alias("q50_min"), s[2].alias("q90_min"))
+def predict_duration_quantiles(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """`deal_id` and the minutes of each quantile, in ascending order."""
+    return predict_quantiles(fitted, rows, "deal_id").select("deal_id", *(F.expm1(name).alias(name) for name in fitted))

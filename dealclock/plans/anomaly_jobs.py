@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dealclock.operators.extract import TARGET_PIPELINE
 from dealclock.operators import anomalies
 from dealclock.operators.distribution import ALL_LABEL, equal_width_histogram, grouped_with_total
 from dealclock.operators.gates import Criterion, gate, pass_if
@@ -13,9 +14,10 @@ from dealclock.operators.delivery import require_deliverable
 from dealclock.plans.context import context
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+def anomaly_scores(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                   pipeline: str = TARGET_PIPELINE) -> DataFrame:
     """Test deals with residual, process sigma, z and the three-sigma flag."""
-    ctx = context(spark, data_dir, start, seed)
+    ctx = context(spark, data_dir, start, seed, pipeline)
     return ctx.ws.materialize("anomaly_scores", lambda: anomalies.scores(ctx.predictions()))
 
 

@@ -36,17 +36,20 @@ def check_source_contracts(spark: SparkSession, data_dir: str, tables=CONTRACT_T
 
 class Context:
     def __init__(self, spark: SparkSession, data_dir: str, start: str | None = None,
-                 seed: int = DEFAULT_SEED, stamp: list | None = None):
+                 seed: int = DEFAULT_SEED, stamp: list | None = None, pipeline: str = extract.TARGET_PIPELINE):
         self.spark = spark
         self.stamp = stamp or input_stamp(spark, data_dir)
         self.data_dir = data_dir
         self.start = start or extract.DEFAULT_START
         self.seed = seed
         self.src = Sources(spark, data_dir)
-        self.ws = Workspace(spark, data_dir, self.stamp, start=self.start, seed=seed)
+        self.pipeline = pipeline
+        self.ws = Workspace(spark, data_dir, self.stamp, start=self.start, seed=seed, pipeline=pipeline)
 
     # phase 1 ----------------------------------------------------------------
     def deal_facts(self) -> DataFrame:
+        if self.pipeline != extract.TARGET_PIPELINE:  # all pipelines share one table
+            return context(self.spark, self.data_dir, self.start, self.seed).deal_facts()
         s = self.src
 
         def build() -> DataFrame:
@@ -61,7 +64,7 @@ class Context:
     def linked_entries(self) -> DataFrame:
         s = self.src
         return self.ws.materialize(
-            "linked_entries", lambda: extract.linked_entries(s.time_entries, s.task_links, self.start)
+            "linked_time_entries", lambda: extract.linked_entries(s.time_entries, s.task_links, self.start)
         )
 
     def current_deals(self) -> DataFrame:
@@ -70,7 +73,7 @@ class Context:
     # phase 3 ----------------------------------------------------------------
     def feature_table(self) -> DataFrame:
         def build():
-            ft = features.feature_table(self.deal_facts())
+            ft = features.feature_table(self.deal_facts(), self.pipeline)
             features.assert_no_forbidden(ft)
             return ft
         return self.ws.materialize("feature_table", build).select(*features.FEATURE_COLUMNS)
@@ -108,11 +111,10 @@ class Context:
             model = models.fit(models.with_seed(spec, self.seed), tr.filter(F.col("fold") != k))
             out = models.predict_minutes(model, tr.filter(F.col("fold") == k), ["deal_id", "fold", "minutes_total"])
         elif name == "pred_quantile":
-            tr = self.train()
-            model = models.fit(models.with_seed(models.QUANTILE_FOREST, self.seed), tr)
-            model.write().overwrite().save(self.ws.path("models/quantile_forest"))
-            table = self.ws.write("leaf_quantiles", models.leaf_quantile_table(model, tr))
-            out = models.forest_quantiles(model, table, self.test(), test_keep)
+            fitted = models.fit_duration_quantiles(self.train(), models.QUANTILE_COLUMNS, self.seed)
+            for column, model in fitted.items():
+                model.write().overwrite().save(self.ws.path(f"models/{column}"))
+            out = models.predict_duration_quantiles(fitted, self.test()).join(self.test().select(*test_keep), "deal_id")
         else:
             spec = {"pred_linear": models.LINEAR, "pred_boosted": models.BOOSTED,
                     "pred_control": models.CONTROL}[name]
@@ -153,7 +155,7 @@ class Context:
 
     def load_model(self, name: str):
         from pyspark.ml import PipelineModel
-        self.ensure_models(("pred_quantile" if name == "quantile_forest" else f"pred_{name}",))
+        self.ensure_models(("pred_quantile" if name in models.QUANTILE_COLUMNS else f"pred_{name}",))
         return PipelineModel.load(self.ws.path(f"models/{name}"))
 
 
@@ -161,11 +163,11 @@ _CONTEXTS: dict[tuple, Context] = {}
 
 
 def context(spark: SparkSession, data_dir: str, start: str | None = None,
-            seed: int = DEFAULT_SEED) -> Context:
-    """The context of these inputs; a new one, with fresh tables, once an input file has changed."""
+            seed: int = DEFAULT_SEED, pipeline: str = extract.TARGET_PIPELINE) -> Context:
+    """The context of these inputs and deals of `pipeline`; a new one, with fresh tables, once an input file has changed."""
     stamp = input_stamp(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, start or extract.DEFAULT_START, seed)
+    key = (spark.sparkContext.applicationId, data_dir, start or extract.DEFAULT_START, seed, pipeline)
     ctx = _CONTEXTS.get(key)
     if ctx is None or ctx.stamp != stamp:
-        ctx = _CONTEXTS[key] = Context(spark, data_dir, start, seed, stamp)
+        ctx = _CONTEXTS[key] = Context(spark, data_dir, start, seed, stamp, pipeline)
     return ctx

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,13 @@ from dealclock.operators import models
 from dealclock.operators.baselines import apply_baselines, fit_baselines
 from dealclock.operators.extract import TARGET_PIPELINE
 from dealclock.operators.features import PLANNING_FEATURES, declared_campaign, with_history
+from dealclock.operators.quantile_boosting import conformal_margin
 from dealclock.plans.context import context
 
-#: A process with fewer earlier deals takes its range from all of them.
-MIN_RANGE_ROWS = 30
+#: Ranges of fewer earlier deals are plain percentiles.
+MIN_MODEL_ROWS = 200
+#: The deals closed last that calibrate the others' ranges, and the most a range is widened, in log minutes.
+CALIBRATION_SHARE, MAX_MARGIN = 0.3, 5.0
 
 
 def open_deal_features(facts: DataFrame, past: DataFrame) -> DataFrame:
@@ -35,8 +41,7 @@ def open_deal_forecast(spark: SparkSession, data_dir: str, start: str | None = N
         ctx.ensure_models(("pred_boosted", "pred_quantile"))
         given = rows.select("deal_id", *PLANNING_FEATURES)
         expected = models.predict_minutes(ctx.load_model("boosted"), given, ["deal_id"])
-        ranges = models.forest_quantiles(ctx.load_model("quantile_forest"), ctx.ws.read("leaf_quantiles"), given,
-                                         ["deal_id"])
+        ranges = models.predict_duration_quantiles({c: ctx.load_model(c) for c in models.QUANTILE_COLUMNS}, given)
         medians = apply_baselines(rows, fit_baselines(ctx.train())).withColumnsRenamed(
             {"b1": "median_min", "minutes_total": "minutes_logged"})
         return medians.join(expected, "deal_id").join(ranges, "deal_id").select(
@@ -64,28 +69,48 @@ def campaign_workload_forecast(spark: SparkSession, data_dir: str, start: str |
     return campaign_workload(open_deal_forecast(spark, data_dir, start, seed))
 
 
+def calibrated_ranges(earlier: DataFrame, rows: DataFrame, coverage: float = 0.8, seed: int = 42) -> DataFrame:
+    """`deal_id`, `q10_min` and `q90_min` of `rows`, from the finished deals in `earlier`.
+
+    Boosted quantile models learn from the deals that closed first; the ranges are
+    then widened or narrowed so that they hold `coverage` of those closed last.
+    With fewer than `MIN_MODEL_ROWS` deals all get the percentiles of all, without any, null.
+    """
+    day = F.unix_date("closed_on")
+    n, last_day, *plain = earlier.agg(F.count("*"), F.percentile_approx(day, 1 - CALIBRATION_SHARE),
+                                      *(F.percentile_approx("minutes_total", q) for q in (0.1, 0.9))).first()
+    if n < MIN_MODEL_ROWS:
+        return rows.select("deal_id", *(F.lit(v).cast("double").alias(c) for c, v in zip(("q10_min", "q90_min"), plain, strict=True)))
+    fitted = models.fit_duration_quantiles(earlier.filter(day <= last_day), {"q10_min": 0.1, "q90_min": 0.9}, seed)
+    recent = earlier.filter(day > last_day)
+    margin = conformal_margin(models.predict_quantiles(fitted, recent, "deal_id").join(recent, "deal_id"),
+                              "q10_min", "q90_min", "y_log", coverage)
+    low, high = F.col("q10_min") - min(margin, MAX_MARGIN), F.col("q90_min") + min(margin, MAX_MARGIN)
+    return models.predict_quantiles(fitted, rows, "deal_id").select(
+        "deal_id", F.greatest(F.expm1(F.least(low, high)), F.lit(0.0)).alias("q10_min"),
+        F.expm1(F.greatest(low, high)).alias("q90_min"))
+
+
 def interval_recalibration(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
     """10-90 % duration range of each test deal, estimated anew for the quarter in which it was created.
 
-    A quarter's ranges are percentiles of the deals closed before its first day,
-    of the same process if it has at least `MIN_RANGE_ROWS` of them, else of all.
-    Each closed deal is repeated once per later quarter, so the work grows with
-    the deals and the length of the calendar, not with pairs of deals.
+    A quarter's ranges come from the deals closed before its first day (see
+    `calibrated_ranges`).  The quarters, four a year, are fitted side by side.
     """
     ctx = context(spark, data_dir, start, seed)
-    test = ctx.test().select("deal_id", "process", "minutes_total", F.trunc("created_on", "quarter").alias("_q"))
-    quarters = F.broadcast(test.select("_q").distinct())  # four a year
-    earlier = ctx.feature_table().select("process", "closed_on", "minutes_total").join(
-        quarters, F.col("closed_on") < F.col("_q"))
-    bounds = F.percentile("minutes_total", [0.1, 0.9])
-    overall = earlier.groupBy("_q").agg(bounds.alias("_all"))
-    by_process = earlier.groupBy("_q", "process").agg(bounds.alias("_own"), F.count("*").alias("_n")).filter(
-        F.col("_n") >= MIN_RANGE_ROWS)
-    ranged = test.join(overall, "_q", "left").join(by_process, ["_q", "process"], "left").withColumn(
-        "_r", F.coalesce("_own", "_all")).select(
-        "deal_id", F.concat(F.year("_q"), F.lit("Q"), F.quarter("_q")).alias("campaign"), "minutes_total",
-        F.col("_r")[0].alias("q10_min"), F.col("_r")[1].alias("q90_min"))
-    ranged = ranged.withColumn("inside", F.col("minutes_total").between(F.col("q10_min"), F.col("q90_min")))
+    first_day = F.trunc("created_on", "quarter")
+
+    def build() -> DataFrame:
+        finished, test = ctx.feature_table(), ctx.test()
+        days = [r[0] for r in test.select(first_day).distinct().collect()]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            parts = list(pool.map(lambda d: calibrated_ranges(finished.filter(F.col("closed_on") < F.lit(d)),
+                                                              test.filter(first_day == F.lit(d)), seed=seed), days))
+        return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], "deal_id long, q10_min double, q90_min double"))
+
+    ranged = ctx.test().select("deal_id", "minutes_total", F.concat(F.year("created_on"), F.lit("Q"), F.quarter("created_on"))
+                               .alias("campaign")).join(ctx.ws.materialize("recalibrated_ranges", build), "deal_id").withColumn(
+        "inside", F.col("minutes_total").between(F.col("q10_min"), F.col("q90_min")))
     coverage = ranged.groupBy("campaign").agg((F.avg(F.col("inside").cast("double")) * 100.0).alias("coverage_pct"))
-    return ranged.join(F.broadcast(coverage), "campaign").select(
+    return ranged.join(F.broadcast(coverage), "campaign").select(  # four rows a year
         "deal_id", "campaign", "minutes_total", "q10_min", "q90_min", "inside", "coverage_pct")

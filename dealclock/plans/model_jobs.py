@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dealclock.operators.extract import TARGET_PIPELINE
 from dealclock.operators import models
 from dealclock.operators.features import split_label
 from dealclock.operators.gates import Criterion, gate, pass_if
@@ -27,9 +28,10 @@ def linear_duration_model(spark: SparkSession, data_dir: str, start: str | None
         "deal_id", "minutes_total", "prediction_min")
 
 
-def boosted_duration_model(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+def boosted_duration_model(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                           pipeline: str = TARGET_PIPELINE) -> DataFrame:
     """Gradient-boosted trees on log minutes; test-year predictions."""
-    return context(spark, data_dir, start, seed).model_output("pred_boosted").select(
+    return context(spark, data_dir, start, seed, pipeline).model_output("pred_boosted").select(
         "deal_id", "minutes_total", "prediction_min")
 
 
@@ -39,16 +41,17 @@ def control_model(spark: SparkSession, data_dir: str, start: str | None = None,
         "deal_id", "minutes_total", "prediction_min")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                            pipeline: str = TARGET_PIPELINE) -> DataFrame:
     """Boosted predictions for every training deal from a model that never saw its customer."""
-    oof = context(spark, data_dir, start, seed).oof()
+    oof = context(spark, data_dir, start, seed, pipeline).oof()
     fold_mae = oof.groupBy("fold").agg(F.avg(F.abs(F.col("prediction_min") - F.col("minutes_total"))).alias("fold_mae"))
     return oof.join(F.broadcast(fold_mae), "fold").select("deal_id", "fold", "minutes_total", "prediction_min",
                                                           "fold_mae")
 
 
 def quantile_intervals(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
-    """Predicted 10/50/90 % quantiles of minutes per test deal (leaf quantiles of a forest)."""
+    """Predicted 10/50/90 % quantiles of minutes per test deal, by trees boosted on each quantile."""
     q = context(spark, data_dir, start, seed).model_output("pred_quantile")
     return q.select(
         "deal_id", "minutes_total", "q10_min", "q50_min", "q90_min",
@@ -160,9 +163,10 @@ def build_predictions_table(ctx) -> DataFrame:
     return ft.join(preds, "deal_id", "left").withColumn("split", split_label()).select(*PREDICTION_COLUMNS)
 
 
-def predictions_table(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42) -> DataFrame:
+def predictions_table(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
+                      pipeline: str = TARGET_PIPELINE) -> DataFrame:
     """OOF predictions for training deals, final predictions and intervals for test deals."""
-    ctx = context(spark, data_dir, start, seed)
+    ctx = context(spark, data_dir, start, seed, pipeline)
     out = ctx.predictions()
     if not ctx.ws.done("out/predictions"):
         ctx.ws.publish("predictions", out, ["split"])
@@ -179,23 +183,28 @@ def prediction_scatter_data(spark: SparkSession, data_dir: str, start: str | Non
 
 def customer_target_encoding(spark: SparkSession, data_dir: str, start: str | None = None, seed: int = 42,
                              leave_one_out: bool = False) -> DataFrame:
-    """Per fold: mean log target of each customer over the other folds (fit and eval roles)."""
-    ctx = context(spark, data_dir, start, seed)
-    tr = ctx.train_with_folds().select("deal_id", "company_id", "fold", "y_log")
+    """Per fold: mean log target of each customer over the other folds (fit and eval roles).
+
+    Deals without a customer take the mean of all fitted rows.  With `leave_one_out`
+    no row's value depends on its own target; it is null where no other row is left.
+    """
+    return customer_levels(context(spark, data_dir, start, seed).train_with_folds(), leave_one_out)
+
+
+def customer_levels(train: DataFrame, leave_one_out: bool = False) -> DataFrame:
+    """The encoding of `train` (deal_id, company_id, fold, y_log); see `customer_target_encoding`."""
+    tr = train.select("deal_id", "company_id", "fold", "y_log")
     rows = tr.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(3)))).withColumn(
         "role", F.when(F.col("fold") == F.col("k"), "eval").otherwise("fit"))
     fit_rows = rows.filter("role = 'fit'")
     enc = fit_rows.filter(F.col("company_id").isNotNull()).groupBy("k", "company_id").agg(
         F.sum("y_log").alias("_s"), F.count("*").alias("_n"))
-    glob = fit_rows.groupBy("k").agg(F.avg("y_log").alias("_g"))
+    glob = fit_rows.groupBy("k").agg(F.sum("y_log").alias("_all"), F.count("*").alias("_rows"))
     j = rows.join(enc, ["k", "company_id"], "left").join(F.broadcast(glob), "k")
-    own = F.when(F.col("role") == "fit", F.lit(1)).otherwise(F.lit(0))
-    if leave_one_out:
-        te = F.try_divide(F.col("_s") - own * F.col("y_log"), F.col("_n") - own)
-    else:
-        te = F.col("_s") / F.col("_n")
+    own = F.when(F.col("role") == "fit", F.lit(int(leave_one_out))).otherwise(F.lit(0))
+    mean = lambda total, n: F.try_divide(F.col(total) - own * F.col("y_log"), F.col(n) - own)
     value = F.when(F.col("company_id").isNull(),
-                   F.when(F.col("role") == "fit", F.col("_g"))).otherwise(te)
+                   F.when(F.col("role") == "fit", mean("_all", "_rows"))).otherwise(mean("_s", "_n"))
     return j.select(F.col("k").alias("fold"), "deal_id", "role", value.alias("customer_te"))
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from dealclock.operators.features import OTHER_GROUP, RARE_OWNER_MIN, TRAIN_LAST_YEAR, feature_table
+from dealclock.operators.features import OTHER_GROUP, RARE_OWNER_MIN, TRAIN_LAST_YEAR, feature_table, label_number
 from dealclock.plans.context import context
 
 
@@ -36,3 +36,10 @@ def test_owner_folding_fitted_on_train_rows(spark, sf001):
         else:
             assert r.owner_group == str(o)
     assert ft.filter(F.col("owner_group") == OTHER_GROUP).count() > 0
+
+
+def test_only_numbers_are_fiscal_years(spark):
+    labels = {" 2025 ": 2025.0, "2024d": None, "2024f": None, "n/a": None, "": None, None: None, "2025.0": 2025.0, "-1e3": -1000.0,
+              "NaN": None, "Infinity": None}
+    rows = spark.createDataFrame([(k,) for k in labels], "label string").select("label", label_number(F.col("label")).alias("n"))
+    assert {r.label: r.n for r in rows.collect()} == labels

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from dealclock.plans.forecast_jobs import campaign_workload, open_deal_features
+from dealclock.plans.forecast_jobs import calibrated_ranges, campaign_workload, open_deal_features
 from dealclock.plans.profitability_jobs import billing_outliers
 
 DAY = dt.date(2026, 3, 10)
@@ -52,3 +52,10 @@ def test_billing_outliers(spark):
     got = {r.company_id: r.kind for r in billing_outliers(spark.createDataFrame(
         rows, "company_id long, company_type string, worked double, billed double")).collect()}
     assert got == {100: "billed_too_little", 101: "billed_too_much", 102: "worked_not_billed", 103: "billed_not_worked"}
+
+
+def test_few_earlier_deals_give_plain_percentiles(spark):
+    earlier = spark.createDataFrame([(i, DAY, float(i)) for i in range(1, 101)], "deal_id long, closed_on date, minutes_total double")
+    rows = spark.createDataFrame([(1000,)], "deal_id long")
+    assert tuple(calibrated_ranges(earlier, rows).first()) == (1000, 10.0, 90.0)
+    assert tuple(calibrated_ranges(earlier.limit(0), rows).first()) == (1000, None, None)

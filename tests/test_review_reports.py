@@ -9,7 +9,8 @@ from statistics import stdev
 
 import pytest
 
-from dealclock.plans import anomaly_jobs, feature_jobs, mart_jobs, model_jobs
+from dealclock.operators import extract
+from dealclock.plans import anomaly_jobs, baseline_jobs, feature_jobs, mart_jobs, model_jobs, transfer_study
 from dealclock.plans.context import context
 
 TS = dt.datetime(2026, 5, 1, 12)
@@ -40,6 +41,11 @@ def folder(spark, tmp_path_factory):
                           ).write.parquet(f"{path}/expert_verdicts.parquet")
     for seed in (42, 7):
         write_outputs(spark, context(spark, path, seed=seed).ws)
+    write_outputs(spark, context(spark, path, pipeline="Bookkeeping").ws)
+    nothing = context(spark, path, pipeline="Annual accounts").ws
+    nothing.write("feature_table", context(spark, path).feature_table().limit(0))
+    context(spark, path).ws.write("deal_facts", spark.createDataFrame(
+        [], ", ".join(f"{c} string" for c in extract.DEAL_FACT_COLUMNS)))
     return path
 
 
@@ -164,6 +170,28 @@ def test_model_reports(spark, folder):
     assert {r.fold_mae for r in model_jobs.out_of_fold_predictions(spark, folder).collect()} == {0.0, 10.0}
 
 
+def test_transfer_study(spark, folder):
+    got = by(transfer_study.accounting_transfer_study(spark, folder, ("Tax filings", "Bookkeeping", "Annual accounts")), "pipeline")
+    b1 = by(baseline_jobs.baseline_test_scoreboard(spark, folder), "baseline")["b1"].mae
+    for name in ("Tax filings", "Bookkeeping"):
+        r = got[name]
+        assert (r.n_train, r.n_test, r.mae_b1) == (20, 6, b1)
+        assert r.mae_boosted == pytest.approx(125 / 6) and r.flagged_pct == pytest.approx(200 / 6)
+        assert r.improvement_pct == pytest.approx(100 * (b1 - 125 / 6) / b1)
+    assert tuple(got["Annual accounts"]) == ("Annual accounts", 0, 0, None, None, None, None)
+
+
+def test_customer_levels_leave_out_the_own_target(spark):
+    rows = [(1, 7, 0, 1.0), (2, 7, 1, 2.0), (3, None, 1, 6.0), (4, None, 2, 9.0), (5, 8, 2, 4.0)]
+    train = spark.createDataFrame(rows, "deal_id long, company_id long, fold int, y_log double")
+    level = {(r.fold, r.deal_id): (r.role, r.customer_te) for r in model_jobs.customer_levels(train, leave_one_out=True).collect()}
+    # without a customer: the mean of the other fitted rows, 2, 9 and 4
+    assert level[0, 3] == ("fit", 5.0) and level[1, 3] == ("eval", None) and level[1, 1] == ("fit", None)
+    assert level[0, 1] == ("eval", 2.0) and level[3, 1] == ("fit", 2.0)
+    plain = {(r.fold, r.deal_id): r.customer_te for r in model_jobs.customer_levels(train).collect()}
+    assert plain[0, 3] == 21 / 4 and plain[3, 1] == 1.5
+
+
 def test_customer_levels_never_see_the_held_out_fold(spark, folder):
     rows = model_jobs.customer_target_encoding(spark, folder, leave_one_out=True).collect()
     level = {(r.fold, r.deal_id): r.customer_te for r in rows}
