@@ -73,7 +73,8 @@ def _kept_categories(train: DataFrame, col: str, min_rows: int) -> list[str]:
 
 def build_pipeline(spec: ModelSpec, train: DataFrame) -> Pipeline:
     cats = [c for c in spec.features if c in CATEGORICAL]
-    nums = [c for c in spec.features if c not in CATEGORICAL]
+    filled = train.agg(*(F.count(c).alias(c) for c in spec.features)).first()
+    nums = [c for c in spec.features if c not in CATEGORICAL and filled[c]]  # a column without a value has no median
     select = ["*"]
     for c in cats:
         expr = f"CAST({c} AS STRING)"
