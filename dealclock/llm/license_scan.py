@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -65,8 +66,14 @@ def find_licenses(text: bytes, rules: dict[bytes, list[Rule]]) -> list[tuple[int
     return kept
 
 
+def word_numbers(text: bytes, places: list[int]) -> list[int]:
+    """Number of the word that each place in normalised text lies in, or that ends there."""
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    return np.searchsorted(spaces, places).tolist()
+
+
 def phrase_places(text: bytes, phrases: dict[str, str]) -> list[tuple[int, str]]:
-    """Word number and label of every place of every phrase in normalised text, overlapping ones included."""
+    """Start and label of every place of every phrase in normalised text, overlapping ones included."""
     places = []
     for phrase, label in phrases.items():
         key = phrase.encode()
@@ -74,7 +81,7 @@ def phrase_places(text: bytes, phrases: dict[str, str]) -> list[tuple[int, str]]
         while at >= 0:
             end = at + len(key)
             if text[at - 1:at] in (b"", b" ") and text[end:end + 1] in (b"", b" "):
-                places.append((text.count(b" ", 0, at), label))
+                places.append((at, label))
             at = text.find(key, at + 1)
     return places
 
@@ -104,12 +111,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 finds = find_licenses(joined, compiled)
                 if base or finds:
                     if base:
-                        row |= {"n_base": len(base), "first_word": min(base)[0], "last_word": max(base)[0]}
+                        first, last = word_numbers(joined, [min(base)[0], max(base)[0]])
+                        row |= {"n_base": len(base), "first_word": first, "last_word": last}
                     row["base_labels"] = ",".join(sorted({x for _, x in base}))
                     row["labels"] = ",".join(sorted({x for _, x in base} | {r.label for *_, r in finds}))
                     row["score"] = max([1.0] * bool(base) + [r.score for *_, r in finds], default=0.0)
-                    row["finds"] = [{"label": r.label, "start_word": joined.count(b" ", 0, s),
-                                     "end_word": joined.count(b" ", 0, e) + 1} for s, e, r in finds]
+                    starts, ends = (word_numbers(joined, [f[i] for f in finds]) for i in (0, 1))
+                    row["finds"] = [{"label": r.label, "start_word": s, "end_word": e + 1}
+                                    for s, e, (*_, r) in zip(starts, ends, finds, strict=True)]
                 rows.append(row)
             out = pa.Table.from_pylist(rows, out_types).combine_chunks()
             columns = [batch.column(0), *(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c
