@@ -35,6 +35,9 @@ REPLACED, SKIPPED, MARK, REPEATED = 0.5, 14.0, 0.5, 4.0
 PUNCTUATION, OUTSIDE = "!|+(*#%", 4.0
 #: Look-alikes that are never skipped.
 NO_MARKS = "@$€"
+#: Signs that hide a letter.  No word hides more than `HIDDEN` in a row; of a longer row, such as a line of '#', the rest tells nothing.
+HIDDEN = 12
+ROW_OF_SIGNS = re.compile(r"[*#%]{13,}")
 #: A word may be disguised if it holds a look-alike or marks among its letters, or a letter comes three times in a row.
 SIGNS = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]|" + r"[^\W\d_][\W\d_]+[^\W\d_]")
 #: Numbers and amounts are no words.
@@ -95,7 +98,7 @@ def restore(text: str, model: CharacterModel) -> str:
 
     A space is a border between words or nothing, as the character model has it.
     """
-    text = text.lower()
+    text = ROW_OF_SIGNS.sub(lambda row: row[0][:HIDDEN], text.lower())
     inner = [i for i, sign in enumerate(text) if sign.isalnum()] or [len(text)]
     drawn_out = {m[1] for m in DRAWN_OUT.finditer(text.replace(" ", ""))}
     states: dict[int, tuple[float, tuple]] = {0: (0.0, ())}  # by the last letters: score, and letters read
