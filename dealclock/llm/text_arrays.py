@@ -117,7 +117,12 @@ def words_of(column: pa.Array, table: tuple[np.ndarray, np.ndarray],
         fresh[offsets] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | fresh))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | fresh))
-        codes = Ranges(values[data], BYTE_BASE).hash(starts, ends)
+        codes = np.empty(len(starts), np.uint64)
+        # a long text is hashed in pieces, since a word's code does not depend on its place
+        pieces = np.unique(np.searchsorted(starts, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES))) if len(starts) else []
+        for a, b in zip(pieces, pieces[1:], strict=False):
+            low, high = starts[a], ends[b - 1]
+            codes[a:b] = Ranges(values[data[low:high]], BYTE_BASE).hash(starts[a:b] - low, ends[a:b] - low)
         yield Words(row, np.searchsorted(starts, offsets), starts, ends, codes, data, offsets)
 
 
