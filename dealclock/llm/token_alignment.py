@@ -31,22 +31,30 @@ SLICE_BYTES = 1 << 20
 REMEMBERED = 1 << 18
 BROADCAST_PAIRS = 2_000_000
 
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What follows a token in the text form of a group: another of its kind, tokens of the other, a group, or nothing.
 SEPARATORS = [",", "|", ";", ""]
 
 
 def byte_level_tokenizer(settings: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
-    """Encoder of a byte-level tokenizer file's text, and the bytes of each id."""
+    """Encoder of a byte-level tokenizer file's text, and the bytes of each id.
+
+    Short texts take a faster library, which reads the order of merges off the ids.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(settings)
     tokenizer.encode_special_tokens = True
     byte_of = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
-    vocabulary = json.loads(settings)["model"]["vocab"]
-    known = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        known[i] = bytes(byte_of.get(c, ord(c) & 255) for c in token)
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], known
+    ranks = {bytes(byte_of.get(c, ord(c) & 255) for c in token): i for token, i in json.loads(settings)["model"]["vocab"].items()}
+    known = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        known[i] = token
+    short = Encoding("short texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return lambda texts: [short(t) if len(t) < 1000 else whole(t) for t in texts], known
 
 
 def piece_tokenizer(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
@@ -175,21 +183,26 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
         sides = byte_level_tokenizer(settings), piece_tokenizer(model)
         sizes = [pa.array([len(b) for b in known], pa.int64()) for _, known in sides]
         names = pa.array([f"{i}{s}" for i in range(max(map(len, sizes))) for s in SEPARATORS], pa.large_string())
-        remembered: dict[bytes, list[list[int]] | None] = {}
-
-        def encoded(pieces: list[bytes]) -> list[list[list[int]] | None]:
-            """Ids of both tokenizers for each piece; None if they don't give back its bytes."""
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
-            new = [p for p in pieces if p not in remembered]
-            texts = [p.decode("utf-8", "replace") for p in new]
-            coded = [encode(texts) for encode, _ in sides]
-            back = lambda ids, known: b"".join(map(known.__getitem__, chain.from_iterable(ids)))
-            sure = all(back(ids, known) == b"".join(new) for ids, (_, known) in zip(coded, sides, strict=True))
-            for piece, *ids in zip(new, *coded, strict=True):
-                remembered[piece] = ids if sure or all(
-                    back([i], known) == piece for i, (_, known) in zip(ids, sides, strict=True)) else None
-            return [remembered[p] for p in pieces]
+        places: dict[bytes, int] = {}  # of the pieces seen last in `lists`, which holds their ids
+        nothing = pa.array([], pa.list_(pa.int32()))
+        lists = [nothing, nothing]
+
+        def places_of(pieces: list[bytes]) -> np.ndarray:
+            """Where the ids of each piece stand; they are null if they don't give back its bytes."""
+            if len(places) > REMEMBERED:
+                places.clear()
+                lists[:] = nothing, nothing
+            if new := [p for p in pieces if p not in places]:
+                texts = [p.decode("utf-8", "replace") for p in new]
+                coded = [encode(texts) for encode, _ in sides]
+                back = lambda ids, known: b"".join(map(known.__getitem__, chain.from_iterable(ids)))
+                if any(back(ids, known) != b"".join(new) for ids, (_, known) in zip(coded, sides, strict=True)):
+                    whole = [all(back([i], known) == p for i, (_, known) in zip(ids, sides, strict=True))
+                             for p, *ids in zip(new, *coded, strict=True)]
+                    coded = [[i if w else None for i, w in zip(ids, whole, strict=True)] for ids in coded]
+                lists[:] = [pa.concat_arrays([old, pa.array(ids, old.type)]) for old, ids in zip(lists, coded, strict=True)]
+                places.update(zip(new, range(len(places), len(places) + len(new)), strict=True))
+            return np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
 
         def aligned(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Table, pa.Table]:
             filled = np.flatnonzero(np.diff(offsets))
@@ -199,11 +212,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
             row = filled[np.searchsorted(offsets, starts, "right") - 1]
             words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
                 None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
-            ids = encoded(words.dictionary.to_pylist())
-            index = words.indices.to_numpy()
-            lost = np.array([i is None for i in ids], bool)
-            lists = [pa.array([i[side] if i else [] for i in ids], pa.list_(pa.int32())) for side in (0, 1)]
-            kept = np.flatnonzero(~np.isin(row, row[lost[index]]))
+            index = places_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+            lost = lists[0].is_null().to_numpy(zero_copy_only=False)[index]
+            kept = np.flatnonzero(~np.isin(row, row[lost]))
             # one long text is cut where words start: both tokenizers have an end there
             cuts = np.flatnonzero(np.diff(starts[kept] // SLICE_BYTES)) + 1 if len(offsets) == 2 else []
             parts = [align(pa.array(index[at]), row[at], lists, sizes, names) for at in np.split(kept, cuts) if len(at)]
