@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dealclock.operators import models
 from dealclock.operators.anomalies import z_flags
 from dealclock.operators.baselines import apply_baselines, fit_baselines
 from dealclock.operators.folds import assign_folds
@@ -106,3 +107,11 @@ def test_group_row_number_matches_window(spark):
     got_all = {x.id: x.rn for x in group_row_number(df, [], order, "rn", partitions=5).collect()}
     exp_all = {x.id: x.rn for x in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got_all == exp_all
+
+
+def test_a_feature_without_training_values_is_left_out(spark):
+    rows = [(i, "a", None, float(i % 5), float(i % 5)) for i in range(60)]
+    train = spark.createDataFrame(rows, "deal_id long, process string, customer_median_hist double, campaign_count double, y_log double")
+    spec = models.ModelSpec("tiny", "linear", features=("process", "customer_median_hist", "campaign_count"), params={"regParam": 1e-6})
+    got = models.predict_minutes(models.fit(spec, train), train, ["y_log"]).collect()
+    assert all(abs(r.prediction_log - r.y_log) < 0.01 for r in got)
