@@ -79,7 +79,7 @@ def declared_campaign(deals: DataFrame) -> DataFrame:
 
 
 def with_history(deals: DataFrame, past: DataFrame | None, median_strategy: str = "bucketed",
-                 customer_median_strategy: str = "window") -> DataFrame:
+                 customer_median_strategy: str = "split") -> DataFrame:
     """`deals` with what earlier deals show about their customer, process and campaign.
 
     Earlier deals are those of `past`, or of `deals` themselves when it is None.
@@ -137,7 +137,7 @@ FORBIDDEN_FEATURES = [
 
 
 def feature_table(facts: DataFrame, pipeline: str = TARGET_PIPELINE,
-                  median_strategy: str = "bucketed", customer_median_strategy: str = "window", null_year: str = "pool",
+                  median_strategy: str = "bucketed", customer_median_strategy: str = "split", null_year: str = "pool",
                   owner_fit_on: str = "all") -> DataFrame:
     """One row per won target deal with planning features and the log target.
 

@@ -18,6 +18,9 @@ median needs the values themselves; two exact strategies exist:
   once more in the same way, so the values left to look at are few at any size.
   Work spreads over (key, range) groups, so a key holding a third of all rows is
   split instead of landing in one task.
+
+``split`` uses both: keys with more than `BUSY_KEY_EVENTS` events go to the value
+ranges, all others to the window.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from pyspark.sql.window import Window
 
 DAY = "_day"
 QDAY = "_qday"
+#: Events from which on a key's medians are cheaper by value ranges than by a window.
+BUSY_KEY_EVENTS = 5_000
 
 
 def day_number(d: str | Column) -> Column:
@@ -134,12 +139,24 @@ def _narrow(values: DataFrame, asks: DataFrame, group: list[str], part: str, buc
     return values, asks
 
 
+def expanding_median_split(events: DataFrame, queries: DataFrame, keys: list[str], value: str,
+                           busy_from: int = BUSY_KEY_EVENTS, **kw) -> DataFrame:
+    """Exact strict expanding median: busy keys by value ranges, all others by the window."""
+    busy = events.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > busy_from).select(*keys)
+    few = expanding_median_window(events.join(busy, keys, "left_anti"), queries.join(busy, keys, "left_anti"), keys, value)
+    many = expanding_median_bucketed(events.join(busy, keys, "left_semi"), queries.join(busy, keys, "left_semi"), keys,
+                                     value, **kw)
+    return few.unionByName(many)
+
+
 def expanding_median(events: DataFrame, queries: DataFrame, keys: list[str], value: str,
                      strategy: str = "bucketed", **kw) -> DataFrame:
     if strategy == "window":
         return expanding_median_window(events, queries, keys, value)
     if strategy == "bucketed":
         return expanding_median_bucketed(events, queries, keys, value, **kw)
+    if strategy == "split":
+        return expanding_median_split(events, queries, keys, value, **kw)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 

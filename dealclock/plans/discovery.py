@@ -85,17 +85,22 @@ def links_per_task_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time reached through entry -> task -> deal per pipeline, no single-deal rule."""
+    """Time reached through entry -> task -> deal per pipeline, no single-deal rule.
+
+    Repeated links, and the entries of one person on one task, are counted before
+    they meet, so no joined row stands for a single entry.
+    """
     ctx = context(spark, data_dir)
     s = ctx.src
     links = s.task_links.filter(F.col("value").rlike(r"^D_[0-9]+\z")).select(
         "task_id", F.substring("value", 3, 1 << 20).try_cast("bigint").alias("deal_id")
-    ).filter(F.col("deal_id").isNotNull())
+    ).filter(F.col("deal_id").isNotNull()).groupBy("task_id", "deal_id").agg(F.count("*").alias("_links"))
     cats = bounded_broadcast(s.deal_categories.select("category_id", F.col("name").alias("cat_name")))
     deals = ctx.current_deals().select("deal_id", "category_id").join(cats, "category_id", "left").select(
         "deal_id", extract.pipeline_label(F.col("cat_name"), F.col("category_id")).alias("pipeline")
     )
-    entries = s.time_entries.select("task_id", "user_id", "seconds")
+    entries = s.time_entries.groupBy("task_id", "user_id").agg(
+        F.count("*").alias("_entries"), F.sum("seconds").alias("_seconds"))
     chain = links.join(deals, "deal_id").join(entries, "task_id")
     return (
         chain.groupBy("pipeline")
@@ -103,8 +108,8 @@ def raw_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("deal_id").alias("n_deals"),
             F.count_distinct("task_id").alias("n_tasks"),
             F.count_distinct("user_id").alias("n_employees"),
-            F.count("*").alias("n_entries"),
-            F.sum("seconds").alias("_s"),
+            F.sum(F.col("_links") * F.col("_entries")).alias("n_entries"),
+            F.sum(F.col("_links") * F.col("_seconds")).alias("_s"),
         )
         .select(
             "pipeline", "n_deals", "n_tasks", "n_employees", "n_entries",

@@ -16,7 +16,7 @@ from dealclock.operators.extract import TARGET_PIPELINE
 from dealclock.operators import models
 from dealclock.operators.features import split_label
 from dealclock.operators.gates import Criterion, gate, pass_if
-from dealclock.operators.ranking import group_row_number
+from dealclock.operators.ranking import group_row_number, shuffled_place
 from dealclock.plans.baseline_jobs import baseline_fold_mae, baseline_predictions
 from dealclock.plans.context import Context, context
 from dealclock.plans.feature_jobs import feature_gate, workload_features
@@ -115,20 +115,19 @@ def feature_importance(model: Transformer, test: DataFrame, names: Sequence[str]
                        seed: int = 42) -> DataFrame:
     """Per feature, mean and spread over `repeats` shuffles of the rise in log-scale MAE, and its rank.
 
-    In each repeat the feature's values are dealt anew among all rows of `test`:
-    a row takes the value of the row whose number by id is its own number by a
-    seeded hash.  All (feature, repeat) copies are scored by one transform.
+    In each repeat a row takes the feature's value of the row at a shuffled place, which
+    it computes from its own place by id.  The shuffles depend on `seed` only, and all
+    (feature, repeat) copies are scored by one transform.
     """
-    donors = group_row_number(test.select("deal_id", *names), [], [F.col("deal_id")], "place")
+    placed = group_row_number(test, [], [F.col("deal_id")], "place").withColumn("place", F.col("place") - 1)
     plan = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep")) for f in names for r in range(repeats)])
-    shuffled = group_row_number(
-        test.select("deal_id", F.explode(plan).alias("p")).select("deal_id", "p.*"), ["feature", "rep"],
-        [F.xxhash64("deal_id", F.lit(seed), "rep", "feature"), F.col("deal_id")], "place")
-    given = shuffled.join(donors.select("place", *[F.col(f).alias(f"_d_{f}") for f in names]), "place").drop("place")
-    swapped = given.join(test, "deal_id").withColumns(
+    copies = placed.select("*", F.explode(plan).alias("p")).select("*", "p.*").withColumn(
+        "place", shuffled_place(F.col("place"), max(placed.count(), 1), F.lit(seed), F.col("feature"), F.col("rep")))
+    donors = placed.select("place", *[F.col(f).alias(f"_d_{f}") for f in names])
+    swapped = copies.join(donors, "place").withColumns(
         {f: F.when(F.col("feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)) for f in names})
     error = F.avg(F.abs(F.col("prediction") - F.col("y_log")))
-    shuffled_mae = model.transform(swapped.drop(*[f"_d_{f}" for f in names])).groupBy("feature", "rep").agg(
+    shuffled_mae = model.transform(swapped.drop("place", "p", *[f"_d_{f}" for f in names])).groupBy("feature", "rep").agg(
         error.alias("_mae"))
     drops = shuffled_mae.crossJoin(model.transform(test).agg(error.alias("_ref"))).withColumn(  # one row
         "drop", F.round(F.col("_mae") - F.col("_ref"), 12))

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealclock.operators.delivery import DELIVERED, require_deliverable
 from dealclock.session import checkpoint_root
@@ -42,22 +43,27 @@ def _code_hash() -> str:
 
 
 def input_stamp(spark: SparkSession, data_dir: str) -> list:
-    """Path, length and modification time of every file of the source tables, as Spark lists them."""
-    def files(names: list[str]) -> list:
+    """Fingerprint of the path, length and modification time of every file of the source tables.
+
+    Spark combines the files' hashes whatever their order, so one row comes back for any number of files.
+    """
+    def fingerprint(names: list[str]) -> list:
         listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                  .load([table_path(data_dir, n) for n in names]).select("path", "length", "modificationTime"))
-        return [[r[0], r[1], str(r[2])] for r in listed.collect()]
+                  .load([table_path(data_dir, n) for n in names]))
+        one, other = (F.xxhash64(F.lit(salt), "path", "length", "modificationTime") for salt in (0, 1))
+        row = listed.agg(F.count("*"), F.bit_xor(one), F.sum(other.cast("decimal(20,0)"))).first()
+        return [row[0], row[1], str(row[2])]
 
     try:
-        return sorted(files(list(SOURCE_TABLES)))
-    except AnalysisException:  # a table is missing: list the others one by one
+        return fingerprint(list(SOURCE_TABLES))
+    except AnalysisException:  # a table is missing: take the others one by one
         stamp = []
         for name in SOURCE_TABLES:
             try:
-                stamp += files([name])
+                stamp.append([name, *fingerprint([name])])
             except AnalysisException:
-                stamp.append([name, None, None])
-        return sorted(stamp)
+                stamp.append([name, None])
+        return stamp
 
 
 class Workspace:

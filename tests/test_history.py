@@ -89,3 +89,17 @@ def test_string_keys_and_keys_without_queries(spark):
         n, med = exp[(r.k, r.created)]
         assert r.n_prior == n
         assert (r.median_prior is None and med is None) or r.median_prior == pytest.approx(med)
+
+
+@pytest.mark.parametrize("busy_from", [0, 40, 10_000])
+def test_busy_keys_get_the_same_medians(spark, busy_from):
+    from dealclock.operators.history import DAY, QDAY, day_number, expanding_median_split
+    from pyspark.sql import functions as F
+
+    rows = make_rows(13, 300, 5)  # one key holds 40 % of the rows
+    df = spark.createDataFrame(rows, "id long, k long, created date, closed date, v double").filter("k is not null")
+    events = df.filter("closed is not null").select("k", day_number("closed").alias(DAY), "v")
+    queries = df.select("k", day_number("created").alias(QDAY)).distinct()
+    got = expanding_median_split(events, queries, ["k"], "v", busy_from=busy_from).withColumn(
+        "created", F.date_from_unix_date(QDAY)).collect()
+    assert {(r.k, r.created): r.median for r in got} == {k: median for k, (_, median) in brute(rows).items()}

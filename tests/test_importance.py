@@ -1,10 +1,27 @@
 """Permutation importance on a model whose answer is known."""
 
+import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
+from dealclock.operators.ranking import shuffled_place
 from dealclock.plans.model_jobs import feature_importance
 
 
+@pytest.mark.parametrize("n", [1, 2, 7, 1000])
+def test_shuffled_places_are_a_permutation_fixed_by_the_key(spark, n):
+    def shuffle(key):
+        return [r[0] for r in spark.range(n).orderBy("id").select(shuffled_place(F.col("id"), n, F.lit(key))).collect()]
+
+    places = shuffle(1)
+    assert sorted(places) == list(range(n)) and places == shuffle(1)
+    if n == 1000:
+        assert places != shuffle(2)
+        # a random permutation keeps one row in place and moves rows by a third of n on average
+        assert sum(i == p for i, p in enumerate(places)) < 8
+        assert 300 < sum(abs(i - p) for i, p in enumerate(places)) / n < 367
+
+
 def test_only_the_used_feature_matters(spark):
     test = spark.range(200).selectExpr("id AS deal_id", "double(id % 50) AS used", "double(id % 7) AS unused",
                                        "double(id % 50) AS y_log")

@@ -215,3 +215,31 @@ def test_trials_stop_at_the_first_that_reaches_the_target():
     assert [(r[1], r[5], r[6]) for r in log] == [("one", False, False), ("two", False, False), ("three", True, True)]
     missed = model_jobs.run_trials(["one", "two"], mae.get, reference=100.0, target_pct=10.0)
     assert [r[6] for r in missed] == [True, False]  # none reaches it: the best is chosen
+
+
+def test_drift_of_tail_and_error(spark, folder):
+    r, = baseline_jobs.drift_report(spark, folder).collect()
+    # 99th percentile: rank 18.81 of ten 90s and ten 110s, and rank 4.95 of 60, 100, 100, 115, 130, 140
+    assert (r.p99_train, r.p99_test) == (110.0, pytest.approx(139.5))
+    # the median is 100 for every process; it misses the six test deals by 0, 40, 40, 15, 0 and 30
+    assert (r.mae_cv, r.mae_test) == (pytest.approx(10.0), pytest.approx(125 / 6))
+    assert r.mae_change_pct == pytest.approx(100 * (125 / 6 - 10) / 10)
+
+
+def test_feature_and_model_gates(spark, folder):
+    got = by(feature_jobs.feature_gate(spark, folder), "criterion")
+    assert {k: (r.value, r.result) for k, r in got.items() if k != "leaks"} == {
+        "rows": (26.0, "fail"), "forbidden": (0.0, "pass")}
+    # every feature of the training deals is constant, so none can give the minutes away
+    assert (got["leaks"].value, got["leaks"].result) == (0.0, "pass")
+    got = by(model_jobs.model_gate(spark, folder), "criterion")
+    assert {k: (r.value, r.result) for k, r in got.items()} == {
+        "test_gain": (0.0, "fail"), "folds_won": (2.0, "fail"), "forbidden": (0.0, "pass")}
+
+
+def test_predictions_are_delivered_by_split(spark, folder):
+    got = by(model_jobs.predictions_table(spark, folder), "deal_id")
+    assert len(got) == 26 and got[2].split == "test" and got[100].split == "train"
+    assert (got[2].prediction_min, got[2].q10_min, got[100].q10_min) == (100.0, 80.0, None)
+    out = context(spark, folder).ws.path("out/predictions")
+    assert spark.read.parquet(f"{out}/split=test").count() == 6
