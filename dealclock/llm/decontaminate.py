@@ -5,10 +5,10 @@ stays or moves on by a random bit of the word it reads.  Two sequences that
 differ by few edits soon read the same words at the same steps, so their edit
 distance becomes a Hamming distance between the words read.  Keys of a few
 sampled steps then find near-equal sequences; enough such keys, over the windows
-that cover an item, reach the wanted recall.  The walk runs from every word of
-every document at once.  Edits also leave some run of an item's words untouched:
-short items are found by such runs alone, and long ones by them too.  Each find
-is confirmed by its exact edit distance in words, over the length of the item.
+that cover an item, reach the wanted recall.  Short items have short windows.  The
+walk runs from every word of every document at once.  Edits also leave some run of
+an item's words untouched, and items are looked for by such runs too.  Each find is
+confirmed by its exact edit distance in words, over the length of the item.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealclock.llm.tables import saved
 from dealclock.llm.text_arrays import alphanumeric_words, run_hashes, words_of
 
-#: Items of `LONG` words or more are covered by windows of `WINDOW` words, at every third word and at the end.
+#: Least words of an item, and the words of the windows that cover it, at every third word and at its end.
+WINDOWS = {15: 12, 6: 6, 3: 3}
 LONG, WINDOW, STRIDE = 15, 12, 3
 #: Edits in up to a tenth of a long item's words leave at least so many in a row.
 LONG_RUN = 6
@@ -97,34 +100,36 @@ class Benchmark:
     words: list[np.ndarray]
     text: np.ndarray  # all items, with gaps
     begins: np.ndarray
-    tables: dict[int, tuple[np.ndarray, ...]]  # window or run length: filter, sorted keys, item and offset of each key
+    #: by kind (walk or run) and number of words: filter, sorted keys, item and offset of each key
+    tables: dict[tuple[str, int], tuple[np.ndarray, ...]]
     keys: int
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None], keys: int, edit_rate: float) -> Benchmark:
         words = [w.codes[a:b] for w in words_of(pa.array(texts, pa.string()), alphanumeric_words())
                  for a, b in zip(w.bounds, w.bounds[1:], strict=False)]
-        places: dict[int, list[tuple[int, int]]] = {}
+        places: dict[tuple[str, int], list[tuple[int, int]]] = {}
         for item, w in enumerate(words):
             if len(w):
                 run = LONG_RUN if len(w) >= LONG else min(WINDOW - 1, untouched_run(len(w), edit_rate))
-                places.setdefault(run, []).extend((item, at) for at in range(len(w) - run + 1))
-            if len(w) >= LONG:
-                end = len(w) - WINDOW
-                places.setdefault(WINDOW, []).extend((item, at) for at in sorted({*range(0, end, STRIDE), end}))
+                places.setdefault(("run", run), []).extend((item, at) for at in range(len(w) - run + 1))
+            window = next((size for least, size in WINDOWS.items() if len(w) >= least), None)
+            if window:
+                end = len(w) - window
+                places.setdefault(("walk", window), []).extend((item, at) for at in sorted({*range(0, end, STRIDE), end}))
         tables = {}
         gap = np.zeros(2 * WINDOW, np.uint64)
         text = np.concatenate([x for w in words for x in (w, gap)] or [gap])
         begins = np.cumsum([0] + [len(w) + len(gap) for w in words])
-        for window, at in places.items():
+        for (kind, window), at in places.items():
             item, offset = np.array(at).T
             starts = begins[item] + offset
-            found = np.concatenate(list(walk_keys(text, starts, window, keys))) if window == WINDOW \
+            found = np.concatenate(list(walk_keys(text, starts, window, keys))) if kind == "walk" \
                 else run_hashes(text, window)[starts]
             order = np.argsort(found, kind="stable")
             bits = np.zeros(1 << FILTER_BITS, bool)
             bits[found >> np.uint64(64 - FILTER_BITS)] = True
-            tables[window] = (bits, found[order], *(np.tile(x, len(found) // len(item))[order] for x in (item, offset)))
+            tables[kind, window] = (bits, found[order], *(np.tile(x, len(found) // len(item))[order] for x in (item, offset)))
         return cls(ids, words, text, begins, tables, keys)
 
     def search(self, codes: np.ndarray, bounds: np.ndarray, edit_rate: float) -> dict[tuple[int, int], tuple[int, int]]:
@@ -133,15 +138,15 @@ class Benchmark:
         seen = set()
         begins = self.begins
         padded = np.concatenate([np.zeros(2, np.uint64), codes, np.zeros(WINDOW + 2, np.uint64)])
-        for window, (bits, known, items, offsets) in self.tables.items():
-            for key in walk_keys(codes, np.arange(len(codes)), window, self.keys) if window == WINDOW \
+        for (kind, window), (bits, known, items, offsets) in self.tables.items():
+            for key in walk_keys(codes, np.arange(len(codes)), window, self.keys) if kind == "walk" \
                     else [run_hashes(codes, window)]:
                 hits = np.flatnonzero(bits[key >> np.uint64(64 - FILTER_BITS)])
                 first, last = (np.searchsorted(known, key[hits], side) for side in ("left", "right"))
                 at = np.repeat(hits, last - first)
                 entry = np.repeat(last - np.cumsum(last - first), last - first) + np.arange(len(at))
                 alike = self._windows_alike(padded, at, begins[items[entry]] + offsets[entry], window) \
-                    if window == WINDOW else np.ones(len(at), bool)
+                    if kind == "walk" else np.ones(len(at), bool)
                 for place, found in zip(at[alike].tolist(), entry[alike].tolist(), strict=True):
                     item = int(items[found])
                     self._confirm(codes, bounds, place - int(offsets[found]), place, item, edit_rate, seen, best)
@@ -182,16 +187,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     An item is found where at most `edit_rate` of its words are inserted, deleted
     or replaced; words are compared without case and punctuation.  Items of fewer
     than `LONG` words are always found, and so are longer ones with edits in up to
-    a tenth of their words; `recall` sets how many walks look for the others.  Null and empty texts and items find nothing; repeated items are
-    reported each.  A benchmark of more than `PASS_WORDS` words is searched in
-    several passes.
+    a tenth of their words; `recall` sets how many walks look for the others.  Of
+    several places of an item in a document, the one with the fewest edits counts.
+    Null and empty texts and items find nothing, and long texts are searched whole.
+    Items with equal texts are looked for once and each reported.  A benchmark of
+    more than `PASS_WORDS` words is searched in several passes; the finds of each
+    are written before the next, so that one pass at a time is in memory.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")
-    words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    items = items.withColumn("key", F.sha2("text", 256))
+    texts = items.groupBy("key").agg(F.any_value("text").alias("text"))
+    words = texts.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     passes = 1 + words // PASS_WORDS
-    kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     keys = keys_needed(recall, 0.1)
-    schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, start_word long, edits int"
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, key string, start_word long, edits int"
 
     def finder(known: Benchmark):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,21 +209,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
                     found = known.search(w.codes, w.bounds, edit_rate)
                     rows = pa.array([w.first_row + r for r, _ in found], pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(rows), pa.array([known.ids[i] for _, i in found], item_type),
+                        [batch.column(0).take(rows), pa.array([known.ids[i] for _, i in found], pa.string()),
                          pa.array([s for s, _ in found.values()], pa.int64()),
                          pa.array([e for _, e in found.values()], pa.int32())],
-                        [id_col, item_col, "start_word", "edits"])
+                        ["id", "key", "start_word", "edits"])
         return find
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    item_type = to_arrow_type(benchmark.schema[item_col].dataType)
     results = []
     for number in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        known = Benchmark.of([r.item for r in part], [r.text for r in part], keys, edit_rate)
-        results.append(docs.select(id_col, text_col).mapInArrow(finder(known), schema))
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out
+        part = texts.filter(F.pmod(F.xxhash64("key"), F.lit(passes)) == number).collect()
+        known = Benchmark.of([r.key for r in part], [r.text for r in part], keys, edit_rate)
+        found = docs.select(id_col, text_col).mapInArrow(finder(known), schema)
+        results.append(found if passes == 1 else saved(found))
+    return reduce(DataFrame.unionByName, results).join(items.select("key", "item"), "key").select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "start_word", "edits")

@@ -6,6 +6,7 @@ from re import _parser
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from dealclock.llm import decontaminate, language_id, license_scan, toxicity
 from dealclock.llm.text_arrays import alphanumeric_words, words_of
@@ -157,6 +158,53 @@ def test_benchmark_items_of_every_length():
             assert {(i, i) for i in range(60)} <= found.keys(), (length, places)
 
 
+@pytest.mark.parametrize("length", [3, 4, 6, 9, 12, 14, 15, 30])
+def test_walks_alone_find_copies_of_any_length(length):
+    rng = random.Random(length)
+    items = [[f"w{rng.randrange(10 ** 6)}" for _ in range(length)] for _ in range(200)]
+    known = decontaminate.Benchmark.of(list(range(200)), [" ".join(x) for x in items], 9, 0.2)
+    known.tables = {k: v for k, v in known.tables.items() if k[0] == "walk"}
+    edited = [x[:length // 2] + ["other"] + x[length // 2 + 1:] for x in items]
+    for texts, least in ((items, 200), (edited, 190 if length > 8 else 0)):
+        words, = words_of(pa.array(["before " + " ".join(x) + " after" for x in texts]), alphanumeric_words())
+        found = known.search(words.codes, words.bounds, 0.2)
+        assert len({(i, i) for i in range(200)} & found.keys()) >= least
+
+
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """Edits from `item` to the closest part of `text`, word by word."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("pass_words", [10 ** 6, 60])
+def test_contamination_equals_brute_force(spark, monkeypatch, pass_words):
+    monkeypatch.setattr(decontaminate, "PASS_WORDS", pass_words)
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(300)]
+    items = [rng.choices(words, k=length) for length in (1, 2, 3, 5, 6, 8, 11, 14, 15, 20, 33)]
+    items += [items[4], items[9], items[9]]  # equal texts under ids of their own
+    texts = []
+    for i in range(60):
+        part = list(rng.choice(items))
+        for _ in range(len(part) // 10):
+            at = rng.randrange(len(part))
+            part[at:at + 1] = rng.choice([[], ["new"], [part[at], "more"]])
+        texts.append(rng.choices(words, k=rng.randrange(30)) + part + rng.choices(words, k=rng.randrange(30)))
+    docs = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(texts)), (60, ""), (61, None)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([*((i, " ".join(x)) for i, x in enumerate(items)), (50, ""), (51, None)],
+                                      "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_contamination(docs, benchmark).collect()}
+    edits = {(d, i): fewest_edits(x, t) for d, t in enumerate(texts) for i, x in enumerate(items)}
+    assert got == {k: n for k, n in edits.items() if n <= len(items[k[1]]) * 0.2}
+
+
 def test_edit_distance():
     item = np.arange(10)
     text = np.array([77, 0, 1, 2, 55, 3, 4, 6, 7, 8, 9, 88])  # one word more and one less
