@@ -27,6 +27,8 @@ MINIMISER_WORDS = 3
 #: Runs are counted in this many cells; a cell with this share of all runs counts as common.
 CELLS = 1 << 18
 COMMON = 1e-4
+#: Words of the corpus for each bucket; its strings hold a few times as many, as they overlap.
+BUCKET_WORDS = 1 << 20
 #: Text bytes whose strings are packed together.
 PACK_BYTES = 24 << 20
 MARKS = "key long, hash long, start int, length int"
@@ -43,8 +45,8 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def common_cells(docs: DataFrame) -> np.ndarray:
-    """For each cell of runs 0 if it is rare, else 1, 2, ... for each doubling of its share in all texts.
+def common_cells(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """For each cell of runs 0 if it is rare, else 1, 2, ... for each doubling of its share; and the runs of all texts.
 
     A task reports the cells that hold half of `COMMON` of its own runs.  What it
     leaves out is less than that half of any cell's share, so every common cell is
@@ -62,11 +64,14 @@ def common_cells(docs: DataFrame) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     everything = counts.filter("cell = -1").select(F.col("n").alias("of"))  # one row
-    found = counts.filter("cell >= 0").crossJoin(F.broadcast(everything)).filter(F.col("n") >= F.col("of") * COMMON / 2)
-    classes = np.zeros(CELLS, np.uint8)
+    found = counts.crossJoin(F.broadcast(everything)).filter(F.col("n") >= F.col("of") * COMMON / 2)
+    classes, runs = np.zeros(CELLS, np.uint8), 0
     for cell, n, of in found.collect():
-        classes[cell] = 1 + int(np.log2(2 * n / of / COMMON))
-    return classes
+        if cell < 0:
+            runs = n
+        else:
+            classes[cell] = 1 + int(np.log2(2 * n / of / COMMON))
+    return classes, runs
 
 
 def super_kmers(codes: np.ndarray, bounds: np.ndarray, k: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +110,8 @@ def repeated_windows(codes: np.ndarray, windows: np.ndarray, several: np.ndarray
 def repeated_passages(docs: DataFrame, k: int) -> DataFrame:
     """Ranges of words (start, length) covered by repeated windows; `docs` has key, hash and text."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 16 * partitions
-    common = common_cells(docs)
+    common, runs = common_cells(docs)
+    buckets = max(16 * partitions, runs // BUCKET_WORDS)  # enough to keep all tasks busy, and of bounded size
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, packs = [], 0, 0

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from dealclock.llm import embedding_join, minhash_dedup
+from dealclock.llm import embedding_join, substring_dedup, minhash_dedup
 from dealclock.llm.embedding_join import near_vectors, spanning_edges
 from dealclock.llm.minhash_dedup import near_duplicates
 from dealclock.llm.substring_dedup import remove_repeated_passages
@@ -62,7 +62,10 @@ def test_near_duplicates(make_docs, monkeypatch, block_values):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages(make_docs):
+@pytest.mark.parametrize("bucket_words", [1 << 20, 2])
+def test_repeated_passages(make_docs, monkeypatch, bucket_words):
+    """Few buckets, and many."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_WORDS", bucket_words)
     rng = random.Random(2)
     passage = [f"p{i}" for i in range(12)]
     texts = [" ".join(rng.choices("abcdefghij", k=rng.randrange(40)) + passage[:rng.randrange(13)]
