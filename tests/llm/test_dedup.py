@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from dealclock.llm import embedding_join, substring_dedup, minhash_dedup
+from dealclock.llm import embedding_join, minhash_dedup, substring_dedup
 from dealclock.llm.embedding_join import near_vectors, spanning_edges
 from dealclock.llm.minhash_dedup import near_duplicates
 from dealclock.llm.substring_dedup import remove_repeated_passages
