@@ -103,3 +103,21 @@ def test_busy_keys_get_the_same_medians(spark, busy_from):
     got = expanding_median_split(events, queries, ["k"], "v", busy_from=busy_from).withColumn(
         "created", F.date_from_unix_date(QDAY)).collect()
     assert {(r.k, r.created): r.median for r in got} == {k: median for k, (_, median) in brute(rows).items()}
+
+
+def test_medians_do_not_repeat_the_work_above_them(spark, capsys):
+    from dealclock.operators.history import DAY, QDAY, expanding_median_bucketed
+    from pyspark.sql import functions as F
+
+    # most values lie close together, far from a few others; some are negative
+    day, key = (F.col("id") % 40).cast("int"), F.col("id") % 2
+    far = F.when(F.col("id") % 97 == 0, 1e12).when(F.col("id") % 89 == 0, -5.0)
+    events = spark.range(1000).select(key.alias("k"), day.alias(DAY), F.coalesce(far, 100 + F.col("id") / 1e6).alias("v"))
+    queries = spark.range(84).select(key.alias("k"), F.floor(F.col("id") / 2).cast("int").alias(QDAY))
+    rows = events.collect()
+    medians = expanding_median_bucketed(events, queries, ["k"], "v", buckets=8)
+    for r in medians.collect():
+        earlier = [e.v for e in rows if e.k == r.k and e[DAY] < r[QDAY]]
+        assert r["median"] == (pytest.approx(float(np.median(earlier)), rel=1e-12) if earlier else None)
+    medians.explain()
+    assert capsys.readouterr().out.count("Range (") <= 2
