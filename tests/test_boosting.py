@@ -55,3 +55,14 @@ def test_more_models_need_no_more_jobs(spark, rows):
     assert one and four < 2 * one
     alone = fit_boosted(folds[2:3])[0]
     assert predictions(fitted[2], rows) == predictions(alone, rows)
+
+
+def test_more_trees_on_few_rows_need_no_more_jobs(spark, rows):
+    def jobs(trees):
+        name = f"{trees} trees"
+        spark.sparkContext.setJobGroup(name, name)
+        fit_boosted([Boosting(rows, "y", (7,), **{**PARAMS, "maxIter": trees})])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(12) == jobs(2)
